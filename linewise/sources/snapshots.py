@@ -1,0 +1,71 @@
+"""Tables kept current by merging batches, one committed snapshot per batch.
+
+Without a transactional table format on the classpath, a keyed table is
+kept as numbered snapshot folders ``v=<batch>``: merging batch ``n`` reads
+the newest committed snapshot before ``n``, merges the batch into it and
+writes snapshot ``n``.  A snapshot counts once Spark's ``_SUCCESS`` marker is
+in it, so a crashed write is simply redone, a replayed batch finds its
+snapshot committed and changes nothing, and a restarted job continues after
+:func:`last_committed`.  Readers always see a complete snapshot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch numbers of the committed snapshots, ascending."""
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(VERSION_PREFIX) :]))
+    return sorted(out)
+
+
+def last_committed(spark: SparkSession, table_dir: str) -> int | None:
+    versions = committed_versions(spark, table_dir)
+    return versions[-1] if versions else None
+
+
+def version_path(table_dir: str, batch: int) -> str:
+    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{batch:012d}"
+
+
+def read_current(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot (older than ``before`` if given), or None."""
+    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(version_path(table_dir, versions[-1]))
+
+
+def commit_batch(
+    spark: SparkSession,
+    table_dir: str,
+    batch: int,
+    batch_df: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> bool:
+    """Merge ``batch_df`` into the table as snapshot ``batch``; False if already done."""
+    if batch in committed_versions(spark, table_dir):
+        return False
+    current = read_current(spark, table_dir, before=batch)
+    merged = merge(current, batch_df)
+    merged.write.mode("overwrite").parquet(version_path(table_dir, batch))
+    return True
