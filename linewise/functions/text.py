@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 # One line end: CRLF, a lone LF or a lone CR (CRLF is tried first).
 LINE_END_PATTERN = r"\r\n|\r|\n"

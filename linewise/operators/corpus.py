@@ -18,7 +18,7 @@ from linewise.functions.text import split_fields
 from linewise.operators.core import top_n_per_group
 
 # Java regular expression for a string of Unicode white space only.
-BLANK_LINE = r"^\p{IsWhite_Space}*$"
+BLANK_LINE = r"^\p{IsWhite_Space}*\z"
 
 
 def word_count(tokens: DataFrame) -> DataFrame:

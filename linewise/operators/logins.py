@@ -26,7 +26,7 @@ from linewise.operators.sequences import carry_running_max, time_bucket, with_pr
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
 
 # Java regular expression for leading or trailing Unicode white space.
-EDGE_BLANKS = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+EDGE_BLANKS = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def trim_white(c: str) -> F.Column:

@@ -65,8 +65,8 @@ def run_word_count(files: DataFrame, output: str, inputs: list[str] | None = Non
     spark = files.sparkSession
     counts = word_count(line_tokens(file_lines(files)))
     write_key_value(sort_by_key(counts, "word"), output, "word", "count", inputs=inputs or [])
-    m = F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 1)
-    n = F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 2)
+    m = F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 1)
+    n = F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 2)
     return _read_lines(spark, output).select(m.alias("word"), n.cast("bigint").alias("count"))
 
 
@@ -92,8 +92,8 @@ def run_score_average(files: DataFrame, output: str, inputs: list[str] | None =
     write_key_value(sort_by_key(avg, "name"), output, "name", "average", inputs=inputs or [])
     bad = scores.score_invalid_lines(file_lines(files))
     _report(spark, output, "invalid_lines", _quarantine(spark, output, bad))
-    m = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1)
-    a = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
+    m = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 1)
+    a = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 2)
     return _read_lines(spark, output).select(m.alias("name"), a.cast("float").alias("average"))
 
 
