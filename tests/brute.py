@@ -250,6 +250,7 @@ def order_totals(data_dir: str) -> dict[str, tuple]:
     acc: dict = {}
     for r in rows(data_dir, "order_lines"):
         t = acc.setdefault(r["order_id"], [r["user_id"], 0, 0, None, Decimal(0)])
+        t[0] = min(t[0], r["user_id"])
         t[1] += 1
         if r["price"] is not None and r["quantity"] is not None:
             t[2] += 1
