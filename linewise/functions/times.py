@@ -25,10 +25,13 @@ def parse_wall_clock_utc(text: Column | str) -> Column:
     """Read ``yyyy/M/d H:mm`` as a UTC wall-clock time.
 
     Zero-padded month, day and hour are accepted; anything else, including
-    impossible dates such as February 30 or an hour of 24, gives null.
+    impossible dates such as February 30 or an hour of 24, gives null.  The
+    shape is checked by one pattern match; the fields then come from a
+    plain split rather than five more matches.
     """
     t = _col(text)
-    part = [F.regexp_extract(t, LOGIN_TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
+    fields = F.split(t, "[/ :]", 5)
+    part = [F.get(fields, i).try_cast("int") for i in range(5)]
     ts = F.try_make_timestamp(*part, F.lit(0), F.lit("UTC"))
     return F.when(t.rlike(LOGIN_TIME_PATTERN), ts)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.text import is_marker_path, split_fields, split_lines, strip_bom
+from linewise.functions.text import LINE_END_PATTERN, is_marker_path, regex_literal, strip_bom
 
 
 def read_text_dir(spark: SparkSession, root: str) -> DataFrame:
@@ -72,15 +72,19 @@ def file_lines(files: DataFrame, spread_files: bool = True) -> DataFrame:
     """One row per line of every data file: ``path``, ``line_no``, ``value``.
 
     A leading U+FEFF is dropped per file; lines end at LF, CRLF or a lone CR;
-    a final line end adds no line; an empty file has no lines.
+    a final line end adds no line; an empty file has no lines.  The text is
+    split once per file; the empty piece after a final line end is dropped
+    after numbering instead of slicing the array, which would split it again.
     """
     src = data_files(files).select("path", "content")
     if spread_files:
         src = spread(src)
-    return src.select(
-        "path",
-        F.posexplode(split_lines(strip_bom(F.col("content")))).alias("pos", "value"),
-    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    parts = src.select("path", F.split(strip_bom(F.col("content")), LINE_END_PATTERN, -1).alias("parts"))
+    numbered = parts.select("path", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "value"))
+    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("value") == "")
+    return numbered.where(~last_empty).select(
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
+    )
 
 
 def line_tokens(lines: DataFrame, sep: str = " ", keep_cols: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -89,6 +93,12 @@ def line_tokens(lines: DataFrame, sep: str = " ", keep_cols: tuple[str, ...] = (
     Lines are split at every ``sep`` with trailing empty tokens dropped, so an
     empty line gives one empty token and a line of only separators gives none.
     """
-    return lines.select(
-        *keep_cols, F.posexplode(split_fields(F.col("value"), sep)).alias("pos", "word")
-    ).select(*keep_cols, (F.col("pos") + 1).cast("int").alias("position"), "word")
+    trimmed = lines.select(*keep_cols, "value", F.rtrim(F.col("value"), F.lit(sep)).alias("__t"))
+    tokens = (
+        F.when(F.col("value") == "", F.array(F.lit("")))
+        .when(F.col("__t") == "", F.array().cast("array<string>"))
+        .otherwise(F.split(F.col("__t"), regex_literal(sep), -1))
+    )
+    return trimmed.select(*keep_cols, F.posexplode(tokens).alias("pos", "word")).select(
+        *keep_cols, (F.col("pos") + 1).cast("int").alias("position"), "word"
+    )
