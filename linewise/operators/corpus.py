@@ -127,11 +127,12 @@ def file_profile(files: DataFrame, sep: str = " ") -> DataFrame:
     )
 
 
-def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: ``words``, a HyperLogLog++ estimate of distinct tokens.
 
-    ``rsd`` 0.005 keeps a 2% error bound four standard errors away, with a
-    fixed-size sketch per task whatever the corpus size.
+    ``rsd`` 0.01 (2^14 registers) keeps a 2% error bound about two and a half
+    standard errors away with a fixed 13 KB sketch per task; a finer sketch
+    is several times slower, as its buffer no longer fits generated code.
     """
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("words"))
 

@@ -73,7 +73,7 @@ def logins_per_place(dedup: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_place(dedup: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_users_per_place(dedup: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per place: a HyperLogLog++ estimate of distinct users."""
     return dedup.groupBy("login_place").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
 

@@ -91,7 +91,7 @@ def flow_quantiles_per_region(labelled: DataFrame, accuracy: int = 1000) -> Data
     )
 
 
-def daily_distinct_phones(flows: DataFrame, rsd: float = 0.005) -> DataFrame:
+def daily_distinct_phones(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct numbers per UTC day (HyperLogLog++)."""
     return (
         flows.where(F.col("phone").isNotNull())

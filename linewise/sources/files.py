@@ -30,10 +30,13 @@ def read_text_dir(spark: SparkSession, root: str) -> DataFrame:
         .load(root_uri)
         .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value").alias("content"))
     )
-    rel = F.regexp_replace(
-        F.col("abs_path"), r"^.*?" + _escape_regex(_strip_scheme(root_uri)) + "/", ""
-    )
-    return df.select(rel.alias("path"), "content")
+    return df.select(relative_path(F.col("abs_path"), root_uri).alias("path"), "content")
+
+
+def relative_path(abs_path, root: str):
+    """The part of a listed file's path below ``root``."""
+    prefix = _escape_regex(_strip_scheme(root.rstrip("/")))
+    return F.regexp_replace(abs_path, r"^.*?" + prefix + "/", "")
 
 
 def _strip_scheme(uri: str) -> str:
