@@ -105,3 +105,34 @@ def line_tokens(lines: DataFrame, sep: str = " ", keep_cols: tuple[str, ...] = (
     return trimmed.select(*keep_cols, F.posexplode(tokens).alias("pos", "word")).select(
         *keep_cols, (F.col("pos") + 1).cast("int").alias("position"), "word"
     )
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """All lines of all data files under ``paths`` as one bag: ``path``, ``line_no``, ``value``.
+
+    Several roots are read as one input (a union of their lines).
+    """
+    roots = [paths] if isinstance(paths, str) else list(paths)
+    files = read_text_dir(spark, roots[0])
+    for root in roots[1:]:
+        files = files.unionByName(read_text_dir(spark, root))
+    return file_lines(files)
+
+
+LOGIN_RECORD_SCHEMA = "user_id string, login_time string, login_place string"
+
+
+def read_logins(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Comma-separated ``user_id,login_time,login_place`` files, all columns kept as text.
+
+    The header line, if any, is skipped; a leading byte-order mark is
+    removed from the first field.  Quotes carry no meaning in these files.
+    """
+    df = (
+        spark.read.schema(LOGIN_RECORD_SCHEMA)
+        .option("header", header)
+        .option("quote", "\u0000")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    return df.withColumn("user_id", F.regexp_replace("user_id", "^\ufeff", ""))
