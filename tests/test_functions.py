@@ -112,3 +112,16 @@ def test_bad_separator(sep):
     else:
         with pytest.raises(ValueError):
             regex_literal(sep)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+                          st.integers(0, 61), st.booleans()), min_size=1, max_size=20))
+def test_wall_clock_parsing_matches_model(spark, parts):
+    values = []
+    for y, mo, d, h, mi, pad in parts:
+        fmt = "{:04d}/{:02d}/{:02d} {:02d}:{:02d}" if pad else "{:04d}/{}/{} {}:{:02d}"
+        values.append(fmt.format(y, mo, d, h, mi))
+    got = one_col(spark, values).select(parse_wall_clock_utc("v").alias("t")).collect()
+    for v, r in zip(values, got):
+        assert r.t == brute.naive(brute.parse_login_time(v)), v
