@@ -21,7 +21,7 @@ from linewise.functions.times import (
     whole_minutes_between,
 )
 from linewise.operators.core import cluster_by_key, top_n_per_group
-from linewise.operators.sequences import carry_running_max, time_bucket, with_previous
+from linewise.operators.sequences import time_bucket, with_previous, with_session_start
 
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
 
@@ -170,19 +170,18 @@ def impossible_travel(events: DataFrame, max_minutes: int = 60, bucket_seconds:
 def login_sessions(events: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 86400) -> DataFrame:
     """Sessions per user: a new one starts after a gap of more than ``gap_minutes``.
 
-    Columns: ``user_id, session_start, session_end, logins, places``.  The
-    session start of every event is the running maximum of start times
-    along the user's events, computed per (user, day) plus a carried value.
+    Columns: ``user_id, session_start, session_end, logins, places``.  Each
+    event's session start is found per (user, day) with a small carried
+    summary per (user, day), so one very active account is spread over many
+    tasks; the sessions are then a plain aggregation.
     """
-    prev = with_previous(
-        events, "user_id", ["login_ts", "login_id"], ["login_ts"], time_bucket("login_ts", bucket_seconds)
-    )
-    starts = F.col("prev_login_ts").isNull() | (
-        micros_between("prev_login_ts", "login_ts") > gap_minutes * 60_000_000
-    )
-    marked = prev.withColumn("__start", F.when(starts, F.col("login_ts")))
-    with_start = carry_running_max(
-        marked.drop("prev_login_ts"), "user_id", ["login_ts", "login_id"], F.col("__start"), "session_start"
+    with_start = with_session_start(
+        events,
+        "user_id",
+        ["login_ts", "login_id"],
+        "login_ts",
+        gap_minutes * 60_000_000,
+        time_bucket("login_ts", bucket_seconds),
     )
     return with_start.groupBy("user_id", "session_start").agg(
         F.max("login_ts").alias("session_end"),
