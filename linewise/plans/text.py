@@ -68,7 +68,7 @@ def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select(
         F.col("doc_id").cast("string").alias("path"), F.col("text").alias("content")
     )
-    lines = file_lines(docs.where(F.col("content").isNotNull()), spread_files=False)
+    lines = file_lines(docs.where(F.col("content").isNotNull()))
     return corpus.word_count(line_tokens(lines, keep_cols=()))
 
 
