@@ -30,6 +30,7 @@ def valid_pairs(parsed: DataFrame) -> DataFrame:
 
 
 def invalid_pair_lines(parsed: DataFrame) -> DataFrame:
+    """Lines that are not two integers: ``path, line_no, value``."""
     return parsed.where(~F.col("valid")).select("path", "line_no", "value")
 
 

@@ -63,3 +63,13 @@ def student_repeats(required: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+def student_invalid_lines(lines: DataFrame) -> DataFrame:
+    """Rejected lines with the reason: ``fields`` (not three fields) or ``empty_field``."""
+    fields = split_fields(F.col("value"), ",")
+    reason = (
+        F.when(F.coalesce(F.size(fields) != 3, F.lit(True)), "fields")
+        .when(~record_is_valid("value", 3, ","), "empty_field")
+    )
+    return lines.select("path", "line_no", "value", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -128,6 +128,11 @@ def number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.number_summary(_numbers(spark, data_dir))
 
 
+def number_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty number lines that are not 64-bit integers (the max job's quarantine)."""
+    return numbers.invalid_number_lines(_numbers(spark, data_dir))
+
+
 # --- students -----------------------------------------------------------------
 
 
@@ -152,6 +157,11 @@ def student_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.student_repeats(student_required_fields(spark, data_dir))
 
 
+def student_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected student lines with the reason, one row per line."""
+    return students.student_invalid_lines(_lines(spark, data_dir, "student_files"))
+
+
 # --- pairs --------------------------------------------------------------------
 
 
@@ -165,3 +175,8 @@ def pair_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_top_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.pair_top_seconds(_pairs(spark, data_dir))
+
+
+def pair_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair lines that are not two 32-bit integers (the sort job's quarantine)."""
+    return pairs.invalid_pair_lines(pairs.parse_pairs(_lines(spark, data_dir, "pair_files")))

@@ -201,3 +201,23 @@ def test_pair_queries(spark, odd_dir):
 @pytest.mark.parametrize("q", ["read_corpus_lines", "number_summary", "student_invalid_count"])
 def test_queries_run_on_small_scale(spark, small_dir, q):
     assert getattr(text, q)(spark, small_dir).count() >= 1
+
+
+def test_quarantine_queries(spark, odd_dir):
+    bad_numbers = Counter((p, n, v) for p, n, v, _, _, bad in brute.number_lines(odd_dir) if bad)
+    assert as_counter(text.number_invalid_lines(spark, odd_dir)) == bad_numbers
+    ls = brute.lines(odd_dir, "pair_files")
+    good = set()
+    for p, n, v in ls:
+        f = brute.java_split(v, ",")
+        if len(f) >= 2 and brute.parse_int(f[0].strip(" "), 32) is not None and brute.parse_int(f[1].strip(" "), 32) is not None:
+            good.add((p, n))
+    assert as_counter(text.pair_invalid_lines(spark, odd_dir)) == Counter((p, n, v) for p, n, v in ls if (p, n) not in good)
+    want = Counter()
+    for p, n, v in brute.lines(odd_dir, "student_files"):
+        f = brute.java_split(v, ",")
+        if len(f) != 3:
+            want[(p, n, v, "fields")] += 1
+        elif not all(f):
+            want[(p, n, v, "empty_field")] += 1
+    assert as_counter(text.student_invalid_lines(spark, odd_dir)) == want
