@@ -21,39 +21,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Length of the month in the proleptic Gregorian calendar."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
 def parse_wall_clock_utc(text: Column | str) -> Column:
     """Read ``yyyy/M/d H:mm`` as a UTC wall-clock time.
 
     Zero-padded month, day and hour are accepted; anything else, including
-    impossible dates such as February 30 or an hour of 24, gives null.  The
-    shape is checked by one pattern match and the calendar by arithmetic;
-    the instant is then built from epoch seconds, which is several times
-    cheaper than constructing it through a time-zone lookup per row.
+    impossible dates such as February 30, an hour of 24 or the year 0000,
+    gives null.  The shape is checked by one pattern match; Spark's strict
+    date parser then checks the calendar.  An explicit ``+0000`` offset is
+    appended to the text, so the instant does not depend on the session time
+    zone and no zone lookup runs per row.
     """
     t = _col(text)
-    fields = F.split(t, "[/ :]", 5)
-    y, mo, d, h, mi = (F.get(fields, i).try_cast("int") for i in range(5))
-    valid = (
-        t.rlike(LOGIN_TIME_PATTERN)
-        & (y >= 1)
-        & mo.between(1, 12)
-        & (d >= 1)
-        & (d <= days_in_month(y, mo))
-        & (h < 24)
-        & (mi < 60)
-    )
-    secs = F.unix_date(F.make_date(y, mo, d)).cast("bigint") * 86400 + h * 3600 + mi * 60
-    return F.when(valid, F.timestamp_seconds(secs))
+    shape_ok = t.rlike(LOGIN_TIME_PATTERN) & ~t.startswith("0000/")
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit("y/M/d H:mm Z"))
+    return F.when(shape_ok, parsed)
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -125,3 +125,14 @@ def test_wall_clock_parsing_matches_model(spark, parts):
     got = one_col(spark, values).select(parse_wall_clock_utc("v").alias("t")).collect()
     for v, r in zip(values, got):
         assert r.t == brute.naive(brute.parse_login_time(v)), v
+
+
+def test_wall_clock_parsing_ignores_session_zone(spark):
+    df = one_col(spark, ["2024/3/10 2:30", "2024/11/3 1:30"])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.m for r in df.select(F.unix_micros(parse_wall_clock_utc("v")).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [1710037800000000, 1730597400000000]
