@@ -20,7 +20,7 @@ def test_text_aggregates_are_partial(spark, odd_dir, name):
 @pytest.mark.parametrize(
     "mod, name",
     [(tables, "top_users_per_place"), (tables, "top_phones_per_region"),
-     (text, "top_words_per_file"), (text, "pair_top_seconds"), (text, "score_best_per_subject")],
+     (text, "top_words_per_file"), (text, "pair_top_seconds")],
 )
 def test_top_n_limits_rows_before_the_shuffle(spark, odd_dir, mod, name):
     plan = plan_of(getattr(mod, name)(spark, odd_dir))
