@@ -22,6 +22,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from linewise.plans import jobs, tables, text
+from linewise.session import apply_scale_defaults
 from linewise.sources.files import read_logins, read_text_dir
 from linewise.sources.writers import guard_output
 
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"linewise-{args.command}").getOrCreate()
+    spark = apply_scale_defaults(SparkSession.builder.appName(f"linewise-{args.command}").getOrCreate())
     if args.command in FILE_JOBS:
         FILE_JOBS[args.command](read_text_dir(spark, args.input), args.output, [args.input]).count()
     elif args.command == "logins-by-country":

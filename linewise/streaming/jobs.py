@@ -32,10 +32,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB unless the session chose a store."""
+    """Keep large streaming state in RocksDB unless the session chose a store.
+
+    The store is fixed when a checkpoint is first written, so this matters
+    for new queries; existing checkpoints keep theirs.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(key, None) is None:
         spark.conf.set(key, ROCKSDB)
 
 
