@@ -23,16 +23,20 @@ from pyspark.sql import SparkSession
 
 from linewise.plans import jobs, tables, text
 from linewise.session import apply_scale_defaults
-from linewise.sources.files import read_logins, read_text_dir
+from linewise.sources.files import read_logins, read_text_dir, read_text_lines
 from linewise.sources.writers import guard_output
 
+# Jobs that report line numbers read whole files; the others read lines
+# with Spark's splittable line reader.
 FILE_JOBS = {
-    "word-count": jobs.run_word_count,
     "score-average": jobs.run_score_average,
     "max-value": jobs.run_max_value,
-    "student-clean": jobs.run_student_clean,
     "pair-sort": jobs.run_pair_sort,
 }
+LINE_JOBS = {
+    "word-count": jobs.run_word_count_on_lines,
+    "student-clean": jobs.run_student_clean_on_lines,
+}
 
 
 def query_functions() -> dict:
@@ -51,7 +55,7 @@ def query_functions() -> dict:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="linewise")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in [*FILE_JOBS, "logins-by-country"]:
+    for name in [*FILE_JOBS, *LINE_JOBS, "logins-by-country"]:
         p = sub.add_parser(name)
         p.add_argument("--input", required=True)
         p.add_argument("--output", required=True)
@@ -64,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = apply_scale_defaults(SparkSession.builder.appName(f"linewise-{args.command}").getOrCreate())
     if args.command in FILE_JOBS:
         FILE_JOBS[args.command](read_text_dir(spark, args.input), args.output, [args.input]).count()
+    elif args.command in LINE_JOBS:
+        LINE_JOBS[args.command](read_text_lines(spark, args.input), args.output, [args.input]).count()
     elif args.command == "logins-by-country":
         jobs.run_logins_by_country(read_logins(spark, args.input), args.output, [args.input])
     else:

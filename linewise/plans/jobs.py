@@ -61,9 +61,14 @@ def _quarantine(spark: SparkSession, output: str, bad: DataFrame) -> int:
 
 
 def run_word_count(files: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
+    """Count space-separated tokens of whole files; see :func:`run_word_count_on_lines`."""
+    return run_word_count_on_lines(file_lines(files), output, inputs)
+
+
+def run_word_count_on_lines(lines: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Count space-separated tokens; write ``word<TAB>count`` lines ordered by word."""
-    spark = files.sparkSession
-    counts = word_count(line_tokens(file_lines(files)))
+    spark = lines.sparkSession
+    counts = word_count(line_tokens(lines, keep_cols=()))
     write_key_value(sort_by_key(counts, "word"), output, "word", "count", inputs=inputs or [])
     m = F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 1)
     n = F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 2)
@@ -126,14 +131,19 @@ def max_value_job(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def run_student_clean(files: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
+    """Clean the records of whole files; see :func:`run_student_clean_on_lines`."""
+    return run_student_clean_on_lines(file_lines(files), output, inputs)
+
+
+def run_student_clean_on_lines(lines: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Distinct complete records written as ``name,age,major``; rejects counted.
 
     Records and the reject count come from one aggregation, kept for its two
     consumers; the count is written to ``_report/invalid_records``.
     """
-    spark = files.sparkSession
-    guard_output(output, files, inputs or [])
-    grouped = students.student_clean_with_rejects(file_lines(files)).persist()
+    spark = lines.sparkSession
+    guard_output(output, lines, inputs or [])
+    grouped = students.student_clean_with_rejects(lines).persist()
     try:
         clean = grouped.where("valid").select(*students.STUDENT_FIELDS)
         write_records(clean, output, sep=",", inputs=inputs or [])

@@ -51,6 +51,18 @@ def _escape_regex(s: str) -> str:
     return "".join("\\" + ch if ch in "\\^$.|?*+()[]{}" else ch for ch in s)
 
 
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every data file under ``root``: ``path`` (below root), ``value``.
+
+    Spark's line reader splits large files across tasks, drops a leading
+    byte-order mark, ends lines at LF, CRLF or a lone CR and skips names
+    starting with ``_`` or ``.``.  It gives no line numbers; use
+    :func:`read_text_dir` with :func:`file_lines` where they are needed.
+    """
+    df = spark.read.option("recursiveFileLookup", True).text(root.rstrip("/"))
+    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """Keep data files; drop markers, temporary and hidden files."""
     return files.where(~is_marker_path("path"))

@@ -168,3 +168,18 @@ def test_top_item_and_lines_jobs(spark, odd_dir, workdir):
             want[(o, r["user_id"], r["product"], r["price"], r["quantity"], r["price"] * r["quantity"], k)] += 1
     assert Counter(tuple(r) for r in got) == want
     assert len(part_lines(out)) == len(got)
+
+
+def test_splittable_line_reader_matches_whole_files(spark, odd_dir, workdir):
+    from linewise.sources.files import read_text_lines
+
+    root = f"{workdir}/corpus"
+    for r in brute.rows(odd_dir, "corpus_files"):
+        path = f"{root}/{r['path']}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(r["content"])
+    got = Counter((r.path, r.value) for r in read_text_lines(spark, root).collect())
+    assert got == Counter((p, v) for p, _, v in brute.lines(odd_dir, "corpus_files"))
+    counts = dict(jobs.run_word_count_on_lines(read_text_lines(spark, root), f"{workdir}/wc").collect())
+    assert counts == brute.word_count(odd_dir)
