@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.times import (
-    MICROS_PER_HOUR,
     micros_between,
     parse_wall_clock_utc,
     utc_day,

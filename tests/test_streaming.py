@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linewise.operators.logins import LOGIN_COLUMNS, login_dedup
@@ -97,7 +98,7 @@ def test_replayed_merge_changes_nothing(spark, workdir):
 
 def test_stream_dedup_equals_batch_dedup(spark, odd_dir, workdir):
     logins = load_table(spark, odd_dir, "logins").select(*LOGIN_COLUMNS)
-    ordered = logins.withColumn("s", F.ntile(3).over(__import__("pyspark.sql").sql.Window.orderBy("received_at")))
+    ordered = logins.withColumn("s", F.ntile(3).over(Window.orderBy("received_at")))
     for i in (1, 2, 3):
         ordered.where(F.col("s") == i).drop("s").coalesce(1).write.parquet(f"{workdir}/in/s{i}")
     stream = jobs.table_stream(spark, f"{workdir}/in", logins.schema, max_files_per_trigger=1)
