@@ -19,7 +19,7 @@ from linewise.functions.times import (
     utc_month,
     whole_minutes_between,
 )
-from linewise.operators.core import cluster_by_key, top_n_per_group
+from linewise.operators.core import cluster_by_key, top_n_per_group, top_per_group
 from linewise.operators.sequences import time_bucket, with_previous, with_session_start
 
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
@@ -35,21 +35,20 @@ def trim_white(c: str) -> F.Column:
 def login_dedup(logins: DataFrame) -> DataFrame:
     """One row per ``login_id`` with the values of its earliest arrival.
 
-    Planned as a partial ``min_by`` per task and a final one after a shuffle
-    on the id, so copies are merged before they cross the network.
+    Ranked with ``row_number`` and kept at rank 1, which Spark plans with a
+    per-task limit before the shuffle on the id, so copies are dropped
+    before they cross the network.  Rows of one id at the same instant are
+    copies; the remaining columns only make the choice deterministic.
     """
-    first = F.min_by(F.struct("user_id", "login_time", "login_place"), "received_at")
-    return (
-        logins.groupBy("login_id")
-        .agg(first.alias("r"), F.min("received_at").alias("received_at"))
-        .select("login_id", "r.user_id", "r.login_time", "r.login_place", "received_at")
-    )
+    order = [F.col("received_at").asc(), F.col("login_time").asc(), F.col("login_place").asc(), F.col("user_id").asc()]
+    return top_per_group(logins.select(*LOGIN_COLUMNS), "login_id", order)
 
 
 def latest_per_login(logins: DataFrame) -> DataFrame:
     """One row per ``login_id`` with the values of its latest arrival."""
-    last = F.max_by(F.struct(*LOGIN_COLUMNS), "received_at")
-    return logins.groupBy("login_id").agg(last.alias("r")).select("r.*")
+    from linewise.operators.upsert import keep_latest
+
+    return keep_latest(logins.select(*LOGIN_COLUMNS), "login_id", "received_at")
 
 
 def login_events(dedup: DataFrame) -> DataFrame:

@@ -7,13 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators.core import top_per_group
 from linewise.sources.snapshots import commit_batch
 
 
 def keep_latest(df: DataFrame, key: str, order: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row with the largest ``order`` value."""
+    """One row per ``key``: the row with the largest ``order`` value.
+
+    Other columns break ties so the choice is deterministic.
+    """
     cols = list(cols or df.columns)
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("r")).select("r.*")
+    ranking = [F.col(order).desc()] + [F.col(c).asc() for c in cols if c not in (key, order)]
+    return top_per_group(df.select(*cols), key, ranking)
 
 
 def merge_latest(
