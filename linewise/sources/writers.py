@@ -10,6 +10,7 @@ overwrite deletes the target before the input is read.
 from __future__ import annotations
 
 import os
+import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 
 def _qualify(path: str) -> str:
-    """A comparable form of a path: scheme plus normalised absolute path."""
+    """A comparable form of a path: scheme, authority and normalised absolute path."""
     if "://" in path:
         scheme, rest = path.split("://", 1)
-        return f"{scheme}://{os.path.normpath('/' + rest.split('/', 1)[-1]) if '/' in rest else rest}"
+        authority, _, local = rest.partition("/")
+        return f"{scheme}://{authority}{posixpath.normpath('/' + local)}"
     if path.startswith("file:"):
         path = path[len("file:") :]
-    return "file://" + os.path.normpath(os.path.abspath(path))
+    return "file://" + posixpath.normpath(os.path.abspath(path))
 
 
 def _inside(child: str, parent: str) -> bool:

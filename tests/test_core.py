@@ -97,3 +97,13 @@ def test_read_lines_and_logins(spark, workdir):
         fh.write("\ufeffuser_id,login_time,login_place\r\nu1,2024/1/2 3:04,中国\r\nu2,,\r\n")
     rows = [tuple(r) for r in read_logins(spark, f"{workdir}/login.csv").collect()]
     assert rows == [("u1", "2024/1/2 3:04", "中国"), ("u2", None, None)]
+
+
+def test_output_guard_compares_qualified_paths():
+    from linewise.sources.writers import _inside
+
+    assert _inside("file:/data/in/part-0.parquet", "/data")
+    assert _inside("/data/in", "file:///data/in/")
+    assert _inside("hdfs://nn:8020/a/b/c", "hdfs://nn:8020/a")
+    assert not _inside("hdfs://nn:8020/a/b", "hdfs://other:8020/a")
+    assert not _inside("/data/input", "/data/in")
