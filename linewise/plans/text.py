@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import corpus, numbers, pairs, scores, students
-from linewise.sources.files import data_files, file_lines, line_tokens
+from linewise.sources.files import data_files, file_lines, line_tokens, spread
 from linewise.sources.tables import load_table
 
 
@@ -52,7 +52,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.file_profile(data_files(load_table(spark, data_dir, "corpus_files")))
+    return corpus.file_profile(spread(data_files(load_table(spark, data_dir, "corpus_files"))))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
