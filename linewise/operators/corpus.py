@@ -12,7 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import StringType
 
 from linewise.functions.text import split_fields
 from linewise.operators.core import top_n_per_group
@@ -42,20 +42,22 @@ def _normalise_words(text: str | None) -> list[str]:
     return out
 
 
-@F.pandas_udf(ArrayType(StringType()))
+@F.pandas_udf(StringType())
 def normalised_words(lines: pd.Series) -> pd.Series:
-    """Words of each line: NFC, split at white space, punctuation trimmed, lower case.
+    """Words of each line, space-joined: NFC, split at white space, punctuation trimmed, lower case.
 
     Spark has no Unicode normalisation or punctuation category test, so this
-    one step runs in Python over Arrow batches; counting stays in Spark.
+    one step runs in Python over Arrow batches.  A word holds no white space,
+    so the words travel back as one space-joined string, far cheaper to move
+    through Arrow than an array; splitting and counting stay in Spark.
     """
-    return lines.map(_normalise_words)
+    return lines.map(lambda text: " ".join(_normalise_words(text)))
 
 
 def word_count_normalized(lines: DataFrame) -> DataFrame:
     """``word, count`` ignoring case, Unicode form and surrounding punctuation."""
-    words = lines.select(F.explode(normalised_words(F.col("value"))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    words = lines.select(F.explode(F.split(normalised_words(F.col("value")), " ", -1)).alias("word"))
+    return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_words_per_file(tokens: DataFrame, n: int = 10) -> DataFrame:
