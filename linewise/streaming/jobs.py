@@ -257,11 +257,17 @@ def stream_login_sessions(
     logins: DataFrame,
     out_dir: str,
     checkpoint: str,
-    gap: str = "30 minutes",
+    gap_minutes: int = 30,
     watermark: str = "2 hours",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Emit each user's session once the watermark passes its end (last login + gap)."""
+    """Emit each user's session once the watermark passes its end (last login + gap).
+
+    Spark's session windows close when the next event is at least the gap
+    away; one microsecond is added so that, as in the batch sessions, a gap
+    of exactly ``gap_minutes`` stays inside the session.
+    """
+    gap = f"{gap_minutes} minutes 1 microsecond"
     sessions = (
         _readable_events(logins, watermark)
         .groupBy("user_id", F.session_window("login_ts", gap))

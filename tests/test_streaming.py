@@ -123,7 +123,7 @@ def test_flow_by_region_stream(spark, workdir):
 def test_watermarked_hourly_counts_and_sessions(spark, workdir):
     t = dt.datetime(2024, 5, 1, 10, 0)
     _feed(spark, f"{workdir}/in/s0", [(1, "u1", "2024/5/1 10:05", "FR", t), (2, "u1", "2024/5/1 10:20", "DE", t),
-                                      (2, "u1", "2024/5/1 10:20", "DE", t)])
+                                      (2, "u1", "2024/5/1 10:20", "DE", t), (6, "u1", "2024/5/1 10:50", "DE", t)])
     _feed(spark, f"{workdir}/in/s1", [(3, "u2", "2024/5/1 14:00", "FR", t)])
     # The 7:00 row is behind the watermark (8:20) set before its batch, so it is dropped.
     _feed(spark, f"{workdir}/in/s2", [(5, "u2", "2024/5/1 18:00", "FR", t), (4, "u1", "2024/5/1 7:00", "FR", t)])
@@ -131,8 +131,9 @@ def test_watermarked_hourly_counts_and_sessions(spark, workdir):
     stream = jobs.table_stream(spark, f"{workdir}/in", schema, max_files_per_trigger=1)
     jobs.stream_hourly_logins(stream, f"{workdir}/h", f"{workdir}/c1", available_now=True).awaitTermination()
     got = sorted((r.login_place, r.hour_start.hour, r.logins) for r in spark.read.parquet(f"{workdir}/h").collect())
-    assert got == [("DE", 10, 1), ("FR", 10, 1), ("FR", 14, 1)]
+    assert got == [("DE", 10, 2), ("FR", 10, 1), ("FR", 14, 1)]
     stream = jobs.table_stream(spark, f"{workdir}/in", schema, max_files_per_trigger=1)
     jobs.stream_login_sessions(stream, f"{workdir}/s", f"{workdir}/c2", available_now=True).awaitTermination()
     got = sorted((r.user_id, r.session_start.hour, r.logins, r.places) for r in spark.read.parquet(f"{workdir}/s").collect())
-    assert got == [("u1", 10, 2, 2), ("u2", 14, 1, 1)]
+    # 10:20 to 10:50 is exactly the 30-minute gap, which stays in the session.
+    assert got == [("u1", 10, 3, 2), ("u2", 14, 1, 1)]
