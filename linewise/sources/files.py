@@ -34,9 +34,15 @@ def read_text_dir(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relative_path(abs_path, root: str):
-    """The part of a listed file's path below ``root``."""
+    """The part of a listed file's path below ``root``.
+
+    Listed paths are URIs with characters such as spaces percent-encoded;
+    they are decoded first (a literal ``+`` is protected, since URL decoding
+    would read it as a space).
+    """
+    decoded = F.url_decode(F.replace(abs_path, F.lit("+"), F.lit("%2B")))
     prefix = _escape_regex(_strip_scheme(root.rstrip("/")))
-    return F.regexp_replace(abs_path, r"^.*?" + prefix + "/", "")
+    return F.regexp_replace(decoded, r"^.*?" + prefix + "/", "")
 
 
 def _strip_scheme(uri: str) -> str:

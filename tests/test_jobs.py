@@ -183,3 +183,18 @@ def test_splittable_line_reader_matches_whole_files(spark, odd_dir, workdir):
     assert got == Counter((p, v) for p, _, v in brute.lines(odd_dir, "corpus_files"))
     counts = dict(jobs.run_word_count_on_lines(read_text_lines(spark, root), f"{workdir}/wc").collect())
     assert counts == brute.word_count(odd_dir)
+
+
+def test_paths_with_spaces_and_symbols(spark, workdir):
+    from linewise.sources.files import read_text_lines
+
+    root = f"{workdir}/my corpus"
+    os.makedirs(f"{root}/sub dir")
+    os.makedirs(f"{root}/中文")
+    with open(f"{root}/sub dir/p+0 %.txt", "w") as fh:
+        fh.write("a b\n")
+    with open(f"{root}/中文/文件.txt", "w") as fh:
+        fh.write("c\n")
+    want = ["sub dir/p+0 %.txt", "中文/文件.txt"]
+    assert sorted(r.path for r in read_text_dir(spark, root).collect()) == want
+    assert sorted(r.path for r in read_text_lines(spark, root).collect()) == want
