@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+from urllib.parse import unquote
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,8 @@ def guard_output(target: str, df: DataFrame | None = None, inputs: Iterable[str]
     """Raise if ``target`` equals or contains any input of ``df`` or any path in ``inputs``."""
     sources = list(inputs)
     if df is not None:
-        sources.extend(df.inputFiles())
+        # Listed input files are URIs with percent-encoded characters.
+        sources.extend(unquote(f) for f in df.inputFiles())
     for src in sources:
         if _inside(src, target):
             raise ValueError(f"output path {target!r} contains input {src!r}; refusing to overwrite it")

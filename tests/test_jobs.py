@@ -198,3 +198,13 @@ def test_paths_with_spaces_and_symbols(spark, workdir):
     want = ["sub dir/p+0 %.txt", "中文/文件.txt"]
     assert sorted(r.path for r in read_text_dir(spark, root).collect()) == want
     assert sorted(r.path for r in read_text_lines(spark, root).collect()) == want
+
+
+def test_guard_sees_inputs_with_spaces(spark, workdir):
+    root = f"{workdir}/in put"
+    os.makedirs(root)
+    with open(f"{root}/a.txt", "w") as fh:
+        fh.write("x\n")
+    with pytest.raises(ValueError):
+        jobs.run_word_count(read_text_dir(spark, root), root)
+    assert os.path.exists(f"{root}/a.txt")
