@@ -202,5 +202,5 @@ def login_upsert_latest(spark: SparkSession, data_dir: str, target: str | None =
         merge_latest(spark, target, b, logins.where(batch == b), "login_id", "received_at")
     current = read_current(spark, target)
     if current is None:
-        return logins.limit(0)
+        return spark.createDataFrame([], logins.schema)
     return current.select(*lg.LOGIN_COLUMNS)
