@@ -184,11 +184,28 @@ def first_arrivals(logins: DataFrame, buckets: int = 256) -> DataFrame:
     )
 
 
-def stream_login_dedup(logins: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Append each login once to a Parquet table (exactly-once file sink)."""
+def first_sightings(logins: DataFrame) -> DataFrame:
+    """Each login id once, using Spark's own de-duplication state.
+
+    Fully in the JVM, so it suits very large feeds; if an id arrives twice
+    within one micro-batch, which copy is kept is not defined, so the
+    ``received_at`` may be a resend's.  :func:`first_arrivals` is exact.
+    """
+    return logins.select(*LOGIN_COLUMNS).dropDuplicates(["login_id"])
+
+
+def stream_login_dedup(
+    logins: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False, exact: bool = True
+) -> StreamingQuery:
+    """Append each login once to a Parquet table (exactly-once file sink).
+
+    ``exact`` keeps the earliest arrival even within a micro-batch;
+    ``exact=False`` uses :func:`first_sightings` instead.
+    """
     use_rocksdb_state(logins.sparkSession)
+    once = first_arrivals(logins) if exact else first_sightings(logins)
     writer = (
-        first_arrivals(logins).writeStream.format("parquet").outputMode("append")
+        once.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", out_dir)
     )
     return _run(writer, available_now)

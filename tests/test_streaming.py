@@ -137,3 +137,14 @@ def test_watermarked_hourly_counts_and_sessions(spark, workdir):
     got = sorted((r.user_id, r.session_start.hour, r.logins, r.places) for r in spark.read.parquet(f"{workdir}/s").collect())
     # 10:20 to 10:50 is exactly the 30-minute gap, which stays in the session.
     assert got == [("u1", 10, 3, 2), ("u2", 14, 1, 1)]
+
+
+def test_native_dedup_passes_each_id_once(spark, workdir):
+    t = dt.datetime(2024, 5, 1, 12, 0)
+    _feed(spark, f"{workdir}/in/s0", [(1, "u1", "2024/5/1 11:00", "FR", t), (2, "u2", "2024/5/1 9:00", "DE", t)])
+    _feed(spark, f"{workdir}/in/s1", [(1, "u1", "2024/5/1 11:00", "FR", t + dt.timedelta(hours=3))])
+    schema = spark.createDataFrame([], LOGIN_SCHEMA).schema
+    stream = jobs.table_stream(spark, f"{workdir}/in", schema, max_files_per_trigger=1)
+    jobs.stream_login_dedup(stream, f"{workdir}/out", f"{workdir}/ckpt", True, exact=False).awaitTermination()
+    got = sorted((r.login_id, r.received_at) for r in spark.read.parquet(f"{workdir}/out").collect())
+    assert got == [(1, t), (2, t)]
