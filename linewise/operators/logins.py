@@ -227,3 +227,42 @@ def sample_per_place(dedup: DataFrame, fraction: float = 0.01, seed: int = 42) -
     buckets = 1_000_000
     u = F.pmod(F.xxhash64(F.col("login_id"), F.lit(seed)), F.lit(buckets))
     return dedup.where(u < int(round(fraction * buckets)))
+
+
+def place_key(c: str = "login_place") -> F.Column:
+    """A place name trimmed of white space and lower-cased; null when empty."""
+    key = _place_key(c)
+    return F.when(F.length(key) > 0, key)
+
+
+def logins_per_place_normalized(dedup: DataFrame) -> DataFrame:
+    """Events and distinct users per place with spelling variants merged.
+
+    ``France``, ``france`` and ``France `` count as one place; null and
+    empty places form the null group.
+    """
+    return dedup.groupBy(place_key().alias("place")).agg(
+        F.count(F.lit(1)).alias("logins"), F.countDistinct("user_id").alias("users")
+    )
+
+
+def user_home_place(dedup: DataFrame) -> DataFrame:
+    """Each user's most frequent normalised place: ``user_id, home_place, logins, share``.
+
+    Ties go to the place that sorts first.  Users without any named place
+    have no row.
+    """
+    counts = (
+        dedup.select("user_id", place_key().alias("place"))
+        .where(F.col("place").isNotNull())
+        .groupBy("user_id", "place")
+        .agg(F.count(F.lit(1)).alias("logins"))
+    )
+    totals = counts.groupBy("user_id").agg(F.sum("logins").alias("__total"))
+    top = top_per_group(counts, "user_id", [F.col("logins").desc(), F.col("place").asc()])
+    return top.join(totals, "user_id").select(
+        "user_id",
+        F.col("place").alias("home_place"),
+        "logins",
+        (F.col("logins") / F.col("__total")).alias("share"),
+    )

@@ -32,6 +32,14 @@ def approx_users_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.approx_users_per_place(login_dedup(spark, data_dir))
 
 
+def logins_per_place_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.logins_per_place_normalized(login_dedup(spark, data_dir))
+
+
+def user_home_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.user_home_place(login_dedup(spark, data_dir))
+
+
 def monthly_logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.monthly_logins_per_place(login_events(spark, data_dir))
 

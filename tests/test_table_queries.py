@@ -319,3 +319,32 @@ def test_phone_queries(spark, odd_dir):
     got = dict(tables.approx_daily_distinct_phones(spark, odd_dir).collect())
     assert got.keys() == days.keys()
     assert all(brute.approx_ok(got[d], len(p), 0.03, 2) for d, p in days.items())
+
+
+def test_normalized_places_and_home_place(spark, odd_dir):
+    dedup = list(brute.login_dedup(odd_dir).values())
+
+    def key(p):
+        k = None if p is None else p.strip().lower()
+        return k or None
+
+    users = defaultdict(set)
+    n = Counter()
+    for r in dedup:
+        users[key(r["login_place"])].add(r["user_id"])
+        n[key(r["login_place"])] += 1
+    got = {r.place: (r.logins, r.users) for r in tables.logins_per_place_normalized(spark, odd_dir).collect()}
+    assert got == {k: (n[k], len(u)) for k, u in users.items()}
+
+    per_user = defaultdict(Counter)
+    for r in dedup:
+        if key(r["login_place"]) is not None:
+            per_user[r["user_id"]][key(r["login_place"])] += 1
+    want = {}
+    for u, c in per_user.items():
+        place, cnt = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[0]
+        want[u] = (place, cnt, cnt / sum(c.values()))
+    got = {r.user_id: (r.home_place, r.logins, r.share) for r in tables.user_home_place(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    for u, (p, c, s) in got.items():
+        assert (p, c) == want[u][:2] and brute.isclose(s, want[u][2])
