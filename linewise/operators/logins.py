@@ -266,3 +266,19 @@ def user_home_place(dedup: DataFrame) -> DataFrame:
         "logins",
         (F.col("logins") / F.col("__total")).alias("share"),
     )
+
+
+def away_logins(events: DataFrame, homes: DataFrame) -> DataFrame:
+    """Readable logins from a named place other than the user's home place.
+
+    Columns: ``login_id, user_id, login_ts, login_place, home_place``.  The
+    home side has one row per user, so when one account holds a large share
+    of the events adaptive execution splits that account's partition and
+    replicates its single home row instead of sending all its events to one
+    task.
+    """
+    named = events.withColumn("__place", place_key()).where(F.col("__place").isNotNull())
+    joined = named.join(homes.select("user_id", "home_place"), "user_id")
+    return joined.where(F.col("__place") != F.col("home_place")).select(
+        "login_id", "user_id", "login_ts", "login_place", "home_place"
+    )

@@ -40,6 +40,11 @@ def user_home_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.user_home_place(login_dedup(spark, data_dir))
 
 
+def away_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    dedup = login_dedup(spark, data_dir)
+    return lg.away_logins(lg.login_events(dedup), lg.user_home_place(dedup))
+
+
 def monthly_logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.monthly_logins_per_place(login_events(spark, data_dir))
 

@@ -348,3 +348,16 @@ def test_normalized_places_and_home_place(spark, odd_dir):
     assert got.keys() == want.keys()
     for u, (p, c, s) in got.items():
         assert (p, c) == want[u][:2] and brute.isclose(s, want[u][2])
+
+
+def test_away_logins(spark, odd_dir):
+    homes = {r.user_id: r.home_place for r in tables.user_home_place(spark, odd_dir).collect()}
+
+    def key(p):
+        k = None if p is None else p.strip().lower()
+        return k or None
+
+    want = {e["login_id"] for e in brute.login_events(odd_dir)
+            if key(e["login_place"]) is not None and e["user_id"] in homes and key(e["login_place"]) != homes[e["user_id"]]}
+    got = {r.login_id for r in tables.away_logins(spark, odd_dir).collect()}
+    assert got == want and got
