@@ -13,83 +13,103 @@ from linewise.sources.tables import load_table
 
 
 def login_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per login event, with the values of its first arrival."""
     return lg.login_dedup(load_table(spark, data_dir, "logins"))
 
 
 def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """De-duplicated logins whose time reads, with the parsed UTC time."""
     return lg.login_events(login_dedup(spark, data_dir))
 
 
 def login_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """De-duplicated logins whose time does not read, with the raw value."""
     return lg.login_time_quarantine(login_dedup(spark, data_dir))
 
 
 def logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per exact place."""
     return lg.logins_per_place(login_dedup(spark, data_dir))
 
 
 def approx_users_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct users per exact place."""
     return lg.approx_users_per_place(login_dedup(spark, data_dir))
 
 
 def logins_per_place_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per place with spelling variants merged."""
     return lg.logins_per_place_normalized(login_dedup(spark, data_dir))
 
 
 def user_home_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most frequent place with its share of the user's events."""
     return lg.user_home_place(login_dedup(spark, data_dir))
 
 
 def away_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable logins from a place other than the user's home place."""
     dedup = login_dedup(spark, data_dir)
     return lg.away_logins(lg.login_events(dedup), lg.user_home_place(dedup))
 
 
 def monthly_logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per place and UTC month."""
     return lg.monthly_logins_per_place(login_events(spark, data_dir))
 
 
 def hourly_logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per place and UTC hour."""
     return lg.hourly_logins_per_place(login_events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and events per UTC day."""
     return lg.daily_active_users(login_events(spark, data_dir))
 
 
 def new_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per UTC day of their first readable login."""
     return lg.new_users_per_day(login_events(spark, data_dir))
 
 
 def user_login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: events, distinct places, first and last readable login."""
     return lg.user_login_summary(login_dedup(spark, data_dir))
 
 
 def multi_country_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users seen in two or more trimmed places, with the sorted places."""
     return lg.multi_country_users(login_dedup(spark, data_dir))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive logins of a user from different places at most an hour apart."""
     return lg.impossible_travel(login_events(spark, data_dir))
 
 
 def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user sessions split at gaps of more than 30 minutes."""
     return lg.login_sessions(login_events(spark, data_dir))
 
 
 def late_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login events delivered more than an hour after they happened."""
     return lg.late_logins(login_events(spark, data_dir))
 
 
 def top_users_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with most events in each place."""
     return lg.top_users_per_place(login_dedup(spark, data_dir))
 
 
 def logins_clustered_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login row, all rows of a place in one partition and contiguous."""
     return lg.logins_clustered_by_place(load_table(spark, data_dir, "logins"))
 
 
 def sample_logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded sample of about one percent of each place's events."""
     return lg.sample_per_place(login_dedup(spark, data_dir))
 
 
@@ -97,30 +117,37 @@ def sample_logins_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top3_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dearest distinct items of each order, ranked."""
     return orders.top3_items_per_order(load_table(spark, data_dir, "order_items"))
 
 
 def order_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: items, priced items, total, lowest and highest price."""
     return orders.order_item_stats(load_table(spark, data_dir, "order_items"))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: buyer, lines, usable lines, units and exact amount."""
     return orders.order_totals(load_table(spark, data_dir, "order_lines"))
 
 
 def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: orders, units and amount."""
     return orders.user_spend(order_totals(spark, data_dir))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product name: distinct orders, units and exact revenue."""
     return orders.product_revenue(load_table(spark, data_dir, "order_lines"))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with most revenue, ranked."""
     return orders.top_products_by_revenue(product_revenue(spark, data_dir))
 
 
 def order_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that cannot be priced, with the reason."""
     return orders.order_line_quarantine(load_table(spark, data_dir, "order_lines"))
 
 
@@ -162,34 +189,42 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, traffic and distinct numbers per phone region."""
     return phones.flow_by_region(_labelled(spark, data_dir))
 
 
 def top_phones_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten numbers with most traffic in each region."""
     return phones.top_phones_per_region(load_table(spark, data_dir, "phone_flows"))
 
 
 def daily_flow_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and traffic per number and UTC day."""
     return phones.daily_flow_per_phone(load_table(spark, data_dir, "phone_flows"))
 
 
 def hourly_flow_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and traffic per region and UTC hour."""
     return phones.hourly_flow_by_region(_labelled(spark, data_dir))
 
 
 def phone_flow_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per traffic record id."""
     return phones.dedup_flows(load_table(spark, data_dir, "phone_flows"))
 
 
 def phone_flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic records unfit for billing, with the reason."""
     return phones.flow_quarantine(load_table(spark, data_dir, "phone_flows"))
 
 
 def approx_flow_quantiles_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of traffic per region."""
     return phones.flow_quantiles_per_region(_labelled(spark, data_dir))
 
 
 def approx_daily_distinct_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of active numbers per UTC day."""
     return phones.daily_distinct_phones(load_table(spark, data_dir, "phone_flows"))
 
 
