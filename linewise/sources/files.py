@@ -82,9 +82,12 @@ def spread(df: DataFrame) -> DataFrame:
     many partitions as the cluster has cores (any large input) nothing
     changes and no shuffle is added.
     """
-    sc = df.sparkSession.sparkContext
-    cores = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
