@@ -7,9 +7,11 @@ Inputs are the ``path, line_no, value`` rows of
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,6 +19,11 @@ from pyspark.sql.types import StringType
 from linewise.functions.text import split_fields
 from linewise.operators.core import top_n_per_group
 
+# The pandas steps of this module run in Python workers, which need not have
+# this package installed: serialise its functions by value instead of by
+# module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Java regular expression for a string of Unicode white space only.
 BLANK_LINE = r"^\p{IsWhite_Space}*\z"
 

@@ -10,10 +10,13 @@ so a replayed batch after a restart changes nothing.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +31,11 @@ from linewise.operators.upsert import merge_latest
 from linewise.sources.files import data_files, file_lines, line_tokens, relative_path
 from linewise.sources.snapshots import commit_batch
 
+# The pandas steps of this module run in Python workers, which need not have
+# this package installed: serialise its functions by value instead of by
+# module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
