@@ -361,3 +361,28 @@ def test_away_logins(spark, odd_dir):
             if key(e["login_place"]) is not None and e["user_id"] in homes and key(e["login_place"]) != homes[e["user_id"]]}
     got = {r.login_id for r in tables.away_logins(spark, odd_dir).collect()}
     assert got == want and got
+
+
+def test_upsert_resumes_after_a_stop(spark, odd_dir, workdir):
+    from pyspark.sql import functions as F
+
+    from linewise.functions.times import utc_day
+    from linewise.operators.logins import LOGIN_COLUMNS
+    from linewise.operators.upsert import merge_latest
+    from linewise.sources.snapshots import committed_versions
+    from linewise.sources.tables import load_table
+
+    target = f"{workdir}/logins_table"
+    logins = load_table(spark, odd_dir, "logins").select(*LOGIN_COLUMNS)
+    day = utc_day("received_at")
+    batch = F.year(day) * 100 + F.month(day)
+    # A run that stopped after merging the first two months.
+    for b in (202401, 202402):
+        merge_latest(spark, target, b, logins.where(batch == b), "login_id", "received_at")
+    resumed = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, target).collect()}
+    fresh = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, f"{workdir}/fresh").collect()}
+    assert resumed == fresh
+    versions = committed_versions(spark, target)
+    assert versions[:2] == [202401, 202402] and len(versions) == len(set(versions))
+    again = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, target).collect()}
+    assert again == fresh and committed_versions(spark, target) == versions
