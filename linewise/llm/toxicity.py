@@ -165,7 +165,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
             yield pa.array([features(t.as_py(), lexicon) for t in texts], pa.list_(pa.float64()))
 
     rows = sample.where(half == 1).select("doc_id", "label", F.arrow_udf(measured, "array<double>")("text").alias("x")).toPandas().sort_values("doc_id")
-    model = BoostedTrees().fit(np.array(rows.x.tolist(), float).reshape(len(rows), -1), rows.label.to_numpy(float))
+    x = np.array(rows.x.tolist() or np.empty((0, 1)), float)
+    model = BoostedTrees().fit(x, rows.label.to_numpy(float))
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
