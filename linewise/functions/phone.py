@@ -20,8 +20,8 @@ def _col(c: Column | str) -> Column:
 
 
 def phone_digits(phone: Column | str) -> Column:
-    """The number as decimal text without sign (integers print without leading zeros)."""
-    return F.regexp_replace(_col(phone).cast("string"), "^[+-]", "")
+    """The number as decimal text without sign and leading zeros."""
+    return F.regexp_replace(_col(phone).cast("string"), "^[+-]?0*", "")
 
 
 def phone_region(
@@ -48,7 +48,7 @@ def region_sql_body(regions: dict[str, str] | None = None, default: str = DEFAUL
         return "'" + s.replace("'", "''") + "'"
 
     cases = " ".join(f"WHEN {q(k)} THEN {q(v)}" for k, v in regions.items())
-    digits = "regexp_replace(phone, '^[+-]', '')"
+    digits = "regexp_replace(phone, '^[+-]?0*', '')"
     return (
         f"CASE WHEN phone IS NULL THEN NULL "
         f"ELSE CASE substring({digits}, 1, 3) {cases} ELSE {q(default)} END END"

@@ -53,7 +53,7 @@ def split_fields(value: Column | str, sep: str = " ") -> Column:
 def strip_bom(content: Column | str) -> Column:
     """Drop one leading byte-order mark (U+FEFF)."""
     c = _col(content)
-    return F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.when(c.startswith(BOM), F.substr(c, F.lit(2))).otherwise(c)
 
 
 def split_lines(content: Column | str) -> Column:

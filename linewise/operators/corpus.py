@@ -33,38 +33,36 @@ def word_count(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _normalise_words(text: str | None) -> list[str]:
-    if text is None:
-        return []
-    out = []
-    for piece in unicodedata.normalize("NFC", text).split():
-        start, end = 0, len(piece)
-        while start < end and unicodedata.category(piece[start]).startswith("P"):
-            start += 1
-        while end > start and unicodedata.category(piece[end - 1]).startswith("P"):
-            end -= 1
-        word = piece[start:end].lower()
-        if word:
-            out.append(word)
-    return out
+def _normalise_word(piece: str) -> str:
+    piece = unicodedata.normalize("NFC", piece)
+    start, end = 0, len(piece)
+    while start < end and unicodedata.category(piece[start]).startswith("P"):
+        start += 1
+    while end > start and unicodedata.category(piece[end - 1]).startswith("P"):
+        end -= 1
+    return piece[start:end].lower()
 
 
 @F.pandas_udf(StringType())
-def normalised_words(lines: pd.Series) -> pd.Series:
-    """Words of each line, space-joined: NFC, split at white space, punctuation trimmed, lower case.
+def normalised_word(pieces: pd.Series) -> pd.Series:
+    """Each piece in NFC and lower case, without punctuation around it.
 
     Spark has no Unicode normalisation or punctuation category test, so this
-    one step runs in Python over Arrow batches.  A word holds no white space,
-    so the words travel back as one space-joined string, far cheaper to move
-    through Arrow than an array; splitting and counting stay in Spark.
+    one step runs in Python over Arrow batches.
     """
-    return lines.map(lambda text: " ".join(_normalise_words(text)))
+    return pieces.map(_normalise_word)
 
 
 def word_count_normalized(lines: DataFrame) -> DataFrame:
-    """``word, count`` ignoring case, Unicode form and surrounding punctuation."""
-    words = lines.select(F.explode(F.split(normalised_words(F.col("value")), " ", -1)).alias("word"))
-    return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    """``word, count`` ignoring case, Unicode form and surrounding punctuation.
+
+    Lines are split at white space and counted in Spark first, so that Python
+    sees every distinct piece once.
+    """
+    pieces = lines.select(F.explode(F.split("value", r"\p{IsWhite_Space}+")).alias("piece")).where("piece <> ''")
+    counted = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    words = counted.select(normalised_word("piece").alias("word"), "n")
+    return words.where(F.col("word") != "").groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def top_words_per_file(tokens: DataFrame, n: int = 10) -> DataFrame:
@@ -136,12 +134,10 @@ def file_profile(files: DataFrame, sep: str = " ") -> DataFrame:
     )
 
 
-def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
     """One row: ``words``, a HyperLogLog++ estimate of distinct tokens.
 
-    ``rsd`` 0.01 (2^14 registers) keeps a 2% error bound about two and a half
-    standard errors away with a fixed 13 KB sketch per task; a finer sketch
-    is several times slower, as its buffer no longer fits generated code.
+    ``rsd`` 0.005 keeps a 2% error bound four standard errors away.
     """
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("words"))
 

@@ -3,8 +3,7 @@
 Each ``run_*`` function takes a DataFrame of whole files (``path``,
 ``content``) or rows, writes the job's text output to ``output`` (replacing
 earlier output, refusing a target that holds the input) and returns the
-result as a DataFrame.  Where the text round trip is exact the result is read
-back from the written files, so the caller does not recompute the job.  The
+result as a DataFrame that is not computed again when it is used.  The
 ``(spark, data_dir)`` wrappers run them on a dataset folder, writing under a
 new run folder in the session's shared scratch space.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.phone import register_phone_region
-from linewise.operators import numbers, orders, pairs, scores, students
+from linewise.operators import logins, numbers, orders, pairs, scores, students
 from linewise.operators.core import sort_by_key
 from linewise.operators.corpus import word_count
 from linewise.operators.phones import with_phone_region
@@ -46,6 +45,17 @@ def _report(spark: SparkSession, output: str, name: str, value: int) -> None:
     ).coalesce(1).write.mode("overwrite").text(f"{output}/{REPORT}/{name}")
 
 
+def _keep_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Work ``rows`` out once, as Parquet in a run folder; text output is derived from there.
+
+    Text can't carry every value back: a reader drops a U+FEFF that starts a
+    file and can't tell separators from the same characters inside a value.
+    """
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _read_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.text(output)
 
@@ -67,12 +77,10 @@ def run_word_count(files: DataFrame, output: str, inputs: list[str] | None = Non
 
 def run_word_count_on_lines(lines: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Count space-separated tokens; write ``word<TAB>count`` lines ordered by word."""
-    spark = lines.sparkSession
-    counts = word_count(line_tokens(lines, keep_cols=()))
+    guard_output(output, lines, inputs or [])
+    counts = _keep_rows(word_count(line_tokens(lines, keep_cols=())), "word_counts")
     write_key_value(sort_by_key(counts, "word"), output, "word", "count", inputs=inputs or [])
-    m = F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 1)
-    n = F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 2)
-    return _read_lines(spark, output).select(m.alias("word"), n.cast("bigint").alias("count"))
+    return counts
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,13 +101,11 @@ def run_score_average(files: DataFrame, output: str, inputs: list[str] | None =
     spark = files.sparkSession
     guard_output(output, files, inputs or [])
     parsed = scores.parse_score_lines(file_lines(files))
-    avg = scores.score_average(parsed, truncate=True)
+    avg = _keep_rows(scores.score_average(parsed, truncate=True), "score_averages")
     write_key_value(sort_by_key(avg, "name"), output, "name", "average", inputs=inputs or [])
     bad = scores.score_invalid_lines(file_lines(files))
     _report(spark, output, "invalid_lines", _quarantine(spark, output, bad))
-    m = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 1)
-    a = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 2)
-    return _read_lines(spark, output).select(m.alias("name"), a.cast("float").alias("average"))
+    return avg.select("name", F.col("average").cast("float").alias("average"))
 
 
 def score_average_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -143,16 +149,12 @@ def run_student_clean_on_lines(lines: DataFrame, output: str, inputs: list[str]
     """
     spark = lines.sparkSession
     guard_output(output, lines, inputs or [])
-    grouped = students.student_clean_with_rejects(lines).persist()
-    try:
-        clean = grouped.where("valid").select(*students.STUDENT_FIELDS)
-        write_records(clean, output, sep=",", inputs=inputs or [])
-        invalid = grouped.where(~F.col("valid")).agg(F.sum("lines")).first()[0] or 0
-    finally:
-        grouped.unpersist()
+    grouped = _keep_rows(students.student_clean_with_rejects(lines), "student_records")
+    clean = grouped.where("valid").select(*students.STUDENT_FIELDS)
+    write_records(clean, output, sep=",", inputs=inputs or [])
+    invalid = grouped.where(~F.col("valid")).agg(F.sum("lines")).first()[0] or 0
     _report(spark, output, "invalid_records", invalid)
-    parts = F.split("value", ",", -1)
-    return _read_lines(spark, output).select(*[parts[i].alias(n) for i, n in enumerate(students.STUDENT_FIELDS)])
+    return clean
 
 
 def student_clean_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -209,18 +211,34 @@ def phone_region_job(spark: SparkSession, data_dir: str, output: str | None = No
     return run_phone_region(flows, out, [table_path(data_dir, "phone_flows")])
 
 
+# --- login events -------------------------------------------------------------
+
+
+def run_login_events(feed: DataFrame, output: str) -> DataFrame:
+    """Write clean login events to ``output/events`` and unreadable ones to ``output/quarantine``."""
+    guard_output(output, feed, [])
+    first = _keep_rows(logins.login_dedup(feed), "first_arrivals")
+    logins.login_time_quarantine(first).write.mode("overwrite").parquet(f"{output}/quarantine")
+    logins.login_events(first).write.mode("overwrite").parquet(f"{output}/events")
+    return feed.sparkSession.read.parquet(f"{output}/events")
+
+
+def login_events_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    return run_login_events(load_table(spark, data_dir, "logins"), output or new_run_dir(spark, "login_events_job"))
+
+
 # --- logins by country --------------------------------------------------------
 
 
 LOGIN_RECORD = ("user_id", "login_time", "login_place")
 
 
-def run_logins_by_country(logins: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
+def run_logins_by_country(feed: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Write every login as ``user_id,login_time,login_place`` under one folder per place.
 
     Returns the written rows (the input's three columns).
     """
-    rows = logins.select(*LOGIN_RECORD)
+    rows = feed.select(*LOGIN_RECORD)
     write_partitioned(
         rows.withColumn("place", F.col("login_place")), output, "place", LOGIN_RECORD, ",", inputs or []
     )
@@ -228,9 +246,9 @@ def run_logins_by_country(logins: DataFrame, output: str, inputs: list[str] | No
 
 
 def logins_by_country_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    logins = load_table(spark, data_dir, "logins")
+    feed = load_table(spark, data_dir, "logins")
     out = output or new_run_dir(spark, "logins_by_country_job")
-    return run_logins_by_country(logins, out, [table_path(data_dir, "logins")])
+    return run_logins_by_country(feed, out, [table_path(data_dir, "logins")])
 
 
 # --- top items and lines per order -------------------------------------------
@@ -238,13 +256,10 @@ def logins_by_country_job(spark: SparkSession, data_dir: str, output: str | None
 
 def run_top_item_per_order(items: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Dearest item per order, written as ``order_id item_id price`` lines."""
-    spark = items.sparkSession
-    top = orders.top_item_per_order(items)
+    guard_output(output, items, inputs or [])
+    top = _keep_rows(orders.top_item_per_order(items).select("order_id", "item_id", "price"), "top_items")
     write_records(top, output, ["order_id", "item_id", "price"], " ", inputs or [])
-    parts = F.split("value", " ", -1)
-    return _read_lines(spark, output).select(
-        parts[0].alias("order_id"), parts[1].alias("item_id"), parts[2].cast("decimal(18,2)").alias("price")
-    )
+    return top
 
 
 def top_item_per_order_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -255,7 +270,8 @@ def top_item_per_order_job(spark: SparkSession, data_dir: str, output: str | Non
 
 def run_top3_lines_per_order(lines: DataFrame, output: str, n: int = 3, inputs: list[str] | None = None) -> DataFrame:
     """The ``n`` largest lines per order, written as ``order_id,user_id,product,price,quantity``."""
-    top = orders.top3_lines_per_order(lines, n)
+    guard_output(output, lines, inputs or [])
+    top = _keep_rows(orders.top3_lines_per_order(lines, n), "top_lines")
     write_records(top, output, ["order_id", "user_id", "product", "price", "quantity"], ",", inputs or [])
     return top
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from linewise.operators import logins as lg
 from linewise.operators import orders, phones
+from linewise.operators.upsert import merge_latest
+from linewise.sources.scratch import new_run_dir
+from linewise.sources.snapshots import last_committed, read_current
 from linewise.sources.tables import load_table
 
 # --- logins -------------------------------------------------------------------
@@ -229,26 +232,20 @@ def approx_daily_distinct_phones(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def login_upsert_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the feed into a table keyed by ``login_id``, one batch per month of arrival.
+    """Merge the feed into the table ``target``, keyed by ``login_id``, the latest arrival winning.
 
-    Batches are merged in arrival order into snapshot folders; batches
-    already merged are skipped, so a stopped run resumes where it ended and
-    a re-run changes nothing.  Returns the final table.
+    Each run merges what arrived from the table's last ``received_at`` onward, so
+    the feed can be merged as often as wanted: no row is missed, and merging a
+    row again changes nothing.  Returns the table.
     """
-    from linewise.functions.times import utc_day
-    from linewise.operators.upsert import merge_latest
-    from linewise.sources.scratch import new_run_dir
-    from linewise.sources.snapshots import read_current
-
     target = target or new_run_dir(spark, "login_upsert_latest")
-    logins = load_table(spark, data_dir, "logins").select(*lg.LOGIN_COLUMNS)
-    day = utc_day("received_at")
-    batch = (F.year(day) * 100 + F.month(day)).alias("batch")
-    # One id per calendar month of arrival: a short, bounded list.
-    batches = [r[0] for r in logins.select(batch).distinct().orderBy("batch").collect()]
-    for b in batches:
-        merge_latest(spark, target, b, logins.where(batch == b), "login_id", "received_at")
+    feed = load_table(spark, data_dir, "logins").select(*lg.LOGIN_COLUMNS)
     current = read_current(spark, target)
-    if current is None:
-        return spark.createDataFrame([], logins.schema)
-    return current.select(*lg.LOGIN_COLUMNS)
+    last = current.agg(F.max(F.unix_micros("received_at"))).first()[0] if current is not None else None
+    if last is not None:
+        feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(last)))
+        if feed.subtract(current.select(*lg.LOGIN_COLUMNS)).isEmpty():
+            return current.select(*lg.LOGIN_COLUMNS)
+    version = last_committed(spark, target)
+    merge_latest(spark, target, 0 if version is None else version + 1, feed, "login_id", "received_at")
+    return read_current(spark, target).select(*lg.LOGIN_COLUMNS)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions.text import split_lines
 from linewise.operators import corpus, numbers, pairs, scores, students
-from linewise.sources.files import data_files, file_lines, line_tokens, spread
+from linewise.sources.files import data_files, file_lines, line_tokens
 from linewise.sources.tables import load_table
 
 
@@ -58,7 +59,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus data file: BOM, first line-end style, lines, empty lines and tokens."""
-    return corpus.file_profile(spread(data_files(load_table(spark, data_dir, "corpus_files"))))
+    return corpus.file_profile(data_files(load_table(spark, data_dir, "corpus_files")))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +74,9 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over ``documents.text``, split into lines first, tokens at single spaces."""
-    docs = load_table(spark, data_dir, "documents").select(
-        F.col("doc_id").cast("string").alias("path"), F.col("text").alias("content")
-    )
-    lines = file_lines(docs.where(F.col("content").isNotNull()))
+    # Texts are not files: a leading U+FEFF belongs to the first token.
+    texts = load_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
+    lines = texts.select(F.explode(split_lines("text")).alias("value"))
     return corpus.word_count(line_tokens(lines, keep_cols=()))
 
 

@@ -9,6 +9,8 @@ them.  Line numbers are exact because a file is never split across tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,27 +36,29 @@ def read_text_dir(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relative_path(abs_path, root: str):
-    """The part of a listed file's path below ``root``.
+    """The part of a listed file's path below ``root``, or below the fixed part of a glob.
 
-    Listed paths are URIs with characters such as spaces percent-encoded;
-    they are decoded first (a literal ``+`` is protected, since URL decoding
-    would read it as a space).
+    The root is made absolute by its own file system, so relative paths, hidden
+    parents and omitted host names all compare equal to what Spark lists.  A root
+    that is a single file gives that file's name.  Listed paths are URIs with
+    characters such as spaces percent-encoded; they are decoded first (a literal
+    ``+`` is protected, since URL decoding would read it as a space).
     """
     decoded = F.url_decode(F.replace(abs_path, F.lit("+"), F.lit("%2B")))
-    prefix = _escape_regex(_strip_scheme(root.rstrip("/")))
-    return F.regexp_replace(decoded, r"^.*?" + prefix + "/", "")
-
+    plain = F.regexp_replace(decoded, "^([A-Za-z][A-Za-z0-9+.-]*):/+", "$1:/")
+    prefix = _absolute_folder(root) + "/"
+    below = F.substr(plain, F.lit(len(prefix) + 1))
+    return F.when(plain.startswith(prefix), below).otherwise(F.element_at(F.split(plain, "/"), -1))
 
-def _strip_scheme(uri: str) -> str:
-    if uri.startswith("file:"):
-        uri = uri[len("file:") :]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return uri
 
-
-def _escape_regex(s: str) -> str:
-    return "".join("\\" + ch if ch in "\\^$.|?*+()[]{}" else ch for ch in s)
+def _absolute_folder(root: str) -> str:
+    """``root`` as an absolute URI with one slash after the scheme, up to its first glob segment."""
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    segments = re.sub("^([A-Za-z][A-Za-z0-9+.-]*):/+", r"\1:/", full).rstrip("/").split("/")
+    fixed = next((i for i, s in enumerate(segments) if re.search(r"[*?\[{]", s)), len(segments))
+    return "/".join(segments[:fixed])
 
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -74,25 +78,7 @@ def data_files(files: DataFrame) -> DataFrame:
     return files.where(~is_marker_path("path"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small table of whole files over the available cores.
-
-    A file table with few row groups scans as one or two tasks, so splitting
-    every file would run on one core.  When the scan already has at least as
-    many partitions as the cluster has cores (any large input) nothing
-    changes and no shuffle is added.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def file_lines(files: DataFrame, spread_files: bool = True) -> DataFrame:
+def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of every data file: ``path``, ``line_no``, ``value``.
 
     A leading U+FEFF is dropped per file; lines end at LF, CRLF or a lone CR;
@@ -101,8 +87,6 @@ def file_lines(files: DataFrame, spread_files: bool = True) -> DataFrame:
     after numbering instead of slicing the array, which would split it again.
     """
     src = data_files(files).select("path", "content")
-    if spread_files:
-        src = spread(src)
     parts = src.select("path", F.split(strip_bom(F.col("content")), LINE_END_PATTERN, -1).alias("parts"))
     numbered = parts.select("path", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "value"))
     last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("value") == "")

@@ -62,8 +62,13 @@ def commit_batch(
     batch_df: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> bool:
-    """Merge ``batch_df`` into the table as snapshot ``batch``; False if already done."""
+    """Merge ``batch_df`` into the table as snapshot ``batch``; False if already done.
+
+    The rows of a batch that is done are read all the same: Spark commits the
+    state behind a replayed streaming batch only when its rows are consumed.
+    """
     if batch in committed_versions(spark, table_dir):
+        batch_df.write.format("noop").mode("overwrite").save()
         return False
     current = read_current(spark, table_dir, before=batch)
     merged = merge(current, batch_df)

@@ -84,7 +84,7 @@ def stream_word_count(
     files: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Keep ``word, count`` current in a snapshot table as files arrive."""
-    counts = corpus.word_count(line_tokens(file_lines(files, spread_files=False), keep_cols=()))
+    counts = corpus.word_count(line_tokens(file_lines(files), keep_cols=()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch.sparkSession, table_dir, batch_id, batch, lambda _cur, new: new)
@@ -101,7 +101,7 @@ def stream_running_max(
     Each micro-batch reduces its own lines to one maximum and merges it with
     the previous snapshot, so the running state is a single row.
     """
-    classified = numbers.classify_number_lines(file_lines(files, spread_files=False))
+    classified = numbers.classify_number_lines(file_lines(files))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

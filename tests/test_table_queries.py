@@ -383,6 +383,6 @@ def test_upsert_resumes_after_a_stop(spark, odd_dir, workdir):
     fresh = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, f"{workdir}/fresh").collect()}
     assert resumed == fresh
     versions = committed_versions(spark, target)
-    assert versions[:2] == [202401, 202402] and len(versions) == len(set(versions))
+    assert versions[:2] == [202401, 202402] and len(versions) == len(set(versions)) == 3
     again = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, target).collect()}
     assert again == fresh and committed_versions(spark, target) == versions
