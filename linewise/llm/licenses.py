@@ -113,9 +113,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     rows = folder.keep("documents", words.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.coalesce(places, F.array().cast("array<struct<at:long,label:string>>")).alias("places"), "lines",
-        F.when(F.size("lines") > 0, F.expr("uuid()")).alias("row")))
+        F.expr("uuid()").alias("row")))
 
-    lines = rows.where("row IS NOT NULL").select("row", F.explode("lines").alias("words"))
+    lines = rows.select("row", F.explode("lines").alias("words"))
     matches = template_matches(lines, templates).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     base = F.array_distinct(F.transform("places", lambda x: x["label"]))
