@@ -8,10 +8,11 @@ built on those two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.times import (
+    MICROS_PER_MINUTE,
     micros_between,
     parse_wall_clock_utc,
     utc_day,
@@ -20,7 +21,7 @@ from linewise.functions.times import (
     whole_minutes_between,
 )
 from linewise.operators.core import cluster_by_key, top_n_per_group, top_per_group
-from linewise.operators.sequences import time_bucket, with_previous, with_session_start
+from linewise.operators.sequences import time_bucket, with_previous
 
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
 
@@ -44,13 +45,6 @@ def login_dedup(logins: DataFrame) -> DataFrame:
     return top_per_group(logins.select(*LOGIN_COLUMNS), "login_id", order)
 
 
-def latest_per_login(logins: DataFrame) -> DataFrame:
-    """One row per ``login_id`` with the values of its latest arrival."""
-    from linewise.operators.upsert import keep_latest
-
-    return keep_latest(logins.select(*LOGIN_COLUMNS), "login_id", "received_at")
-
-
 def login_events(dedup: DataFrame) -> DataFrame:
     """Events whose time reads: ``login_id, user_id, login_place, login_ts, received_at``."""
     ts = parse_wall_clock_utc(F.col("login_time"))
@@ -165,27 +159,52 @@ def impossible_travel(events: DataFrame, max_minutes: int = 60, bucket_seconds:
     )
 
 
-def login_sessions(events: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 86400) -> DataFrame:
-    """Sessions per user: a new one starts after a gap of more than ``gap_minutes``.
+def session_pieces(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Events gathered into pieces of sessions: ``user_id, session_start, session_end, logins, places``.
 
-    Columns: ``user_id, session_start, session_end, logins, places``.  Each
-    event's session start is found per (user, day) with a small carried
-    summary per (user, day), so one very active account is spread over many
-    tasks; the sessions are then a plain aggregation.
+    The events of a user within one slot of ``gap_minutes`` are never further apart
+    than the gap, so they belong to one session.  A very active account thus
+    shrinks before the shuffle to at most one row per slot; ``places`` is an array.
     """
-    with_start = with_session_start(
-        events,
-        "user_id",
-        ["login_ts", "login_id"],
-        "login_ts",
-        gap_minutes * 60_000_000,
-        time_bucket("login_ts", bucket_seconds),
-    )
-    return with_start.groupBy("user_id", "session_start").agg(
+    micros = F.unix_micros("login_ts")
+    slot = micros - F.pmod(micros, F.lit(gap_minutes * MICROS_PER_MINUTE))
+    return events.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("login_ts").alias("session_start"),
         F.max("login_ts").alias("session_end"),
         F.count(F.lit(1)).alias("logins"),
-        F.countDistinct("login_place").alias("places"),
-    )
+        F.collect_set("login_place").alias("places"),
+    ).drop("slot")
+
+
+def join_pieces(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Pieces of sessions joined to whole sessions, in the same columns.
+
+    A piece belongs to the session before it unless it starts more than
+    ``gap_minutes`` after everything earlier has ended.  Pieces may overlap, as
+    those of logins that came at different times do.
+    """
+    order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(micros_between(ended, "session_start") > gap_minutes * MICROS_PER_MINUTE, F.lit(True))
+    numbered = pieces.withColumn("new", starts.cast("long")).withColumn("session", F.sum("new").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("logins").alias("logins"),
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+    ).drop("session")
+
+
+def login_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per user: a new one starts after a gap of more than ``gap_minutes``.
+
+    Columns: ``user_id, session_start, session_end, logins, places``, the last being
+    the number of distinct places.  Only pieces of sessions are sorted
+    per user; their number follows the time covered, not the user's events.
+    """
+    sessions = join_pieces(session_pieces(events, gap_minutes), gap_minutes)
+    return sessions.withColumn("places", F.size("places").cast("long"))
 
 
 def late_logins(events: DataFrame, max_delay_minutes: int = 60) -> DataFrame:
@@ -268,17 +287,16 @@ def user_home_place(dedup: DataFrame) -> DataFrame:
     )
 
 
-def away_logins(events: DataFrame, homes: DataFrame) -> DataFrame:
+def away_logins(events: DataFrame, homes: DataFrame, salts: int = 16) -> DataFrame:
     """Readable logins from a named place other than the user's home place.
 
-    Columns: ``login_id, user_id, login_ts, login_place, home_place``.  The
-    home side has one row per user, so when one account holds a large share
-    of the events adaptive execution splits that account's partition and
-    replicates its single home row instead of sending all its events to one
-    task.
+    Columns: ``login_id, user_id, login_ts, login_place, home_place``.  The events
+    of each user are dealt to ``salts`` join keys and the user's one home row
+    is repeated for each, so that a very active account is spread over tasks.
     """
     named = events.withColumn("__place", place_key()).where(F.col("__place").isNotNull())
-    joined = named.join(homes.select("user_id", "home_place"), "user_id")
-    return joined.where(F.col("__place") != F.col("home_place")).select(
+    dealt = named.withColumn("__salt", F.pmod(F.xxhash64("login_id"), F.lit(salts)).cast("int"))
+    repeated = homes.select("user_id", "home_place", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"))
+    return dealt.join(repeated, ["user_id", "__salt"]).where(F.col("__place") != F.col("home_place")).select(
         "login_id", "user_id", "login_ts", "login_place", "home_place"
     )

@@ -52,50 +52,3 @@ def with_previous(
     ]
     keep = [c for c in df.columns]
     return joined.select(*keep, BUCKET, *fixed)
-
-
-def with_session_start(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    ts: str,
-    gap_micros: int,
-    bucket: Column,
-    out: str = "session_start",
-) -> DataFrame:
-    """Adds ``out``: the time of the event that opened each event's session.
-
-    A session opens at a key's first event and at every event more than
-    ``gap_micros`` after the previous one.  Within a (key, bucket) window
-    every event but the first decides this from its predecessor; one summary
-    row per (key, bucket) (first and last time, last opening inside) tells
-    the first event of each bucket whether it opens a session and carries
-    the latest opening of earlier buckets forward.
-    """
-    d = df.withColumn(BUCKET, bucket)
-    w = Window.partitionBy(key, BUCKET).orderBy(*order)
-    d = d.select("*", F.lag(ts).over(w).alias("__prev"), F.row_number().over(w).alias("__rn"))
-    gap_exceeded = (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev"))) > gap_micros
-    inner_start = F.when((F.col("__rn") > 1) & gap_exceeded, F.col(ts))
-    summary = d.groupBy(key, BUCKET).agg(
-        F.min(ts).alias("__first_ts"), F.max(ts).alias("__last_ts"), F.max(inner_start).alias("__inner")
-    )
-    wb = Window.partitionBy(key).orderBy(BUCKET)
-    prev_last = F.lag("__last_ts").over(wb)
-    s = summary.select(
-        key,
-        BUCKET,
-        "__first_ts",
-        "__inner",
-        (prev_last.isNull() | ((F.unix_micros("__first_ts") - F.unix_micros(prev_last)) > gap_micros)).alias(
-            "__first_opens"
-        ),
-    )
-    s = s.withColumn("__bucket_last", F.coalesce("__inner", F.when(F.col("__first_opens"), F.col("__first_ts"))))
-    s = s.withColumn("__before", F.max("__bucket_last").over(wb.rowsBetween(Window.unboundedPreceding, -1)))
-    joined = d.join(s.select(key, BUCKET, "__first_opens", "__before"), [key, BUCKET], "left")
-    opens = F.when(F.col("__rn") == 1, F.col("__first_opens")).otherwise(gap_exceeded)
-    running = F.max(F.when(opens, F.col(ts))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return joined.withColumn(out, F.coalesce(running, F.col("__before"))).drop(
-        "__prev", "__rn", "__first_opens", "__before"
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.core import top_per_group
-from linewise.sources.snapshots import commit_batch
+from linewise.sources.merged import MergedTable
 
 
 def keep_latest(df: DataFrame, key: str, order: str, cols: Sequence[str] | None = None) -> DataFrame:
@@ -21,17 +21,6 @@ def keep_latest(df: DataFrame, key: str, order: str, cols: Sequence[str] | None
     return top_per_group(df.select(*cols), key, ranking)
 
 
-def merge_latest(
-    spark: SparkSession, table_dir: str, batch: int, batch_df: DataFrame, key: str, order: str
-) -> bool:
-    """Upsert ``batch_df`` into the snapshot table: new keys inserted, later rows win.
-
-    A replayed batch leaves the table unchanged.
-    """
-    cols = batch_df.columns
-
-    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        rows = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
-        return keep_latest(rows, key, order, cols)
-
-    return commit_batch(spark, table_dir, batch, batch_df, merge)
+def latest_table(spark: SparkSession, path: str, key: str, order: str) -> MergedTable:
+    """A table with one row per ``key``: new keys are inserted, later rows win."""
+    return MergedTable(spark, path, lambda rows: keep_latest(rows, key, order))

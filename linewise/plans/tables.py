@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linewise.operators import logins as lg
 from linewise.operators import orders, phones
-from linewise.operators.upsert import merge_latest
+from linewise.operators.upsert import latest_table
 from linewise.sources.scratch import new_run_dir
-from linewise.sources.snapshots import last_committed, read_current
 from linewise.sources.tables import load_table
 
 # --- logins -------------------------------------------------------------------
@@ -238,14 +237,14 @@ def login_upsert_latest(spark: SparkSession, data_dir: str, target: str | None =
     the feed can be merged as often as wanted: no row is missed, and merging a
     row again changes nothing.  Returns the table.
     """
-    target = target or new_run_dir(spark, "login_upsert_latest")
+    table = latest_table(spark, target or new_run_dir(spark, "login_upsert_latest"), "login_id", "received_at")
     feed = load_table(spark, data_dir, "logins").select(*lg.LOGIN_COLUMNS)
-    current = read_current(spark, target)
+    current = table.read()
     last = current.agg(F.max(F.unix_micros("received_at"))).first()[0] if current is not None else None
     if last is not None:
         feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(last)))
-        if feed.subtract(current.select(*lg.LOGIN_COLUMNS)).isEmpty():
-            return current.select(*lg.LOGIN_COLUMNS)
-    version = last_committed(spark, target)
-    merge_latest(spark, target, 0 if version is None else version + 1, feed, "login_id", "received_at")
-    return read_current(spark, target).select(*lg.LOGIN_COLUMNS)
+        if feed.subtract(current).isEmpty():
+            return current
+    merged = table.parts("rows")
+    table.add(merged[-1].last + 1 if merged else 0, feed)
+    return table.read()

@@ -1,54 +1,30 @@
 """Streaming jobs over arriving text files and feed rows.
 
 Sources are Spark's file stream sources, which remember in the checkpoint
-which files were taken in, so each file counts once across stops and
-restarts.  Results go either to the exactly-once file sink (append-only
-outputs) or, through ``foreachBatch``, into snapshot tables
-(:mod:`linewise.sources.snapshots`) whose batch number is the micro-batch id,
-so a replayed batch after a restart changes nothing.
+which files were taken in.  Each micro-batch is reduced to what it adds and
+goes into tables that merge their batches when read
+(:mod:`linewise.sources.merged`).  So a batch writes as much as it brings, a
+replayed batch changes nothing, results do not depend on the size of
+batches, and no state is kept in executors.  Each job has a function that
+reads its result.  Several streams may feed one table.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from linewise.functions.times import micros_between, parse_wall_clock_utc, whole_minutes_between
+from linewise.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between, utc_hour_start
 from linewise.operators import corpus, numbers
-from linewise.operators.logins import LOGIN_COLUMNS
+from linewise.operators import logins as lg
 from linewise.operators.phones import with_phone_region
-from linewise.operators.upsert import merge_latest
+from linewise.operators.upsert import latest_table
 from linewise.sources.files import data_files, file_lines, line_tokens, relative_path
-from linewise.sources.snapshots import commit_batch
-
-# The pandas steps of this module run in Python workers, which need not have
-# this package installed: serialise its functions by value instead of by
-# module reference.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB unless the session chose a store.
-
-    The store is fixed when a checkpoint is first written, so this matters
-    for new queries; existing checkpoints keep theirs.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, ROCKSDB)
-
+from linewise.sources.merged import MergedTable
 
 # --- sources --------------------------------------------------------------------
 
@@ -73,239 +49,220 @@ def table_stream(
     return reader.parquet(root)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _each_batch(
+    rows: DataFrame, checkpoint: str, available_now: bool, publish: Callable[[DataFrame, int, str], None]
+) -> StreamingQuery:
+    """Call ``publish(batch, number, stream)`` for each micro-batch; ``stream`` names the checkpoint's stream."""
+
+    def step(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            publish(batch, number, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _appended(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, lambda rows: rows)
+
+
+def _summed(spark: SparkSession, path: str, keys: list[str], sums: list[str]) -> MergedTable:
+    return MergedTable(spark, path, lambda rows: rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums)))
+
+
 # --- word count and running max -----------------------------------------------------
 
 
-def stream_word_count(
-    files: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Keep ``word, count`` current in a snapshot table as files arrive."""
-    counts = corpus.word_count(line_tokens(file_lines(files), keep_cols=()))
+def _words(spark: SparkSession, table_dir: str) -> MergedTable:
+    return _summed(spark, table_dir, ["word"], ["count"])
+
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.sparkSession, table_dir, batch_id, batch, lambda _cur, new: new)
+def stream_word_count(files: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the count of every word current as files arrive."""
+    def publish(batch: DataFrame, number: int, stream: str) -> None:
+        counts = corpus.word_count(line_tokens(file_lines(batch), keep_cols=()))
+        _words(batch.sparkSession, table_dir).add(number, counts, stream)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
+    return _each_batch(files, checkpoint, available_now, publish)
+
+
+def read_word_count(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """``word, count`` over all files so far."""
+    return _words(spark, table_dir).read()
+
+
+def _maximum(spark: SparkSession, table_dir: str, column: str) -> MergedTable:
+    return MergedTable(spark, table_dir, lambda rows: rows.agg(F.max(column).alias(column)))
 
 
 def stream_running_max(
     files: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Largest valid integer so far, kept in a snapshot table; invalid lines quarantined.
+    """Keep the largest valid integer so far; invalid lines go to the table in ``quarantine_dir``."""
+    def publish(batch: DataFrame, number: int, stream: str) -> None:
+        lines = numbers.classify_number_lines(file_lines(batch))
+        _appended(batch.sparkSession, quarantine_dir).add(number, numbers.invalid_number_lines(lines), stream)
+        _maximum(batch.sparkSession, table_dir, "max_value").add(number, numbers.max_value(lines), stream)
 
-    Each micro-batch reduces its own lines to one maximum and merges it with
-    the previous snapshot, so the running state is a single row.
-    """
-    classified = numbers.classify_number_lines(file_lines(files))
+    return _each_batch(files, checkpoint, available_now, publish)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            bad = numbers.invalid_number_lines(batch)
-            bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id}")
-            batch_max = numbers.max_value(batch)
 
-            def merge(current: DataFrame | None, new: DataFrame) -> DataFrame:
-                if current is None:
-                    return new
-                return current.unionByName(new).agg(F.max("max_value").alias("max_value"))
+def read_running_max(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """One row, ``max_value``."""
+    return _maximum(spark, table_dir, "max_value").read()
 
-            commit_batch(spark, table_dir, batch_id, batch_max, merge)
-        finally:
-            batch.unpersist()
 
-    writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The rows of a table that a stream only appends to: rejected lines, logins or alerts."""
+    return _appended(spark, table_dir).read()
 
 
 # --- traffic totals ---------------------------------------------------------------
 
 
-def stream_flow_by_region(
-    flows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Running records, traffic and distinct numbers per region.
+def _phone_totals(spark: SparkSession, table_dir: str) -> MergedTable:
+    return _summed(spark, table_dir, ["region", "phone"], ["records", "flow"])
 
-    Streaming aggregations cannot count distinct values, so the state holds
-    one row per (region, number) with its records and traffic; each batch
-    rolls that up per region into the snapshot table.
-    """
-    labelled = with_phone_region(flows).where(F.col("region").isNotNull())
-    per_phone = labelled.groupBy("region", "phone").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("flow").alias("flow")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rolled = batch.groupBy("region").agg(
-            F.sum("records").cast("bigint").alias("records"),
-            F.coalesce(F.sum("flow"), F.lit(0)).cast("bigint").alias("flow"),
-            F.count("phone").alias("phones"),
-        )
-        commit_batch(batch.sparkSession, table_dir, batch_id, rolled, lambda _cur, new: new)
+def stream_flow_by_region(flows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep records and traffic current per region and number, so that numbers can be counted too."""
+    def publish(batch: DataFrame, number: int, stream: str) -> None:
+        known = with_phone_region(batch).where(F.col("region").isNotNull())
+        totals = known.groupBy("region", "phone").agg(F.count(F.lit(1)).alias("records"), F.sum("flow").alias("flow"))
+        _phone_totals(batch.sparkSession, table_dir).add(number, totals, stream)
+
+    return _each_batch(flows, checkpoint, available_now, publish)
+
 
-    writer = per_phone.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
+def read_flow_by_region(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """``region, records, flow, phones`` over all traffic so far."""
+    totals = _phone_totals(spark, table_dir).read()
+    return None if totals is None else totals.groupBy("region").agg(
+        F.sum("records").alias("records"), F.coalesce(F.sum("flow"), F.lit(0)).alias("flow"), F.count("phone").alias("phones"))
 
 
 # --- login feed ---------------------------------------------------------------------
 
 
-def _first_arrivals_of_bucket(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """New ids of one bucket of login ids, each at its earliest row in this batch.
+def _new_logins(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Logins of a batch that no earlier batch brought, each at its first arrival.
 
-    The bucket's state is the sorted array of ids already passed on.
+    The stored ids are first cut to those of the batch, so only few of them are
+    shuffled where the batch is small.
     """
-    seen = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.empty(0, dtype=np.int64)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    firsts = pdf.sort_values(["login_id", "received_at"], kind="stable").drop_duplicates("login_id")
-    new = firsts[~np.isin(firsts["login_id"].to_numpy(), seen)]
-    if len(new):
-        state.update((np.union1d(seen, new["login_id"].to_numpy()).tolist(),))
-        yield new.drop(columns=["bucket"])
-
-
-def first_arrivals(logins: DataFrame, buckets: int = 256) -> DataFrame:
-    """Each login id once, at its first arrival, however late copies come.
-
-    Seen ids are Spark-managed streaming state, grouped into ``buckets`` by
-    a hash of the id, so each micro-batch makes one vectorised pandas call
-    per bucket rather than one per id; within a batch the earliest
-    ``received_at`` of an id wins.  ``buckets`` is fixed by the first run of
-    a checkpoint; pick it so each bucket holds up to about a million ids.
-    """
-    rows = logins.select(*LOGIN_COLUMNS)
-    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64("login_id"), F.lit(buckets)))
-    return keyed.groupBy("bucket").applyInPandasWithState(
-        _first_arrivals_of_bucket,
-        outputStructType=rows.schema,
-        stateStructType="seen array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def first_sightings(logins: DataFrame) -> DataFrame:
-    """Each login id once, using Spark's own de-duplication state.
-
-    Fully in the JVM, so it suits very large feeds; if an id arrives twice
-    within one micro-batch, which copy is kept is not defined, so the
-    ``received_at`` may be a resend's.  :func:`first_arrivals` is exact.
-    """
-    return logins.select(*LOGIN_COLUMNS).dropDuplicates(["login_id"])
+    firsts = lg.login_dedup(batch)
+    if seen is None:
+        return firsts
+    again = seen.select("login_id").join(batch.select("login_id"), "login_id", "left_semi")
+    return firsts.join(again, "login_id", "left_anti")
 
 
-def stream_login_dedup(
-    logins: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False, exact: bool = True
+def _each_new_login(
+    logins: DataFrame, seen_dir: str, checkpoint: str, available_now: bool,
+    publish: Callable[[DataFrame, DataFrame, int, str], None] | None = None,
 ) -> StreamingQuery:
-    """Append each login once to a Parquet table (exactly-once file sink).
+    """Store each login once in ``seen_dir`` after ``publish(new, batch, number, stream)`` has used it."""
+    def step(batch: DataFrame, number: int, stream: str) -> None:
+        table = _appended(batch.sparkSession, seen_dir)
+        new = _new_logins(batch, table.read())
+        if publish:
+            new = new.persist()
+            publish(new, batch, number, stream)
+        table.add(number, new, stream)
+        new.unpersist()
 
-    ``exact`` keeps the earliest arrival even within a micro-batch;
-    ``exact=False`` uses :func:`first_sightings` instead.
-    """
-    use_rocksdb_state(logins.sparkSession)
-    once = first_arrivals(logins) if exact else first_sightings(logins)
-    writer = (
-        once.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", out_dir)
-    )
-    return _run(writer, available_now)
+    return _each_batch(logins.select(*lg.LOGIN_COLUMNS), checkpoint, available_now, step)
+
+
+def stream_login_dedup(logins: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append each login once, at its first arrival, however late its copies come (see :func:`read_appended`)."""
+    return _each_new_login(logins, out_dir, checkpoint, available_now)
 
 
 def stream_late_login_alerts(
-    logins: DataFrame, out_dir: str, checkpoint: str, max_delay_minutes: int = 60, available_now: bool = False
+    logins: DataFrame, out_dir: str, seen_dir: str, checkpoint: str, max_delay_minutes: int = 60, available_now: bool = False
 ) -> StreamingQuery:
-    """Append one alert per login whose first arrival came over ``max_delay_minutes`` late."""
-    use_rocksdb_state(logins.sparkSession)
-    firsts = first_arrivals(logins).withColumn("login_ts", parse_wall_clock_utc(F.col("login_time")))
-    late = micros_between("login_ts", "received_at") > max_delay_minutes * 60_000_000
-    alerts = firsts.where(F.col("login_ts").isNotNull() & late).select(
-        "login_id", "user_id", "login_ts", "received_at",
-        whole_minutes_between("login_ts", "received_at").alias("delay_minutes"),
-    )
-    writer = (
-        alerts.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", out_dir)
-    )
-    return _run(writer, available_now)
+    """Append one alert per login whose first arrival came over ``max_delay_minutes`` late (see :func:`read_appended`)."""
+    def publish(new: DataFrame, batch: DataFrame, number: int, stream: str) -> None:
+        _appended(batch.sparkSession, out_dir).add(number, lg.late_logins(lg.login_events(new), max_delay_minutes), stream)
+
+    return _each_new_login(logins, seen_dir, checkpoint, available_now, publish)
 
 
 def stream_login_upsert(logins: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Merge each micro-batch into a login table keyed by id; latest arrival wins."""
-    rows = logins.select(*LOGIN_COLUMNS)
+    """Merge each batch into a login table keyed by id; the latest arrival wins."""
+    def publish(batch: DataFrame, number: int, stream: str) -> None:
+        latest_table(batch.sparkSession, table_dir, "login_id", "received_at").add(number, batch, stream)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table_dir, batch_id, batch, "login_id", "received_at")
+    return _each_batch(logins.select(*lg.LOGIN_COLUMNS), checkpoint, available_now, publish)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
 
+def read_login_upsert(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Each login with the values of its latest arrival."""
+    return latest_table(spark, table_dir, "login_id", "received_at").read()
 
-def _readable_events(logins: DataFrame, watermark: str) -> DataFrame:
-    events = logins.select(
-        "login_id", "user_id", "login_place", parse_wall_clock_utc(F.col("login_time")).alias("login_ts")
-    ).where(F.col("login_ts").isNotNull())
-    return events.withWatermark("login_ts", watermark).dropDuplicatesWithinWatermark(["login_id"])
+
+def _add_clock(batch: DataFrame, out_dir: str, number: int, stream: str) -> None:
+    """Note the latest arrival time, which decides what is closed."""
+    _maximum(batch.sparkSession, f"{out_dir}/clock", "received_at").add(number, batch.select("received_at"), stream)
+
+
+def _closed(spark: SparkSession, rows: DataFrame | None, out_dir: str, end: str, delay_minutes: int, inclusive: bool) -> DataFrame | None:
+    """Rows whose ``end`` lies ``delay_minutes`` or more (not ``inclusive``: more) before the latest arrival."""
+    if rows is None:
+        return None
+    clock = _maximum(spark, f"{out_dir}/clock", "received_at").read().select(F.unix_micros("received_at")).first()[0]
+    waited, limit = F.lit(clock).cast("long") - F.unix_micros(end), delay_minutes * MICROS_PER_MINUTE
+    return rows.where(waited >= limit if inclusive else waited > limit)
+
+
+def _hours(spark: SparkSession, out_dir: str) -> MergedTable:
+    return _summed(spark, f"{out_dir}/hours", ["login_place", "hour_start"], ["logins"])
 
 
 def stream_hourly_logins(
-    logins: DataFrame, out_dir: str, checkpoint: str, watermark: str = "2 hours", available_now: bool = False
+    logins: DataFrame, out_dir: str, seen_dir: str, checkpoint: str, delay_minutes: int = 120, available_now: bool = False
 ) -> StreamingQuery:
-    """Hourly events per place; an hour is emitted once the watermark passes its end.
+    """Count logins per place and UTC hour; an hour closes ``delay_minutes`` after its end.
 
-    Copies within the watermark count once.  Because de-duplication and the
-    window count are two stateful steps, Spark drops a row as late once its
-    time is behind the watermark of the previous micro-batch, which keeps
-    rows the de-duplication emitted in the same batch.
+    Logins that first arrive once their hour is closed are dropped.  Whether
+    one is late depends on its own ``received_at`` only, not on its batch.
     """
-    counts = (
-        _readable_events(logins, watermark)
-        .groupBy("login_place", F.window("login_ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("logins"))
-        .select("login_place", F.col("window.start").alias("hour_start"), "logins")
-    )
-    writer = (
-        counts.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", out_dir)
-    )
-    return _run(writer, available_now)
+    def publish(new: DataFrame, batch: DataFrame, number: int, stream: str) -> None:
+        events = lg.login_events(new).withColumn("hour_start", utc_hour_start("login_ts"))
+        in_time = events.where(micros_between("hour_start", "received_at") < MICROS_PER_HOUR + delay_minutes * MICROS_PER_MINUTE)
+        counts = in_time.groupBy("login_place", "hour_start").agg(F.count(F.lit(1)).alias("logins"))
+        _hours(batch.sparkSession, out_dir).add(number, counts, stream)
+        _add_clock(batch, out_dir, number, stream)
+
+    return _each_new_login(logins, seen_dir, checkpoint, available_now, publish)
+
+
+def read_hourly_logins(spark: SparkSession, out_dir: str, delay_minutes: int = 120) -> DataFrame | None:
+    """``login_place, hour_start, logins`` of the hours closed by the latest arrival."""
+    return _closed(spark, _hours(spark, out_dir).read(), out_dir, "hour_start", 60 + delay_minutes, inclusive=True)
+
+
+def _sessions(spark: SparkSession, out_dir: str, gap_minutes: int) -> MergedTable:
+    return MergedTable(spark, f"{out_dir}/sessions", lambda pieces: lg.join_pieces(pieces, gap_minutes))
 
 
 def stream_login_sessions(
-    logins: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    gap_minutes: int = 30,
-    watermark: str = "2 hours",
-    available_now: bool = False,
+    logins: DataFrame, out_dir: str, seen_dir: str, checkpoint: str, gap_minutes: int = 30, available_now: bool = False
 ) -> StreamingQuery:
-    """Emit each user's session once the watermark passes its end (last login + gap).
+    """Keep each user's sessions current; a login that comes late extends or joins the sessions it touches."""
+    def publish(new: DataFrame, batch: DataFrame, number: int, stream: str) -> None:
+        pieces = lg.session_pieces(lg.login_events(new), gap_minutes)
+        _sessions(batch.sparkSession, out_dir, gap_minutes).add(number, pieces, stream)
+        _add_clock(batch, out_dir, number, stream)
 
-    Spark's session windows close when the next event is at least the gap
-    away; one microsecond is added so that, as in the batch sessions, a gap
-    of exactly ``gap_minutes`` stays inside the session.
-    """
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    sessions = (
-        _readable_events(logins, watermark)
-        .groupBy("user_id", F.session_window("login_ts", gap))
-        .agg(
-            F.min("login_ts").alias("session_start"),
-            F.max("login_ts").alias("session_end"),
-            F.count(F.lit(1)).alias("logins"),
-            F.size(F.collect_set("login_place")).cast("bigint").alias("places"),
-        )
-        .drop("session_window")
-    )
-    writer = (
-        sessions.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", out_dir)
-    )
-    return _run(writer, available_now)
+    return _each_new_login(logins, seen_dir, checkpoint, available_now, publish)
+
+
+def read_login_sessions(spark: SparkSession, out_dir: str, gap_minutes: int = 30, delay_minutes: int = 72 * 60) -> DataFrame | None:
+    """Sessions that ended more than the gap and the feed's longest delay before the latest arrival."""
+    sessions = _closed(spark, _sessions(spark, out_dir, gap_minutes).read(), out_dir, "session_end", gap_minutes + delay_minutes, inclusive=False)
+    return None if sessions is None else sessions.withColumn("places", F.size("places").cast("long"))

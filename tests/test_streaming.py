@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linewise.operators.logins import LOGIN_COLUMNS, login_dedup
-from linewise.sources.snapshots import committed_versions, read_current
+from linewise.operators.logins import LOGIN_COLUMNS, login_dedup, login_events, login_sessions
 from linewise.sources.tables import load_table
-from linewise.operators.upsert import merge_latest
 from linewise.streaming import jobs
 from tests import brute
 
@@ -30,23 +30,23 @@ def test_word_count_counts_each_file_once_across_restarts(spark, workdir):
     write_text(f"{src}/a/_SUCCESS", "")
     write_text(f"{src}/a/.part-0.crc", "junk")
     jobs.stream_word_count(jobs.text_file_stream(spark, src), table, ckpt, available_now=True).awaitTermination()
-    assert dict(read_current(spark, table).collect()) == {"a": 2, "b": 1, "": 1}
+    assert dict(jobs.read_word_count(spark, table).collect()) == {"a": 2, "b": 1, "": 1}
     write_text(f"{src}/b/part-1.txt", "b  c")
     jobs.stream_word_count(jobs.text_file_stream(spark, src), table, ckpt, available_now=True).awaitTermination()
-    assert dict(read_current(spark, table).collect()) == {"a": 2, "b": 2, "": 2, "c": 1}
+    assert dict(jobs.read_word_count(spark, table).collect()) == {"a": 2, "b": 2, "": 2, "c": 1}
     jobs.stream_word_count(jobs.text_file_stream(spark, src), table, ckpt, available_now=True).awaitTermination()
-    assert dict(read_current(spark, table).collect()) == {"a": 2, "b": 2, "": 2, "c": 1}
+    assert dict(jobs.read_word_count(spark, table).collect()) == {"a": 2, "b": 2, "": 2, "c": 1}
 
 
 def test_running_max_resumes(spark, workdir):
     src, table, q, ckpt = (f"{workdir}/{x}" for x in ("in", "table", "quarantine", "ckpt"))
     write_text(f"{src}/p0.txt", "5\n x\n\n-9223372036854775808\n")
     jobs.stream_running_max(jobs.text_file_stream(spark, src), table, q, ckpt, True).awaitTermination()
-    assert read_current(spark, table).first().max_value == 5
+    assert jobs.read_running_max(spark, table).first().max_value == 5
     write_text(f"{src}/p1.txt", "+17\n9223372036854775808\n")
     jobs.stream_running_max(jobs.text_file_stream(spark, src), table, q, ckpt, True).awaitTermination()
-    assert read_current(spark, table).first().max_value == 17
-    assert sorted(r.value for r in spark.read.parquet(q).collect()) == [" x", "9223372036854775808"]
+    assert jobs.read_running_max(spark, table).first().max_value == 17
+    assert sorted(r.value for r in jobs.read_appended(spark, q).collect()) == [" x", "9223372036854775808"]
 
 
 def _feed(spark, folder, rows):
@@ -65,7 +65,7 @@ def test_login_dedup_first_arrival_exactly_once(spark, workdir):
     _feed(spark, f"{src}/s1", [(1, "u1", "2024/5/1 11:00", "FR", t + dt.timedelta(hours=3)),
                                (3, "u3", "bad time", None, t + dt.timedelta(hours=3))])
     jobs.stream_login_dedup(jobs.table_stream(spark, src, schema), out, ckpt, True).awaitTermination()
-    got = sorted((r.login_id, r.received_at) for r in spark.read.parquet(out).collect())
+    got = sorted((r.login_id, r.received_at) for r in jobs.read_appended(spark, out).collect())
     assert got == [(1, t), (2, t), (3, t + dt.timedelta(hours=3))]
 
 
@@ -75,27 +75,15 @@ def test_late_alerts_and_upsert_stream(spark, workdir):
     _feed(spark, f"{src}/s0", [(1, "u1", "2024/5/1 10:59", "FR", t), (2, "u2", "2024/5/1 11:00", "DE", t),
                                (2, "u2", "2024/5/1 11:00", "DE", t + dt.timedelta(hours=2))])
     schema = spark.createDataFrame([], LOGIN_SCHEMA).schema
-    jobs.stream_late_login_alerts(jobs.table_stream(spark, src, schema), f"{workdir}/alerts", f"{workdir}/c1",
+    jobs.stream_late_login_alerts(jobs.table_stream(spark, src, schema), f"{workdir}/alerts", f"{workdir}/seen", f"{workdir}/c1",
                                   available_now=True).awaitTermination()
-    alerts = [(r.login_id, r.delay_minutes) for r in spark.read.parquet(f"{workdir}/alerts").collect()]
+    alerts = [(r.login_id, r.delay_minutes) for r in jobs.read_appended(spark, f"{workdir}/alerts").collect()]
     assert alerts == [(1, 61)]
     jobs.stream_login_upsert(jobs.table_stream(spark, src, schema), f"{workdir}/t", f"{workdir}/c2", True).awaitTermination()
-    got = sorted((r.login_id, r.received_at) for r in read_current(spark, f"{workdir}/t").collect())
+    got = sorted((r.login_id, r.received_at) for r in jobs.read_login_upsert(spark, f"{workdir}/t").collect())
     assert got == [(1, t), (2, t + dt.timedelta(hours=2))]
 
 
-def test_replayed_merge_changes_nothing(spark, workdir):
-    t = dt.datetime(2024, 5, 1)
-    batch = spark.createDataFrame([(1, "u", "x", "p", t)], LOGIN_SCHEMA)
-    assert merge_latest(spark, f"{workdir}/t", 7, batch, "login_id", "received_at")
-    later = spark.createDataFrame([(1, "u", "y", "p", t + dt.timedelta(days=1))], LOGIN_SCHEMA)
-    assert not merge_latest(spark, f"{workdir}/t", 7, later, "login_id", "received_at")
-    assert read_current(spark, f"{workdir}/t").first().login_time == "x"
-    assert merge_latest(spark, f"{workdir}/t", 8, later, "login_id", "received_at")
-    assert read_current(spark, f"{workdir}/t").first().login_time == "y"
-    assert committed_versions(spark, f"{workdir}/t") == [7, 8]
-
-
 def test_stream_dedup_equals_batch_dedup(spark, odd_dir, workdir):
     logins = load_table(spark, odd_dir, "logins").select(*LOGIN_COLUMNS)
     ordered = logins.withColumn("s", F.ntile(3).over(Window.orderBy("received_at")))
@@ -103,7 +91,7 @@ def test_stream_dedup_equals_batch_dedup(spark, odd_dir, workdir):
         ordered.where(F.col("s") == i).drop("s").coalesce(1).write.parquet(f"{workdir}/in/s{i}")
     stream = jobs.table_stream(spark, f"{workdir}/in", logins.schema, max_files_per_trigger=1)
     jobs.stream_login_dedup(stream, f"{workdir}/out", f"{workdir}/ckpt", True).awaitTermination()
-    got = {tuple(r) for r in spark.read.parquet(f"{workdir}/out").collect()}
+    got = {tuple(r) for r in jobs.read_appended(spark, f"{workdir}/out").collect()}
     assert got == {tuple(r) for r in login_dedup(logins).collect()}
     assert len(got) == len(brute.login_dedup(odd_dir))
 
@@ -116,35 +104,30 @@ def test_flow_by_region_stream(spark, workdir):
     df.coalesce(1).write.parquet(f"{workdir}/in/s0")
     stream = jobs.table_stream(spark, f"{workdir}/in", df.schema)
     jobs.stream_flow_by_region(stream, f"{workdir}/t", f"{workdir}/c", True).awaitTermination()
-    got = sorted(tuple(r) for r in read_current(spark, f"{workdir}/t").collect())
+    got = sorted(tuple(r) for r in jobs.read_flow_by_region(spark, f"{workdir}/t").collect())
     assert got == [("beijing", 3, 20, 2), ("foreign", 1, 7, 1)]
 
 
-def test_watermarked_hourly_counts_and_sessions(spark, workdir):
-    t = dt.datetime(2024, 5, 1, 10, 0)
-    _feed(spark, f"{workdir}/in/s0", [(1, "u1", "2024/5/1 10:05", "FR", t), (2, "u1", "2024/5/1 10:20", "DE", t),
-                                      (2, "u1", "2024/5/1 10:20", "DE", t), (6, "u1", "2024/5/1 10:50", "DE", t)])
-    _feed(spark, f"{workdir}/in/s1", [(3, "u2", "2024/5/1 14:00", "FR", t)])
-    # The 7:00 row is behind the watermark (8:20) set before its batch, so it is dropped.
-    _feed(spark, f"{workdir}/in/s2", [(5, "u2", "2024/5/1 18:00", "FR", t), (4, "u1", "2024/5/1 7:00", "FR", t)])
-    schema = spark.createDataFrame([], LOGIN_SCHEMA).schema
-    stream = jobs.table_stream(spark, f"{workdir}/in", schema, max_files_per_trigger=1)
-    jobs.stream_hourly_logins(stream, f"{workdir}/h", f"{workdir}/c1", available_now=True).awaitTermination()
-    got = sorted((r.login_place, r.hour_start.hour, r.logins) for r in spark.read.parquet(f"{workdir}/h").collect())
-    assert got == [("DE", 10, 2), ("FR", 10, 1), ("FR", 14, 1)]
-    stream = jobs.table_stream(spark, f"{workdir}/in", schema, max_files_per_trigger=1)
-    jobs.stream_login_sessions(stream, f"{workdir}/s", f"{workdir}/c2", available_now=True).awaitTermination()
-    got = sorted((r.user_id, r.session_start.hour, r.logins, r.places) for r in spark.read.parquet(f"{workdir}/s").collect())
-    # 10:20 to 10:50 is exactly the 30-minute gap, which stays in the session.
-    assert got == [("u1", 10, 3, 2), ("u2", 14, 1, 1)]
-
-
-def test_native_dedup_passes_each_id_once(spark, workdir):
-    t = dt.datetime(2024, 5, 1, 12, 0)
-    _feed(spark, f"{workdir}/in/s0", [(1, "u1", "2024/5/1 11:00", "FR", t), (2, "u2", "2024/5/1 9:00", "DE", t)])
-    _feed(spark, f"{workdir}/in/s1", [(1, "u1", "2024/5/1 11:00", "FR", t + dt.timedelta(hours=3))])
-    schema = spark.createDataFrame([], LOGIN_SCHEMA).schema
-    stream = jobs.table_stream(spark, f"{workdir}/in", schema, max_files_per_trigger=1)
-    jobs.stream_login_dedup(stream, f"{workdir}/out", f"{workdir}/ckpt", True, exact=False).awaitTermination()
-    got = sorted((r.login_id, r.received_at) for r in spark.read.parquet(f"{workdir}/out").collect())
-    assert got == [(1, t), (2, t)]
+@pytest.mark.parametrize("files", [1, 5])
+def test_hours_and_sessions_do_not_depend_on_batches(spark, odd_dir, workdir, files):
+    logins = load_table(spark, odd_dir, "logins").select(*LOGIN_COLUMNS)
+    numbered = logins.withColumn("s", F.ntile(5).over(Window.orderBy("received_at", "login_id")))
+    for i in range(1, 6):
+        numbered.where(F.col("s") == i).drop("s").coalesce(1).write.parquet(f"{workdir}/in/s{i}")
+
+    def stream():
+        return jobs.table_stream(spark, f"{workdir}/in", logins.schema, max_files_per_trigger=files)
+
+    events = login_events(login_dedup(logins))
+    latest = logins.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    jobs.stream_login_sessions(stream(), f"{workdir}/s", f"{workdir}/s1", f"{workdir}/c1", available_now=True).awaitTermination()
+    closed = F.lit(latest) - F.unix_micros("session_end") > (72 * 60 + 30) * 60_000_000
+    want = {tuple(r) for r in login_sessions(events).where(closed).collect()}
+    assert {tuple(r) for r in jobs.read_login_sessions(spark, f"{workdir}/s").collect()} == want and want
+
+    jobs.stream_hourly_logins(stream(), f"{workdir}/h", f"{workdir}/s2", f"{workdir}/c2", available_now=True).awaitTermination()
+    hours = Counter((e.login_place, e.hour) for e in events.select(
+        "login_place", F.floor(F.unix_micros("login_ts") / 3_600_000_000).alias("hour"), F.unix_micros("received_at").alias("at")
+    ).collect() if e.at < (e.hour + 3) * 3_600_000_000 and (e.hour + 3) * 3_600_000_000 <= latest)
+    got = jobs.read_hourly_logins(spark, f"{workdir}/h").select("login_place", F.floor(F.unix_seconds("hour_start") / 3600), "logins")
+    assert {(p, h): n for p, h, n in got.collect()} == hours and hours

@@ -124,7 +124,7 @@ def test_sessions_split_hot_user_across_days(spark):
         (5, "u2", "A", base + timedelta(days=2), base),
     ]
     ev = spark.createDataFrame(rows, "login_id long, user_id string, login_place string, login_ts timestamp, received_at timestamp")
-    sess = sorted(tuple(r) for r in login_sessions(ev, bucket_seconds=3600).collect())
+    sess = sorted(tuple(r) for r in login_sessions(ev).collect())
     assert sess == [("u1", base, base + timedelta(minutes=50), 3, 2),
                     ("u1", base + timedelta(minutes=81), base + timedelta(minutes=81), 1, 1),
                     ("u2", base + timedelta(days=2), base + timedelta(days=2), 1, 1)]
@@ -368,8 +368,7 @@ def test_upsert_resumes_after_a_stop(spark, odd_dir, workdir):
 
     from linewise.functions.times import utc_day
     from linewise.operators.logins import LOGIN_COLUMNS
-    from linewise.operators.upsert import merge_latest
-    from linewise.sources.snapshots import committed_versions
+    from linewise.operators.upsert import latest_table
     from linewise.sources.tables import load_table
 
     target = f"{workdir}/logins_table"
@@ -377,12 +376,13 @@ def test_upsert_resumes_after_a_stop(spark, odd_dir, workdir):
     day = utc_day("received_at")
     batch = F.year(day) * 100 + F.month(day)
     # A run that stopped after merging the first two months.
-    for b in (202401, 202402):
-        merge_latest(spark, target, b, logins.where(batch == b), "login_id", "received_at")
+    table = latest_table(spark, target, "login_id", "received_at")
+    for number, month in enumerate((202401, 202402)):
+        assert table.add(number, logins.where(batch == month))
     resumed = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, target).collect()}
     fresh = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, f"{workdir}/fresh").collect()}
     assert resumed == fresh
-    versions = committed_versions(spark, target)
-    assert versions[:2] == [202401, 202402] and len(versions) == len(set(versions)) == 3
+    parts = table.parts("rows")
+    assert [p.first for p in parts] == [0, 1, 2]
     again = {tuple(r) for r in tables.login_upsert_latest(spark, odd_dir, target).collect()}
-    assert again == fresh and committed_versions(spark, target) == versions
+    assert again == fresh and table.parts("rows") == parts
