@@ -19,9 +19,6 @@ SCALE_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Large input splits for scans of big Parquet tables.
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Streaming state that outgrows memory stays on local disk.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Arrow batches for the few pandas steps.
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
