@@ -12,12 +12,12 @@ import heapq
 import json
 import os
 import uuid
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,41 @@ REMEMBERED = 400_000
 #: Texts that are encoded together.
 GROUP = 1000
 NEVER = 1 << 40
-_OTHER_SPACE = regex.compile(r" \s|\s |^ | $")
-_SINGLE_SPACE = regex.compile(r"(?<=\S)(?= \S)", regex.V1)
 
 # How byte-level BPE cuts a text before merging.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+    """A table that tells for each byte whether one of ``ranges``, ends included, holds it."""
+    return np.logical_or.reduce([(np.arange(256) >= low) & (np.arange(256) <= high) for low, high in ranges])
+
+
+SPACE = _bytes_in((9, 13), (32, 32))
+ASCII_WORD = _bytes_in((0x21, 0x7E))
+# First bytes of characters of two, three and four bytes, without those that white space starts with.
+LEAD_2, LEAD_3, LEAD_4 = _bytes_in((0xC3, 0xDF)), _bytes_in((0xE0, 0xE0), (0xE4, 0xEF)), _bytes_in((0xF0, 0xF4))
+LEADS, FOLLOWS = ASCII_WORD | LEAD_2 | LEAD_3 | LEAD_4, _bytes_in((0x80, 0xBF))
+
+
+def token_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 ``data`` where a token starts because of white space; ``edges`` are the ends of texts.
+
+    A token starts at the first character of white space after a word, at the
+    last one before a word, and behind that one unless it is a plain space.  Places next to
+    rare characters may be left out.
+    """
+    at = np.flatnonzero(SPACE[data])
+    last = data[at - 1]
+    after_word = ASCII_WORD[last] | FOLLOWS[last] & (LEAD_2[data[at - 2]] | LEAD_3[data[at - 3]] | LEAD_4[data[at - 4]])
+    ends_text = np.zeros(len(data) + 1, bool)
+    ends_text[edges] = True
+    before_word = LEADS[data[np.minimum(at + 1, len(data) - 1)]] & ~ends_text[at + 1]
+    ends_text[at[after_word | before_word]] = True
+    ends_text[at[before_word & (data[at] != 32)] + 1] = True
+    return np.flatnonzero(ends_text)
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,9 +90,10 @@ class BytePairs:
         for rank, merge in enumerate(data["model"]["merges"]):
             a, b = merge if isinstance(merge, list) else merge.split(" ")
             self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
-        self.bytes = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
+        pieces = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.bytes |= {i: text.encode() for text, i in self.special.items()}
+        pieces |= {i: text.encode() for text, i in self.special.items()}
+        self.pieces = pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.binary())
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.known: dict[str, list[int]] = {text: [i] for text, i in self.special.items()}
@@ -153,29 +182,57 @@ class BytePairs:
         for text, own in cut.items():
             known[text] = known[own[0]] if len(own) == 1 else [i for t in own for i in known[t]]
 
-    def _stretches(self, text: str) -> list[str]:
-        """``text`` cut where one space stands between other characters: a token always starts there."""
-        out = []
-        for part in self.cut.split(text) if self.cut else [text]:
-            if part in self.special or not part:
-                out += [part] if part else []
-            elif _OTHER_SPACE.search(part):
-                out += _SINGLE_SPACE.split(part)
-            else:
-                first, *words = part.split(" ")
-                out += [first, *[" " + w for w in words]] if first else [" " + w for w in words]
-        return out
+    def _encode_special(self, text: str) -> list[int]:
+        """Ids of a text in which special tokens are written out."""
+        parts = [p for p in self.cut.split(text) if p]
+        self._learn({p for p in parts if p not in self.special and p not in self.known})
+        return [i for p in parts for i in self.known[p]]
 
-    def encode_all(self, texts: list[str | None]) -> list[array]:
-        """Token ids of each text; special tokens written out in a text become their own ids."""
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """A list of token ids for each text; special tokens written out in a text become their own ids.
+
+        Texts are cut where white space makes a token start, equal stretches are
+        looked up once, and their ids are copied to all their places together.
+        """
         if len(self.known) > REMEMBERED:
             self.known = {text: [i] for text, i in self.special.items()}
-        cut = [self._stretches(t or "") for t in texts]
-        self._learn({s for own in cut for s in own}.difference(self.known))
-        return [array("i", chain.from_iterable(map(self.known.__getitem__, own))) for own in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        texts = texts.cast(pa.large_string()).fill_null("")
+        special = np.zeros(len(texts), bool)
+        for text in self.special:
+            special |= pc.match_substring(texts, text).to_numpy(zero_copy_only=False)
+        if special.any():
+            own = [self._encode_special(t) if s else None for t, s in zip(texts.to_pylist(), special.tolist())]
+            others = self.encode_all(texts.filter(pa.array(~special)))
+            plain = iter(others)
+            return pa.array([next(plain).values if ids is None else ids for ids in own], pa.list_(pa.int32()))
+
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if not len(texts) or ends[-1] == ends[0]:
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        starts = token_starts(data, ends)
+        stretches = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        coded = stretches.dictionary_encode()
+        names, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._learn(set(names).difference(self.known))
+        lists = list(map(self.known.__getitem__, names))
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        flat = np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())
+        lengths = sizes[which]
+        done = np.concatenate([[0], np.cumsum(lengths)])
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - done[:-1], lengths) + np.arange(done[-1])]
+        return pa.ListArray.from_arrays(pa.array(done[np.searchsorted(starts, ends)], pa.int32()), pa.array(ids))
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
+        lists = lists.fill_null(pa.scalar([], lists.type))
+        pieces = pa.ListArray.from_arrays(lists.offsets, self.pieces.take(lists.values))
+        raw = pc.binary_join(pieces, b"")
+        try:
+            return raw.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([r.as_py().decode("utf-8", "replace") for r in raw], pa.string())
 
 
 class _Lazy:
@@ -210,7 +267,7 @@ def coder(docs: DataFrame, config: str, lexicon_words: int = LEXICON_WORDS) -> _
     lexicon = None
     if lexicon_words:
         plain, words = BytePairs(config), frequent_words(docs, lexicon_words)
-        lexicon = compile_lexicon((w.encode(), ids.tolist()) for w, ids in zip(words, plain.encode_all(words)))
+        lexicon = compile_lexicon((w.encode(), ids) for w, ids in zip(words, plain.encode_all(pa.array(words, pa.string())).to_pylist()))
     return _Lazy(docs.sparkSession.sparkContext.broadcast((config, lexicon)))
 
 
@@ -219,12 +276,7 @@ def encode_texts(docs: DataFrame, pairs: _Lazy) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = pairs.get()
         for texts in batches:
-            ends, ids = array("i", [0]), array("i")
-            for i in range(0, len(texts), GROUP):
-                for found in own.encode_all(texts[i : i + GROUP].to_pylist()):
-                    ids.extend(found)
-                    ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)]))
+            yield pa.concat_arrays([own.encode_all(texts[i : i + GROUP]) for i in range(0, len(texts), GROUP)] or [pa.array([], pa.list_(pa.int32()))])
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(F.col("text").cast("string")))
 
@@ -234,7 +286,7 @@ def decode_tokens(rows: DataFrame, pairs: _Lazy) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = pairs.get()
         for lists in batches:
-            yield pa.array([own.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in lists], pa.string())
+            yield own.decode_all(lists)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,19 +19,29 @@ from linewise.llm.training_order import slots, write_training_order
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def library_ids(text):
+@cache
+def library_tokenizer():
     tokenizer = Tokenizer.from_file(VOCABULARY)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer
+
+
+def library_ids(text):
+    return library_tokenizer().encode(text, add_special_tokens=False).ids
 
 
 def test_encoding_equals_the_library():
     rng = random.Random(2)
-    pieces = ["a", " ", "  ", "\n", "é", "12", "'s", "<|endoftext|>", "\t", "漢", "!", "Hello", "　", "aaaa"]
-    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(300)] + ["b" * 5000]
+    pieces = ["a", " ", "  ", "\n", "é", "12", "'s", "<|endoftext|>", "\t", "漢", "!", "Hello", "　", "aaaa", "р", "\u00a0", "\x1c", "\r\n", "😀"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)] + ["b" * 5000]
     pairs = BytePairs(read_config(VOCABULARY))
-    assert [list(ids) for ids in pairs.encode_all(texts)] == [library_ids(t) for t in texts]
+    for some in (texts, [t for t in texts if "<|" not in t], [None, "", None], []):
+        coded = pairs.encode_all(pa.array(some, pa.string()))
+        assert coded.to_pylist() == [library_ids(t or "") for t in some]
+        assert pairs.decode_all(coded).to_pylist() == [t or "" for t in some]
+    half = library_ids("漢")[:1]
+    assert pairs.decode_all(pa.array([half, None], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", ""]
 
 
 def test_documents_round_trip_with_a_lexicon(spark):
