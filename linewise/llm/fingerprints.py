@@ -1,39 +1,38 @@
 """Document fingerprints that tell which paragraphs changed between two versions.
 
 Each paragraph is digested in runs of up to ``RUN`` words.  The digests of a text
-go into invertible Bloom lookup sketches: cells that hold a count, the
+go into an invertible Bloom lookup sketch: cells that hold a count, the
 exclusive-or of digests and that of their checksums.  Subtracting the cells of two versions
 cancels what they share; peeling the rest recovers the digests that differ, and
-their number gives the likeness of the versions.  Where peeling gets stuck the
-sketches are made again with more cells.  Digests are dealt by their low bits
-to small sketches, so the work grows with the text, not with its square.
+their number gives the likeness of the versions.  Versions whose peeling gets stuck
+are compared again with larger sketches.
 
-Everything runs as DataFrame expressions.
+A sketch is a group of rows, one per cell that is in use, so that Spark's hash
+aggregation builds, subtracts and peels the sketches of all documents together.
+All rows of a document stay in one partition from the first step to the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.llm.storage import RunFolder
 from linewise.sources.tables import load_table
 
 RUN = 16
-#: Digests that a sketch holds on average, and cells in each of its three tables at each attempt.
-SKETCH_DIGESTS = 4
-ATTEMPTS = (4, 10, 32)
-#: Peeling steps; each removes all digests that stand alone in a cell.
-STEPS = 12
+#: Fewest cells in each of a sketch's three tables, and how much larger each retry makes them.
+CELLS, GROWTH = 16, 8
+#: Peeling steps; each removes all digests that stand alone in a cell of one table.
+STEPS = 7
 #: Most ranges of ids that the search for neighbours makes, and rows it wants in each.
 RANGES, RANGE_ROWS = 1 << 18, 256
+#: The fingerprint of a text without words.
+EMPTY = "0" * 32
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is worked out once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
 
 def digests(text: Column) -> Column:
     """The distinct digests of the word runs of each paragraph."""
@@ -41,91 +40,89 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
-def _placed(digest: Column, cells: int) -> Column:
-    """A digest with its checksum and its cell in each of the three tables, counted over all tables."""
-    places = [(F.pmod(F.shiftright(digest, 12 + 16 * t), F.lit(cells)) + t * cells).cast("int").alias(f"c{t}") for t in range(3)]
-    return F.struct(digest.alias("key"), F.xxhash64(digest, F.lit(1)).alias("check"), *places)
-
-
-def _in_cell(placed: Column, i: Column) -> Column:
-    return (placed["c0"] == i) | (placed["c1"] == i) | (placed["c2"] == i)
-
-
-def _xor(values: Column, name: str) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x[name]))
+def _cell(digest: Column, table: int, cells: Column, attempt: int) -> Column:
+    """The cell of a digest in one of the three tables; the remainder by 3 tells the table."""
+    return F.pmod(F.xxhash64(digest, F.lit(2 + 3 * attempt + table)), cells) * 3 + table
 
 
-def sketch(members: Column, cells: int) -> Column:
-    """Three tables of ``cells`` cells, in one array, that hold ``members``."""
-    def cell(placed: Column, i: Column) -> Column:
-        return let(F.filter(placed, lambda d: _in_cell(d, i)), lambda own: F.struct(
-            F.size(own).alias("n"), _xor(own, "key").alias("key"), _xor(own, "check").alias("check")))
+def _check(digest: Column) -> Column:
+    return F.xxhash64(digest, F.lit(1))
 
-    return let(F.transform(members, lambda d: _placed(d, cells)), lambda placed: F.transform(
-        F.sequence(F.lit(0), F.lit(3 * cells - 1)), lambda i: cell(placed, i)))
 
+def _added_up(entries: DataFrame) -> DataFrame:
+    """Cells in use: the entries of each cell put together."""
+    return entries.groupBy("row", "sketch", "cells", "cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check")
+    ).where("n <> 0 OR key <> 0 OR check <> 0")
 
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check")))
 
+def sketches(lists: DataFrame, attempt: int = 0) -> DataFrame:
+    """Cells of the sketches of ``lists(row, sketch, size, n, digests)``.
 
-def peel(difference: Column, cells: int) -> Column:
-    """How many digests were recovered from subtracted sketches, or null if some cannot be.
-
-    Each step takes the digests that stand alone in a cell out of all their cells.
+    Lists of one row and sketch go into the same cells, each ``n`` times: with 1
+    and -1 the cells hold the difference of two lists.  ``size`` is how many
+    digests the sketch should have room for.
     """
-    def alone(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"], F.lit(1)) == c["check"])
-
-    def without(c: Column, hit: Column) -> Column:
-        return F.when(F.size(hit) == 0, c).otherwise(F.struct(
-            (c["n"] - F.aggregate(hit, F.lit(0), lambda a, p: a + p["n"])).alias("n"),
-            c["key"].bitwiseXOR(_xor(hit, "key")).alias("key"), c["check"].bitwiseXOR(_xor(hit, "check")).alias("check")))
-
-    def remove(state: Column, found: Column) -> Column:
-        rest = F.transform(state["cells"], lambda c, i: let(F.filter(found, lambda p: _in_cell(p, i)), lambda hit: without(c, hit)))
-        return F.struct(rest.alias("cells"), (state["found"] + F.size(found)).alias("found"), F.lit(True).alias("more"))
+    cells = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("size"), F.lit(CELLS))))).cast("long") * GROWTH**attempt
+    single = lists.select("row", "sketch", cells.alias("cells"), "n", F.explode("digests").alias("key"))
+    return _added_up(single.select(
+        "row", "sketch", "cells", "n", "key", _check(F.col("key")).alias("check"),
+        F.explode(F.array(*(_cell(F.col("key"), t, F.col("cells"), attempt) for t in range(3)))).alias("cell")))
 
-    def step(state: Column) -> Column:
-        found = F.array_distinct(F.transform(F.filter(state["cells"], alone), lambda c: let(
-            _placed(c["key"], cells), lambda p: F.struct(c["n"].alias("n"), *(p[k].alias(k) for k in ("key", "check", "c0", "c1", "c2"))))))
-        stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("more"))
-        return let(found, lambda f: F.when(F.size(f) == 0, stuck).otherwise(remove(state, f)))
 
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("more"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, lambda s, _: F.when(s["more"], step(s)).otherwise(s), lambda s: F.when(
-        ~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]))
+def peel(cells: DataFrame, attempt: int = 0) -> DataFrame:
+    """``(row, sketch, apart, left)``: digests recovered from subtracted sketches, and cells that stay in use.
 
+    Sketches without cells in use have no row.  Recovered digests are counted in cell -1.
+    """
+    def entry(cell: Column, n: Column, key: Column, check: Column) -> Column:
+        return F.struct(cell.cast("long").alias("cell"), n.cast("long").alias("n"), key.alias("key"), check.alias("check"))
 
-def _parts(members: Column, parts: Column) -> Column:
-    """``members`` dealt by their low bits to ``parts`` lists, a power of two."""
-    return let(parts - 1, lambda last: F.transform(F.sequence(F.lit(0).cast("long"), last), lambda g: F.filter(
-        members, lambda d: d.bitwiseAND(last) == g)))
+    n, key, check, zero = F.col("n"), F.col("key"), F.col("check"), F.lit(0).cast("long")
+    for step in range(STEPS):
+        table = step % 3
+        alone = (F.col("cell") >= 0) & (F.col("cell") % 3 == table) & (F.abs(n) == 1) & (_check(key) == check)
+        others = [entry(_cell(key, t, F.col("cells"), attempt), -n, key, check) for t in range(3) if t != table]
+        cells = _added_up(cells.select("row", "sketch", "cells", F.inline(
+            F.when(alone, F.array(entry(F.lit(-1), F.lit(1), zero, zero), *others)).otherwise(F.array(entry(F.col("cell"), n, key, check))))))
+    return cells.groupBy("row", "sketch").agg(
+        F.coalesce(F.sum(F.when(F.col("cell") < 0, n)), zero).alias("apart"), F.count_if(F.col("cell") >= 0).alias("left"))
 
 
-def _part_count(members: Column) -> Column:
-    """The power of two that leaves about ``SKETCH_DIGESTS`` digests to a sketch."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1), F.size(members) / SKETCH_DIGESTS)))).cast("long")
+def fingerprints(lists: DataFrame) -> DataFrame:
+    """``(row, sketch, fingerprint)``: a digest of all cells of each sketch, equal for equal texts."""
+    halves = [F.lpad(F.hex(F.bit_xor(F.xxhash64("cells", "cell", "n", "key", F.lit(i)))), 16, "0") for i in (1, 2)]
+    return sketches(lists).groupBy("row", "sketch").agg(F.concat(*halves).alias("fingerprint"))
 
 
-def fingerprint(members: Column) -> Column:
-    """A text's fingerprint as a string: the digest of its sketches, equal for equal texts."""
-    cells = F.transform(_parts(members, _part_count(members)), lambda own: sketch(own, ATTEMPTS[0]))
-    return let(cells, lambda c: F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(i), c)), 16, "0") for i in (1, 2))))
+def _lists(rows: DataFrame, *sides: tuple[str, str, int, Column]) -> DataFrame:
+    """One row per side: sketch name, column of digests, sign and size."""
+    return rows.select("row", F.inline(F.array(*(F.struct(
+        F.lit(name).alias("sketch"), size.alias("size"), F.lit(n).cast("long").alias("n"), F.col(column).alias("digests"))
+        for name, column, n, size in sides))))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared digests as a part of all digests of two texts, by subtracting and peeling their sketches."""
-    def differing(x: Column, y: Column) -> Column:
-        found = [peel(subtract(sketch(x, n), sketch(y, n)), n) for n in ATTEMPTS]
-        # Digests that share all their cells even in the largest sketch can only be told by comparing them.
-        return F.coalesce(*found, F.size(F.array_except(x, y)) + F.size(F.array_except(y, x)))
+def differences(rows: DataFrame, folder: RunFolder) -> DataFrame:
+    """``(row, sketch, apart)``: how many digests of ``rows(row, own, edited, next)`` differ from ``own``.
 
-    apart = let(F.greatest(_part_count(a), _part_count(b)), lambda parts: F.aggregate(
-        F.zip_with(_parts(a, parts), _parts(b, parts), differing), F.lit(0), lambda s, n: s + n))
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(let(apart, lambda n: (total - n) / (total + n)))
+    Equal lists have no row.
+    """
+    found, attempts = None, count()
+    while True:
+        attempt = next(attempts)
+        sides = []
+        for name in ("edited", "next"):
+            size = F.size("own") + F.size(name)
+            sides += [(name, "own", 1, size), (name, name, -1, size)]
+        lists = _lists(rows, *sides)
+        if attempt:
+            lists = lists.join(stuck, ["row", "sketch"], "left_semi")
+        peeled = folder.keep(f"peeled-{attempt}", peel(sketches(lists.repartition("row"), attempt), attempt))
+        done = peeled.where("left = 0").select("row", "sketch", "apart")
+        found = found.union(done) if found else done
+        stuck = peeled.where("left > 0")
+        if stuck.isEmpty():
+            return found
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -162,15 +159,28 @@ def edited_versions(docs: DataFrame) -> DataFrame:
     count as empty; rows without id lose their last third.  Two texts without
     words are alike in full.
     """
+    folder = RunFolder(docs.sparkSession, "fingerprints")
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     own = with_next(own.withColumn("digests", digests(F.col("text"))), ["text", "digests"])
     size = F.char_length("text")
     cut = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), cut))
-    compared = let(digests(edited), lambda e: let(F.col("digests"), lambda d: F.struct(
-        fingerprint(d).alias("fingerprint"), fingerprint(e).alias("edited_fingerprint"), likeness(d, e).alias("near_edited"),
-        likeness(d, F.coalesce("next.digests", F.array().cast("array<long>"))).alias("near_next"))))
-    return own.select("doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), F.inline(F.array(compared)))
+    rows = folder.keep("versions", own.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        F.col("digests").alias("own"), digests(edited).alias("edited"), F.coalesce("next.digests", F.array().cast("array<long>")).alias("next")))
+
+    prints = fingerprints(_lists(rows, ("own", "own", 1, F.size("own")), ("edited", "edited", 1, F.size("edited"))).repartition("row"))
+    prints = prints.groupBy("row").agg(*(F.max(F.when(F.col("sketch") == s, F.col("fingerprint"))).alias(f"{s}_print") for s in ("own", "edited")))
+    apart = differences(rows, folder).groupBy("row").agg(
+        *(F.max(F.when(F.col("sketch") == s, F.col("apart"))).alias(f"{s}_apart") for s in ("edited", "next")))
+
+    def likeness(name: str) -> Column:
+        total, n = F.size("own") + F.size(name), F.coalesce(f"{name}_apart", F.lit(0))
+        return F.when(total == 0, 1.0).otherwise((total - n) / (total + n)).alias(f"near_{name}")
+
+    return rows.join(prints, "row", "left").join(apart, "row", "left").select(
+        "doc_id", "n_chars", "edited_sha256", F.coalesce("own_print", F.lit(EMPTY)).alias("fingerprint"),
+        F.coalesce("edited_print", F.lit(EMPTY)).alias("edited_fingerprint"), likeness("edited"), likeness("next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
