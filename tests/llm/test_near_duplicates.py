@@ -36,6 +36,20 @@ def test_groups_equal_all_pairs(spark):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_links_within_a_large_family_of_forms(spark):
+    # Made-up forms: any two share 81% of their shingles, but those with the same first entry 86%.
+    form = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        text = list(form)
+        text[20] = f"pair{i % 300}"
+        for place in (60, 100, 140):
+            text[place] = f"entry{i}at{place}"
+        rows.append((i, " ".join(text)))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(600)}
+
+
 def test_odd_rows(spark):
     rows = [(5, "One two\tthree", 1), (4, "one TWO three ", 2), (3, None, 3), (2, "", 4), (1, " \n", 5), (None, "one two three", 6), (5, "One two\tthree", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
