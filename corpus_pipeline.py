@@ -28,8 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others; rows without id stay."""
-    copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    """One document of each group that shares 80% of its shingles, and all others; rows without id stay."""
+    copies = near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
