@@ -1,8 +1,9 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, capitalised names and units become
-typed placeholders.  Runs of ``WINDOW`` template words are hashed and joined with
-those of the benchmark.  For each document and item that meet, the words behind
+typed placeholders.  Names are known by their capitals, so a second template
+without names stands for copies in other case.  Runs of ``WINDOW`` words of both
+are hashed and joined with those of the benchmark.  For each document and item that meet, the words behind
 the placeholders are compared: a question whose values were changed throughout
 still counts, chance runs whose values contradict each other do not.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +47,15 @@ def canonical(token: str) -> str:
     return "<unit>" if token in UNITS else token.lower()
 
 
+def _hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) & ~1 | (word[0] != "<")
+
+
 class _Hashes(dict):
-    """Hash of each token's template word, odd for literal words and even for placeholders."""
+    """Hashes of each token's template word, with and without regard to case: odd for literal words, even for placeholders."""
 
-    def __missing__(self, token: str) -> int:
-        word = canonical(token)
-        value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) & ~1 | (word[0] != "<")
+    def __missing__(self, token: str) -> tuple[int, int]:
+        value = _hash(canonical(token)), _hash(canonical(token.lower()))
         if len(self) > 300_000:
             self.clear()
         self[token] = value
@@ -60,14 +65,24 @@ class _Hashes(dict):
 _known = _Hashes()
 
 
-def template_windows(tokens: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of ``size`` template words and where they start; half of each must be literal words."""
-    if len(tokens) < size:
-        return np.empty(0, np.uint64), np.empty(0, int)
-    hashes = np.fromiter(map(_known.__getitem__, tokens), np.uint64, len(tokens))
+def _literal_runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words; 0 if fewer than half of them are literal."""
     literal = np.concatenate([[0], np.cumsum(hashes & np.uint64(1)).astype(int)])
-    at = np.flatnonzero(2 * (literal[size:] - literal[:-size]) >= size)
-    return window_hashes(hashes, size)[at], at
+    return np.where(2 * (literal[size:] - literal[:-size]) >= size, window_hashes(hashes, size), np.uint64(0))
+
+
+def template_runs(tokens: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each run of ``size`` words: of its template, and of the one that case does not change; 0 for none."""
+    if len(tokens) < size:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    hashes = np.fromiter(chain.from_iterable(map(_known.__getitem__, tokens)), np.uint64, 2 * len(tokens)).reshape(-1, 2)
+    return _literal_runs(hashes[:, 0], size), _literal_runs(hashes[:, 1], size)
+
+
+def run_keys(tokens: list[str], size: int) -> np.ndarray:
+    """All hashes that :func:`template_runs` gives, without those that are the same in both."""
+    named, caseless = template_runs(tokens, size)
+    return np.concatenate([named[(named != caseless) & (named != 0)], caseless[caseless != 0]])
 
 
 def window_size(tokens: list[str]) -> int:
@@ -75,37 +90,46 @@ def window_size(tokens: list[str]) -> int:
     return min(WINDOW, len(tokens))
 
 
-def shared_windows(text: str, item: str) -> tuple[int, int, bool]:
-    """Runs of ``item`` found in ``text`` with consistent values, runs of ``item``, and whether values were changed.
+def _enough(found: int, total: int) -> bool:
+    return found > 0 and 2 * min(found, ENOUGH) >= min(total, 2 * ENOUGH)
+
+
+def shared_windows(text: str, item: str) -> tuple[int, int, bool, bool]:
+    """Runs of ``item`` found in ``text`` with consistent values, runs of ``item``, whether values were changed, and whether the item is held.
 
     Values are consistent if each value behind a placeholder of the item stands
     for one value of the text throughout; runs that contradict those before
-    them are not counted.
+    them are not counted.  Enough runs of either kind, or of those with names
+    replaced alone, settle that the text holds the item.
     """
     own, other = _TOKEN.findall(item), _TOKEN.findall(text)
     size = window_size(own)
-    wanted, places = template_windows(own, size)
-    there, at = template_windows(other, size)
-    found: dict[int, list[int]] = {}
-    for h, i in zip(there[np.isin(there, wanted)].tolist(), at[np.isin(there, wanted)].tolist(), strict=True):
-        found.setdefault(h, []).append(i)
-    best, changed = 0, False
     # Copies of the item in the text start at different distances; each is judged by itself.
-    copies: dict[int, list[tuple[int, int]]] = {}
-    for h, p in zip(wanted.tolist(), places.tolist(), strict=True):
-        for i in found.get(h, ()):
-            copies.setdefault(i - p, []).append((p, i))
-    for runs in copies.values():
+    copies: dict[int, dict[int, bool]] = {}  # distance, place in the item, whether the template with names matches
+    wanted = template_runs(own, size)
+    for named, runs, there in zip((False, True), wanted[::-1], template_runs(other, size)[::-1], strict=True):
+        found: dict[int, list[int]] = {}
+        for i in np.flatnonzero(np.isin(there, runs[runs != 0])).tolist():
+            found.setdefault(int(there[i]), []).append(i)
+        for p, h in enumerate(runs.tolist()):
+            for i in found.get(h, ()):
+                copies.setdefault(i - p, {})[p] = named
+    total, templates = int(np.count_nonzero(wanted[0] | wanted[1])), int(np.count_nonzero(wanted[0]))
+    best = (False, 0, False)
+    for distance, runs in copies.items():
         values: dict[str, str] = {}
-        good = 0
-        for p, i in runs:
-            pairs = [(a, b) for a, b in zip(own[p : p + size], other[i : i + size], strict=True) if canonical(a)[0] == "<"]
+        good = good_named = 0
+        for p, named in sorted(runs.items()):
+            pairs = [(a.lower(), b.lower()) for a, b in zip(own[p : p + size], other[p + distance : p + distance + size], strict=True)
+                     if canonical(a)[0] == "<"]
             if all(values.get(a, b) == b for a, b in pairs) and len({*pairs}) == len({a for a, _ in pairs}):
                 values.update(pairs)
                 good += 1
-        if good > best:
-            best, changed = good, any(a != b for a, b in values.items())
-    return best, len(wanted), changed
+                good_named += named
+        held = _enough(good, total) or _enough(good_named, templates)
+        if (held, good) > best[:2]:
+            best = held, good, any(a != b for a, b in values.items())
+    return best[1], total, best[2], best[0]
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -125,8 +149,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             out = []
             for item in batch:
                 tokens = _TOKEN.findall(item.as_py())
-                hashes, _ = template_windows(tokens, window_size(tokens)) if len(tokens) >= SHORTEST else ([], [])
-                out.append({"size": window_size(tokens), "h": np.unique(np.asarray(hashes, np.uint64)).view(np.int64).tolist()})
+                hashes = run_keys(tokens, window_size(tokens)) if len(tokens) >= SHORTEST else np.empty(0, np.uint64)
+                out.append({"size": window_size(tokens), "h": np.unique(hashes).view(np.int64).tolist()})
             yield pa.array(out, pa.struct([("size", pa.int32()), ("h", pa.list_(pa.int64()))]))
 
     known = folder.keep("items", items.select("item_id", F.arrow_udf(item_windows, "struct<size:int,h:array<long>>")("item").alias("w"))
@@ -138,7 +162,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             own = []
             for text in batch:
                 tokens = _TOKEN.findall(text.as_py())
-                own.append(np.concatenate([np.empty(0, np.uint64), *(template_windows(tokens, s)[0] for s in sizes)]).view(np.int64))
+                own.append(np.concatenate([np.empty(0, np.uint64), *(run_keys(tokens, s) for s in sizes)]).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *own])))
 
@@ -148,13 +172,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared_windows(t, i) for t, i in zip(batch["text"].to_pylist(), batch["item"].to_pylist(), strict=True)]
-            n, total, changed = (pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.bool_())))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], n, total, changed], names=["doc_id", "item_id", "windows", "total", "changed"])
+            n, total, changed, held = (pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.bool_())))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["item_id"], n, total, changed], names=["doc_id", "item_id", "windows", "total", "changed"]).filter(held)
 
     pairs = texts.join(met, "doc_id").join(items, "item_id").select("doc_id", "item_id", "text", "item")
     judged = pairs.mapInArrow(judge, "doc_id long, item_id long, windows long, total long, changed boolean")
-    enough = F.least(F.lit(ENOUGH), F.ceil(F.col("total") / 2))
-    return judged.where((F.col("windows") > 0) & (F.col("windows") >= enough)).groupBy("doc_id", "item_id").agg(
+    return judged.groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"), F.max(F.col("windows") / F.col("total")).alias("share"), F.min("changed").alias("changed"))
 
 
