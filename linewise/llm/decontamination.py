@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, capitalised names and units become
 typed placeholders.  Names are known by their capitals, so a second template
 without names stands for copies in other case.  Runs of ``WINDOW`` words of both
-are hashed and joined with those of the benchmark.  For each document and item that meet, the words behind
+are hashed and joined with those of the benchmark; runs of mostly placeholders
+count by their own words.  For each document and item that meet, the words behind
 the placeholders are compared: a question whose values were changed throughout
 still counts, chance runs whose values contradict each other do not.
 """
@@ -52,10 +53,10 @@ def _hash(word: str) -> int:
 
 
 class _Hashes(dict):
-    """Hashes of each token's template word, with and without regard to case: odd for literal words, even for placeholders."""
+    """Hashes of each token's template word, with and without regard to case (odd for literal words, even for placeholders), and of its lower case."""
 
-    def __missing__(self, token: str) -> tuple[int, int]:
-        value = _hash(canonical(token)), _hash(canonical(token.lower()))
+    def __missing__(self, token: str) -> tuple[int, int, int]:
+        value = _hash(canonical(token)), _hash(canonical(token.lower())), _hash(token.lower())
         if len(self) > 300_000:
             self.clear()
         self[token] = value
@@ -72,17 +73,21 @@ def _literal_runs(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def template_runs(tokens: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes of each run of ``size`` words: of its template, and of the one that case does not change; 0 for none."""
+    """Two hashes of each run of ``size`` words: of its template (0 if mostly placeholders), and of one that case does not change.
+
+    The second is that of the words themselves where its template would be mostly placeholders.
+    """
     if len(tokens) < size:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = np.fromiter(chain.from_iterable(map(_known.__getitem__, tokens)), np.uint64, 2 * len(tokens)).reshape(-1, 2)
-    return _literal_runs(hashes[:, 0], size), _literal_runs(hashes[:, 1], size)
+    hashes = np.fromiter(chain.from_iterable(map(_known.__getitem__, tokens)), np.uint64, 3 * len(tokens)).reshape(-1, 3)
+    caseless = _literal_runs(hashes[:, 1], size)
+    return _literal_runs(hashes[:, 0], size), np.where(caseless == 0, window_hashes(hashes[:, 2], size), caseless)
 
 
 def run_keys(tokens: list[str], size: int) -> np.ndarray:
     """All hashes that :func:`template_runs` gives, without those that are the same in both."""
     named, caseless = template_runs(tokens, size)
-    return np.concatenate([named[(named != caseless) & (named != 0)], caseless[caseless != 0]])
+    return np.concatenate([named[(named != caseless) & (named != 0)], caseless])
 
 
 def window_size(tokens: list[str]) -> int:
@@ -114,7 +119,7 @@ def shared_windows(text: str, item: str) -> tuple[int, int, bool, bool]:
         for p, h in enumerate(runs.tolist()):
             for i in found.get(h, ()):
                 copies.setdefault(i - p, {})[p] = named
-    total, templates = int(np.count_nonzero(wanted[0] | wanted[1])), int(np.count_nonzero(wanted[0]))
+    total, templates = len(wanted[0]), int(np.count_nonzero(wanted[0]))
     best = (False, 0, False)
     for distance, runs in copies.items():
         values: dict[str, str] = {}
