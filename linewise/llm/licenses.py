@@ -1,7 +1,7 @@
 """License notices in texts, by an exact set-similarity join with notice templates.
 
 A line holds a notice if it has at least ``CONTAINMENT`` of the template's
-distinct words.  Words are ordered by how often the corpus has them, rarest
+distinct words; so does a paragraph, as notices are often wrapped.  Words are ordered by how often the corpus has them, rarest
 first; a line that reaches the threshold must share a word of the template's
 short prefix in that order.  Lines that are too short, or that meet the prefix
 too late to reach the threshold, are left out before counting.  No matching
@@ -61,7 +61,7 @@ def _needed(size: int) -> int:
 def template_matches(lines: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """``(row, label, containment)`` of every line and template that reach the threshold.
 
-    ``lines(row, words)`` has the distinct words of each line that any template uses.
+    ``lines(row, words)`` has the distinct words of each line or paragraph that any template uses.
     """
     spark = lines.sparkSession
     counted = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
@@ -96,9 +96,10 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, t in templates for w in _template_words(t)})))
     least = min(_needed(len(_template_words(t))) for _, t in templates)
     by_line = F.transform(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n"), _words)
-    words = docs.select("doc_id", by_line.alias("lines")).select(
+    paragraphs = F.filter(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\n\s*\n"), lambda p: F.contains(F.trim(p, F.lit("\n")), F.lit("\n")))
+    words = docs.select("doc_id", by_line.alias("lines"), F.transform(paragraphs, _words).alias("paragraphs")).select(
         "doc_id", F.flatten("lines").alias("words"),
-        F.filter(F.transform("lines", lambda w: F.array_intersect(w, vocabulary)), lambda w: F.size(w) >= least).alias("lines"))
+        F.filter(F.transform(F.concat("lines", "paragraphs"), lambda w: F.array_intersect(w, vocabulary)), lambda w: F.size(w) >= least).alias("lines"))
 
     phrases = {label: phrase.split() for phrase, label in PHRASES.items()}
 
