@@ -2,8 +2,8 @@
 
 Paragraphs pass points for their length and commas to the elements around them,
 fewer the further out; links take points away.  The container with most points
-holds the article.  Its siblings are kept where they score well themselves or
-are headings.  Navigation, notices, adverts, forms and comments never count.
+holds the article.  Its siblings are kept too, short or long, unless they are
+mostly links.  Navigation, notices, adverts, forms and comments never count.
 """
 
 from __future__ import annotations
@@ -149,9 +149,15 @@ def main_text(html: str | None) -> str:
     if around:
         keep = {around}
     else:
-        enough = max(10.0, 0.2 * score[best])
+        size, links = [0] * len(tags), [0] * len(tags)
+        for element, text, n in blocks:
+            size[element] += len(text)
+            links[element] += n
+        for e in range(len(tags) - 1, 0, -1):
+            size[parents[e]] += size[e]
+            links[parents[e]] += links[e]
         keep = {best} | {e for e in range(1, len(tags)) if best and parents[e] == parents[best] and (
-            score.get(e, 0) >= enough or tags[e] in HEADINGS or tags[e] == "p")}
+            2 * links[e] < size[e] or tags[e] in HEADINGS or tags[e] == "p")}
     inside = _inside(parents, keep)
     return "\n".join(text for element, text, _ in blocks if inside[element])
 
