@@ -2,7 +2,8 @@
 
 For each kind of credential a probabilistic automaton is inferred from labelled
 examples.  The examples form a prefix tree; states whose continuations are
-statistically compatible are merged, which generalises the format.  Every
+statistically compatible are merged, which generalises the format: parts that
+repeat become loops.  Every
 token that could be a credential is then scored by how likely each automaton
 writes it, against writing the same characters at random.
 """
@@ -37,8 +38,10 @@ FORMATS = (
     ("payment", "sk_live_", LETTERS, 24),
     ("maps", "AIza", LETTERS + "_-", 35),
     ("package", "npm_", LETTERS, 36),
-    ("signed", "eyJ", LETTERS + "_-", 60),
 )
+#: Signed tokens: start and range of further characters of each part; dots stand between the parts.
+SIGNED = (("eyJ", 17, 60), ("eyJ", 17, 90), ("", 43, 86))
+_CHARACTERS = frozenset(LETTERS + "_-.")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z][A-Za-z0-9_-]{15,}(?![A-Za-z0-9_-])")
 #: Characters up to here are told apart; later ones count as letter, capital, digit or sign.
 _EXACT = 4
@@ -48,34 +51,51 @@ _END = ""
 def labelled_credentials(examples: int = 600, seed: int = 11) -> dict[str, list[str]]:
     """Made-up credentials of each published format, to learn from."""
     rng = random.Random(seed)
-    return {kind: [start + "".join(rng.choices(chars, k=n)) for _ in range(examples)] for kind, start, chars, n in FORMATS}
+    made = {kind: [start + "".join(rng.choices(chars, k=n)) for _ in range(examples)] for kind, start, chars, n in FORMATS}
+    made["signed"] = [".".join(start + "".join(rng.choices(LETTERS + "_-", k=rng.randint(least, most))) for start, least, most in parts)
+                      for parts in rng.choices((SIGNED, SIGNED[:1]), (3, 1), k=examples)]
+    return made
 
 
-def _symbols(token: str) -> list[str]:
-    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "_" for c in token[_EXACT:]]
-    return [f"{i}{c}" for i, c in enumerate(token[:_EXACT])] + kinds + [_END]
+def _symbol(place: int, c: str) -> str:
+    if place < _EXACT:
+        return f"{place}{c}"
+    return "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "." if c == "." else "_"
 
 
 class FormatAutomaton:
-    """A probabilistic automaton inferred by merging compatible prefix-tree states."""
+    """A probabilistic automaton inferred by merging compatible prefix-tree states.
 
-    def __init__(self, examples: list[str], tolerance: float = 0.05):
-        self.next: list[dict[str, int]] = [{}]
-        self.count: list[dict[str, int]] = [defaultdict(int)]
+    States of different depths merge too, so parts that repeat become loops and
+    tokens may be longer or shorter than all examples.  A format whose examples
+    all have one length keeps it.
+    """
+
+    def __init__(self, examples: list[str], tolerance: float = 0.001):
+        next_: list[dict[str, int]] = [{}]
+        count: list[dict[str, int]] = [defaultdict(int)]
+        self.next, self.count = next_, count
         self.bound = math.sqrt(0.5 * math.log(2 / tolerance))
         for token in examples:
             at = 0
-            for s in _symbols(token):
-                self.count[at][s] += 1
+            for s in [*map(_symbol, range(len(token)), token), _END]:
+                count[at][s] += 1
                 if s != _END:
-                    if s not in self.next[at]:
-                        self.next[at][s] = len(self.next)
-                        self.next.append({})
-                        self.count.append(defaultdict(int))
-                    at = self.next[at][s]
-        self._merge_states()
-        own = [self.score(t) for t in examples]
-        self.threshold = min(own, default=0.0) - 0.2
+                    if s not in next_[at]:
+                        next_[at][s] = len(next_)
+                        next_.append({})
+                        count.append(defaultdict(int))
+                    at = next_[at][s]
+        states = self._merge_states()
+        place = {state: i for i, state in enumerate(states)}
+        #: For each state and symbol, its log-probability and the state after it.
+        self.steps = [{s: (math.log(n / sum(count[state].values())), place[next_[state][s]] if s != _END else 0)
+                       for s, n in count[state].items()} for state in states]
+        del self.next, self.count
+        lengths = {len(t) for t in examples}
+        self.length = lengths.pop() if len(lengths) == 1 else None
+        self.threshold = -math.inf
+        self.threshold = min((self.find(t, 0)[0] for t in examples), default=0.0) - 0.2
 
     def _compatible(self, a: int, b: int) -> bool:
         """Whether both states continue alike, by the Hoeffding bound, and so do the states behind them."""
@@ -106,32 +126,48 @@ class FormatAutomaton:
                 else:
                     self.next[a][s] = target
 
-    def _merge_states(self) -> None:
-        """Level by level, fold each state into the first accepted state of its level that is compatible."""
-        level = [0]
-        while level:
-            reached: dict[int, int] = {}
-            for state in level:
-                for s in sorted(self.next[state]):
-                    target = self.next[state][s]
-                    if target not in reached:
-                        same = next((r for r in dict.fromkeys(reached.values()) if self._compatible(r, target)), None)
-                        if same is not None:
-                            self._fold(same, target)
-                        reached[target] = target if same is None else same
-                    self.next[state][s] = reached[target]
-            level = list(dict.fromkeys(reached.values()))
-
-    def score(self, token: str) -> float:
-        """Mean log-probability of a symbol; minus infinity where the format can't go on."""
-        at, total, symbols = 0, 0.0, _symbols(token)
-        for s in symbols:
-            n = self.count[at].get(s, 0)
-            if not n:
-                return -math.inf
-            total += math.log(n / sum(self.count[at].values()))
-            at = self.next[at].get(s, at)
-        return total / len(symbols)
+    def _merge_states(self) -> list[int]:
+        """Fold states, the most frequent first, into compatible ones found before; return those that stay.
+
+        States within the exact start of a token stay as they are.
+        """
+        level, states = [0], [0]
+        for _ in range(_EXACT - 1):
+            level = [t for state in level for t in self.next[state].values()]
+            states += level
+        fixed, known = len(states), set(states)
+        while True:
+            edges = [(sum(self.count[t].values()), state, s) for state in states for s, t in self.next[state].items() if t not in known]
+            if not edges:
+                return states
+            _, state, s = max(edges)
+            target = self.next[state][s]
+            same = next((r for r in states[fixed:] if self._compatible(r, target)), None)
+            if same is None:
+                states.append(target)
+                known.add(target)
+            else:
+                self.next[state][s] = same
+                self._fold(same, target)
+
+    def find(self, text: str, start: int) -> tuple[float, int]:
+        """The longest token at ``start``: by how much its score passes the threshold, and its end.
+
+        The score is the mean log-probability of a symbol.  Minus infinity if there is no token.
+        """
+        at, total, found = 0, 0.0, (-math.inf, start)
+        for i in range(start, len(text) + 1):
+            c = text[i : i + 1]
+            inside = c != "" and c in _CHARACTERS
+            if (not inside or c == ".") and i > start and text[i - 1] != "." and _END in self.steps[at] and self.length in (None, i - start):
+                score = (total + self.steps[at][_END][0]) / (i - start + 1)
+                if score >= self.threshold:
+                    found = (score - self.threshold if self.threshold > -math.inf else score), i
+            step = self.steps[at].get(_symbol(i - start, c)) if inside else None
+            if step is None:
+                break
+            total, at = total + step[0], step[1]
+        return found
 
 
 def learn_formats(examples: dict[str, list[str]] | None = None) -> dict[str, FormatAutomaton]:
@@ -145,10 +181,13 @@ def find_secrets(text: str | None, formats: dict[str, FormatAutomaton]) -> list[
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    done = 0
     for m in _CANDIDATE.finditer(text):
-        best = max(((a.score(m[0]) - a.threshold, kind) for kind, a in formats.items()), default=(-1, ""))
-        if best[0] >= 0:
-            spans.append((best[1], *m.span()))
+        if m.start() >= done:
+            score, end, kind = max(((*a.find(text, m.start()), kind) for kind, a in formats.items()), default=(-1, 0, ""))
+            if score >= 0:
+                spans.append((kind, m.start(), end))
+                done = end
     order = {kind: i for i, kind in enumerate([*BASE_KINDS, *formats])}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
