@@ -11,24 +11,23 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import uuid
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.lexicon import Lexicon, compile_lexicon
+from linewise.llm.storage import RunFolder
+from linewise.llm.workers import PerWorker, coded_digests, look_up, share_file, shared_path
 from linewise.sources.tables import load_table
 
 #: Frequent words that the automaton holds, and words a worker remembers besides.
 LEXICON_WORDS = 1 << 16
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 #: Texts that are encoded together.
 GROUP = 1000
@@ -78,7 +77,7 @@ def byte_letters() -> dict[str, int]:
 class BytePairs:
     """Encoder and decoder for one vocabulary, with an optional lexicon of frequent words."""
 
-    def __init__(self, config: str, lexicon: bytes | None = None):
+    def __init__(self, config: str, lexicon: str | None = None):
         data = json.loads(config)
         if data["pre_tokenizer"]["type"] != "ByteLevel" or data["model"]["type"] != "BPE" or data.get("normalizer"):
             raise ValueError("only byte-level BPE vocabularies without a normalizer are supported")
@@ -95,7 +94,7 @@ class BytePairs:
         pieces |= {i: text.encode() for text, i in self.special.items()}
         self.pieces = pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.binary())
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.lexicon = Lexicon(lexicon) if lexicon else None
+        self.lexicon = Lexicon(shared_path(lexicon)) if lexicon else None
         self.known: dict[str, list[int]] = {text: [i] for text, i in self.special.items()}
         self.singles = np.array(self.single)
         order = sorted((a << 32 | b, rank) for (a, b), (rank, _) in self.merges.items())
@@ -182,6 +181,12 @@ class BytePairs:
         for text, own in cut.items():
             known[text] = known[own[0]] if len(own) == 1 else [i for t in own for i in known[t]]
 
+    def _find(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self._learn(set(stretches).difference(self.known))
+        lists = list(map(self.known.__getitem__, stretches))
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum()), sizes
+
     def _encode_special(self, text: str) -> list[int]:
         """Ids of a text in which special tokens are written out."""
         parts = [p for p in self.cut.split(text) if p]
@@ -211,18 +216,7 @@ class BytePairs:
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
         data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
         ends = ends - ends[0]
-        starts = token_starts(data, ends)
-        stretches = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-        coded = stretches.dictionary_encode()
-        names, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        self._learn(set(names).difference(self.known))
-        lists = list(map(self.known.__getitem__, names))
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())
-        lengths = sizes[which]
-        done = np.concatenate([[0], np.cumsum(lengths)])
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - done[:-1], lengths) + np.arange(done[-1])]
-        return pa.ListArray.from_arrays(pa.array(done[np.searchsorted(starts, ends)], pa.int32()), pa.array(ids))
+        return look_up(data, token_starts(data, ends), ends, self._find)
 
     def decode_all(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
@@ -235,70 +229,65 @@ class BytePairs:
             return pa.array([r.as_py().decode("utf-8", "replace") for r in raw], pa.string())
 
 
-class _Lazy:
-    """A coder that each worker builds once, from broadcast data."""
-
-    built: dict[str, BytePairs] = {}
-
-    def __init__(self, data: Broadcast):
-        self.data, self.key = data, uuid.uuid4().hex
-
-    def get(self) -> BytePairs:
-        if self.key not in self.built:
-            self.built.clear()
-            self.built[self.key] = BytePairs(*self.data.value)
-        return self.built[self.key]
-
-
 def read_config(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
 def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
-    """The ``words`` commonest space-led words of all texts; ties go by the word."""
-    counted = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    top = counted.where("n > 1 AND length(word) BETWEEN 1 AND 40").orderBy(F.desc("n"), "word").limit(words)
-    return [" " + r.word for r in top.collect() if not r.word[0].isspace()]
-
+    """The commonest space-led words of all texts, ``words`` at most.
 
-def coder(docs: DataFrame, config: str, lexicon_words: int = LEXICON_WORDS) -> _Lazy:
-    """A coder for ``docs``; with ``lexicon_words`` 0 every word is merged when a worker first meets it."""
-    lexicon = None
-    if lexicon_words:
-        plain, words = BytePairs(config), frequent_words(docs, lexicon_words)
-        lexicon = compile_lexicon((w.encode(), ids) for w, ids in zip(words, plain.encode_all(pa.array(words, pa.string())).to_pylist()))
-    return _Lazy(docs.sparkSession.sparkContext.broadcast((config, lexicon)))
+    A histogram of their counts tells from which count on they are few enough, so
+    only the chosen words reach the driver.
+    """
+    counted = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    level = F.floor(16 * F.log2("n")).cast("int")
+    folder = RunFolder(docs.sparkSession, "frequent-words")
+    counted = folder.keep("counts", counted.where("n > 1 AND length(word) BETWEEN 1 AND 40").withColumn("level", level))
+    lowest, left = 1 << 30, words
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        lowest = row.level
+    chosen = [" " + r.word for r in counted.where(F.col("level") >= lowest).select("word").collect() if not r.word[0].isspace()]
+    folder.drop("counts")
+    return chosen
+
+
+def coder(docs: DataFrame, config: str, lexicon_words: int = LEXICON_WORDS) -> PerWorker:
+    """A coder for ``docs``; with ``lexicon_words`` 0 every word is merged when a worker first meets it.
+
+    Executors get the lexicon as one file each, which all their workers map.
+    """
+    spark, lexicon = docs.sparkSession, None
+    words = frequent_words(docs, lexicon_words) if lexicon_words else []
+    if words:
+        ids = BytePairs(config).encode_all(pa.array(words, pa.string())).to_pylist()
+        lexicon = share_file(spark, "lexicon", compile_lexicon((w.encode(), own) for w, own in zip(words, ids)))
+    return PerWorker(spark, BytePairs, config, lexicon)
 
 
-def encode_texts(docs: DataFrame, pairs: _Lazy) -> DataFrame:
+def encode_texts(docs: DataFrame, pairs: PerWorker) -> DataFrame:
     """``docs`` with an array column ``token_ids`` for every row; null and empty texts have no tokens."""
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = pairs.get()
-        for texts in batches:
-            yield pa.concat_arrays([own.encode_all(texts[i : i + GROUP]) for i in range(0, len(texts), GROUP)] or [pa.array([], pa.list_(pa.int32()))])
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pairs.get().encode_all(texts[i : i + GROUP]) for i in range(0, max(1, len(texts)), GROUP)])
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(F.col("text").cast("string")))
 
 
-def decode_tokens(rows: DataFrame, pairs: _Lazy) -> DataFrame:
+def decode_tokens(rows: DataFrame, pairs: PerWorker) -> DataFrame:
     """``rows`` with a string column ``decoded``, the text of ``token_ids``."""
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = pairs.get()
-        for lists in batches:
-            yield own.decode_all(lists)
-
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
+    return rows.withColumn("decoded", F.arrow_udf(lambda lists: pairs.get().decode_all(lists), "string")("token_ids"))
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them."""
-    pairs = coder(docs, read_config(tokenizer))
-    coded = decode_tokens(encode_texts(docs.select("doc_id", "text"), pairs), pairs)
-    return coded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    def named(ids: pa.ListArray) -> list[bytes]:
+        names = pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string()))
+        return pc.binary_join(names, ",").cast(pa.binary()).to_pylist()
+
+    return coded_digests(docs, coder(docs, read_config(tokenizer)), named, GROUP)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

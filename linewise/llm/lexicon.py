@@ -8,7 +8,6 @@ word add up to its number, and the number finds its ids.
 from __future__ import annotations
 
 import mmap
-import tempfile
 from array import array
 from collections.abc import Iterable
 from itertools import accumulate
@@ -62,12 +61,10 @@ def compile_lexicon(words: Iterable[tuple[bytes, list[int]]]) -> bytes:
 
 
 class Lexicon:
-    """Reads a compiled lexicon through a memory-mapped file that vanishes with its process."""
+    """Reads a compiled lexicon from a file that all processes of a machine map together."""
 
-    def __init__(self, data: bytes):
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         view = memoryview(self.map)
         self.root, states, edges, words, ids = view[:20].cast("i")

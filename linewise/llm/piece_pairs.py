@@ -4,15 +4,14 @@ Merging pairs step by step gives a sequence of pieces in which every two
 neighbours, merged again on their own, come out as the same two.  No other
 sequence has that property, so it can be built from left to right: take the
 longest piece that goes with the one before, try shorter ones, and step back where none
-fits.  A bit per position remembers where no sequence can go on.
+fits.  A flag per position remembers where no sequence can go on.
 """
 
 from __future__ import annotations
 
 import codecs
-import hashlib
 import os
-from array import array
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -22,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from linewise.llm.workers import PerWorker, look_up
+from linewise.llm.shingles import mix
+from linewise.llm.workers import PerWorker, coded_digests, look_up
 from linewise.sources.tables import load_table
 
 #: How the vocabulary writes a space.
 SPACE = "▁"
-#: Stretches and pairs of pieces that a worker remembers, and texts that are encoded together.
-REMEMBERED = 150_000
-GROUP = 500
+#: Pairs of pieces that a worker remembers, and texts that are encoded together.
+REMEMBERED = 1 << 20
+GROUP = 2000
+NEVER = 1 << 30
 
 # Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -52,83 +53,150 @@ def read_pieces(path: str) -> list[tuple[str, float, int]]:
 
 
 class PiecePairs:
-    """Encoder and decoder for one vocabulary."""
+    """Encoder and decoder for one vocabulary.
+
+    Symbols are pieces, numbered by their ids, and behind them the characters that occur in
+    pieces without being one.  All other characters count as one last symbol.
+    """
 
     def __init__(self, pieces: list[tuple[str, float, int]]):
-        self.scores = {piece: score for piece, score, kind in pieces if kind == NORMAL}
-        self.ids = {piece: [i] for i, (piece, _, kind) in enumerate(pieces) if kind == NORMAL}
-        self.bytes = [i for i, (_, _, kind) in enumerate(pieces) if kind == BYTE]
-        self.begin, self.end = ([i for i, (piece, _, _) in enumerate(pieces) if piece == name][0] for name in ("<s>", "</s>"))
-        self.finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for piece in self.scores:
-            self.finder.add_word(piece)
+        normal = {piece: i for i, (piece, _, kind) in enumerate(pieces) if kind == NORMAL}
+        extra = sorted({c for piece in normal for c in piece}.difference(normal))
+        symbols = normal | {c: len(pieces) + i for i, c in enumerate(extra)}
+        self.n_pieces, self.alone = len(pieces), len(pieces) + len(extra)
+        self.gap = next(c for c in map(chr, range(1 << 16)) if c not in symbols)
+
+        self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.sizes, self.prefixes = np.zeros(self.alone + 1, np.int64), np.full(self.alone + 1, -1)
+        self.sizes[self.alone] = 1
+        for text, i in symbols.items():
+            self.finder.add_word(text, i)
+            self.sizes[i] = len(text)
+            self.prefixes[i] = next((symbols[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in symbols), -1)
         self.finder.make_automaton()
-        self.cuts_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+        inside = {ord(a) << 21 | ord(b) for piece in normal for a, b in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(inside), np.int64)
+        self.cuts_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in normal)
+
+        # What two symbols merge into, and how early; equal scores merge from left to right.
+        turn = {score: i for i, score in enumerate(sorted({pieces[i][1] for i in normal.values()}, reverse=True))}
+        joins = sorted((symbols[piece[:n]] * (self.alone + 1) + symbols[piece[n:]], turn[pieces[i][1]], i)
+                       for piece, i in normal.items() for n in range(1, len(piece)) if piece[:n] in symbols and piece[n:] in symbols)
+        self.join_pairs, self.join_turns, self.joined = np.array(joins, np.int64).reshape(-1, 3).T.copy()
+        by_id = sorted((i, text) for text, i in symbols.items())
+        self.letters = np.array([symbols[c] for _, text in by_id for c in text], np.int64)
+        self.letters_at = np.zeros(self.alone + 1, np.int64)
+        self.letters_at[[i for i, _ in by_id]] = np.cumsum([0, *(len(text) for _, text in by_id)])[:-1]
+        # Pairs whose compatibility is known, each at a place that follows from the pair.
+        self.seen, self.fitting = np.full(REMEMBERED, -1, np.int64), np.zeros(REMEMBERED, bool)
+
+        self.bytes = np.array([i for i, (_, _, kind) in enumerate(pieces) if kind == BYTE])
+        self.begin, self.end = ([i for i, (piece, _, _) in enumerate(pieces) if piece == name][0] for name in ("<s>", "</s>"))
         shown = {NORMAL: lambda p, _: p.replace(SPACE, " ").encode(), UNKNOWN: lambda p, _: " ⁇ ".encode(), CONTROL: lambda p, _: b"",
                  BYTE: lambda p, i: bytes([i - self.bytes[0]])}
         self.shown = pa.array([shown[kind](piece, i) for i, (piece, _, kind) in enumerate(pieces)], pa.binary())
         self.hidden = np.array([kind == CONTROL for _, _, kind in pieces])
         self.leads_space = np.array([kind == NORMAL and piece.startswith(SPACE) for piece, _, kind in pieces])
-        self.known: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-
-    def merge(self, text: str) -> list[str]:
-        """Merge neighbours from single characters on, highest score and then leftmost first; for short texts."""
-        parts, scores = list(text), self.scores
-        while True:
-            made = [scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            found = [s for s in made if s is not None]
-            if not found:
-                return parts
-            i = made.index(max(found))
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-
-    def fits(self, left: str, right: str) -> bool:
-        """Whether ``right`` can follow ``left``: merged again, they come out as these two."""
-        pair = left, right
-        if pair not in self.pairs:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            self.pairs[pair] = self.merge(left + right) == ([left, right] if left else [right])
-        return self.pairs[pair]
-
-    def shorter(self, piece: str) -> int:
-        """Length of the longest piece or character that ``piece`` starts with, itself excluded; 0 if none."""
-        return next((n for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.scores), 0)
-
-    def split(self, text: str) -> list[str]:
-        """The pieces of ``text``; characters that the vocabulary lacks stand alone."""
-        longest = array("H", [1]) * len(text)
-        for last, size in self.finder.iter(text):
-            longest[last - size + 1] = size  # matches come by their ends, so the longest is the last
-        failed = bytearray(len(text) // 8 + 1)
-        starts: list[int] = []
-        at, left, size = 0, "", longest[0] if text else 0
-        while at < len(text):
-            while size:
-                piece, after = text[at : at + size], at + size
-                if not failed[after >> 3] >> (after & 7) & 1 and self.fits(left, piece):
-                    break
-                size = self.shorter(piece)
-            if size:
-                starts.append(at)
-                at, left = after, piece
-                size = longest[at] if at < len(text) else 0
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                size = at - starts.pop()
-                at -= size
-                left = text[starts[-1] : at] if starts else ""
-        return [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
-
-    def _find(self, stretches: list[str]) -> list[list[int]]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        for text in stretches:
-            if text not in known:
-                known[text] = [i for p in self.split(text) for i in self.ids.get(p) or [self.bytes[b] for b in p.encode()]]
-        return list(map(known.__getitem__, stretches))
+
+    def merge_again(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each two symbols, merged from their characters on, come out as the same two.
+
+        Behind a lone character, or where a text begins, only ``right`` has to come out.
+        """
+        two = np.stack([left, right], 1).ravel()
+        sizes = np.where(two == self.alone, 0, self.sizes[two])
+        at = np.repeat(self.letters_at[two] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        ids, which = self.letters[at], np.repeat(np.arange(len(two)) // 2, sizes)
+        same = np.zeros(len(left), bool)
+        while len(ids):
+            pairs = ids[:-1] * (self.alone + 1) + ids[1:]
+            join = np.minimum(np.searchsorted(self.join_pairs, pairs), len(self.join_pairs) - 1)
+            can = (self.join_pairs[join] == pairs) & (which[1:] == which[:-1])
+            first = np.flatnonzero(np.diff(which, prepend=-1))
+            order = np.append(np.where(can, self.join_turns[join], NEVER) * len(ids) + np.arange(len(ids) - 1), NEVER * len(ids))
+            best = np.minimum.reduceat(order, first)
+            over = best >= NEVER * len(ids)
+            last = np.append(first[1:], len(ids)) - 1
+            own = which[first[over]]
+            same[own] = (last - first == (left[which[first]] != self.alone))[over] & (ids[last[over]] == right[own])
+            at = best[~over] % len(ids)
+            ids[at] = self.joined[join[at]]
+            stay = np.repeat(~over, last - first + 1)
+            stay[at + 1] = False
+            ids, which = ids[stay], which[stay]
+        return same
+
+    def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each of ``right`` can follow its symbol of ``left``."""
+        pairs = left * (self.alone + 1) + right
+        place = (mix(pairs.astype(np.uint64)) % np.uint64(REMEMBERED)).astype(np.int64)
+        fitting, new = self.fitting[place], self.seen[place] != pairs
+        if new.any():
+            _, at, back = np.unique(pairs[new], return_index=True, return_inverse=True)
+            found = self.merge_again(left[new][at], right[new][at])
+            fitting[new] = found[back]
+            self.seen[place[new][at]], self.fitting[place[new][at]] = pairs[new][at], found
+        return fitting | (right == self.alone)
+
+    def longest_matches(self, text: str) -> np.ndarray:
+        """The longest symbol that starts at each character."""
+        longest = np.full(len(text), self.alone)
+        found = chain.from_iterable(self.finder.iter(text))
+        while len(some := np.fromiter(islice(found, 1 << 20), np.int64)):
+            last, symbol = some.reshape(-1, 2).T
+            longest[last - self.sizes[symbol] + 1] = symbol  # matches come by their ends, so the longest is the last
+        return longest
+
+    def split(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and how many each has.
+
+        Characters that are neighbours in no piece never share one, so each stretch between
+        such places is split for itself, all stretches together step by step.
+        """
+        text = self.gap.join([*texts, ""])
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        longest = np.append(self.longest_matches(text), -1)
+        pairs = letters[:-1] << 21 | letters[1:]
+        inside = self.neighbours[np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)] == pairs
+        at = np.append(0, np.flatnonzero(~inside) + 1)[: len(letters)]
+        first, stop = at.copy(), np.append(at[1:], len(letters))
+
+        chosen, before = np.full(len(letters), -1), np.zeros(len(letters) + 1, np.int64)
+        failed = np.zeros(len(letters) + 1, bool)
+        left, symbol = np.full(len(at), self.alone), longest[at]
+        while len(at):
+            stuck = symbol < 0
+            if stuck.any():
+                failed[at[stuck]] = True
+                at[stuck] = back = before[at[stuck]]
+                symbol[stuck] = self.prefixes[chosen[back]]
+                chosen[back] = -1
+                left[stuck] = np.where(back == first[stuck], self.alone, chosen[before[back]])
+            go = np.flatnonzero(symbol >= 0)
+            after = at[go] + self.sizes[symbol[go]]
+            good = ~failed[after]
+            good[good] = self.fits(left[go[good]], symbol[go[good]])
+            symbol[go[~good]] = self.prefixes[symbol[go[~good]]]
+            go, after = go[good], after[good]
+            chosen[at[go]], before[after] = symbol[go], at[go]
+            at[go], left[go], symbol[go] = after, symbol[go], longest[after]
+            on = at < stop
+            if not on.all():
+                at, first, stop, left, symbol = at[on], first[on], stop[on], left[on], symbol[on]
+
+        # Characters without a piece become the ids of their bytes.
+        ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+        chosen[ends - 1] = -1
+        at = np.flatnonzero(chosen >= 0)
+        ids = chosen[at]
+        lone = ids >= self.n_pieces
+        code = letters[at[lone]]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[lone] = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
+        ids = np.repeat(ids, sizes)
+        ids[np.repeat(lone, sizes)] = self.bytes[np.frombuffer(code.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+        until = np.append(0, np.cumsum(sizes))[np.searchsorted(at, np.append(0, ends))]
+        return ids, np.diff(until)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, between the ids that begin and end a text.
@@ -149,7 +217,7 @@ class PiecePairs:
                 spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
                 cut[spaces] = np.diff(spaces, prepend=-3) != 3
             cut[ends] = True
-            found = look_up(data, np.flatnonzero(cut), ends, self._find)
+            found = look_up(data, np.flatnonzero(cut), ends, self.split)
         ends = found.offsets.to_numpy()
         ids = np.insert(found.values.to_numpy(), np.repeat(ends, 2)[1:-1], np.tile([self.begin, self.end], len(texts)))
         return pa.ListArray.from_arrays(pa.array(ends + 2 * np.arange(len(ends), dtype=np.int32)), pa.array(ids.astype(np.int32)))
@@ -187,23 +255,12 @@ def decode_tokens(rows: DataFrame, pieces: PerWorker) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, pieces: PerWorker) -> DataFrame:
-    """Per document: number of ids, digest of the ids as 32-bit integers, digest of the text decoded from them.
+    """Per document: number of ids, digest of the ids as 32-bit integers, digest of the text decoded from them."""
+    def packed(ids: pa.ListArray) -> list[memoryview]:
+        raw, ends = memoryview(ids.values.to_numpy().astype("<u4")), ids.offsets.to_pylist()
+        return [raw[a:b] for a, b in zip(ends, ends[1:])]
 
-    One step encodes and decodes, so that ids never leave the worker.
-    """
-    def digests(texts: pa.Array) -> pa.Array:
-        own, out = pieces.get(), []
-        for i in range(0, len(texts), GROUP):
-            lists = own.encode_all(texts[i : i + GROUP])
-            ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-            out += [(b - a, hashlib.sha256(ids[a:b]).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
-                    for a, b, text in zip(ends, ends[1:], own.decode_all(lists).to_pylist())]
-        sizes, of_ids, of_texts = zip(*out) if out else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
-                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    kind = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", F.arrow_udf(digests, kind)(F.col("text").cast("string")).alias("coded")).select("doc_id", "coded.*")
+    return coded_digests(docs, pieces, packed, GROUP)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

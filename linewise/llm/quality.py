@@ -10,7 +10,7 @@ table lookup per word and byte run, and the whole text counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def subwords(text: str | None) -> np.ndarray:
     return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int32)
 
 
-def train(texts: list[str | None], labels: list[int], epochs: int = 8, rate: float = 4.0) -> np.ndarray:
+def train(texts: Iterable[str | None], labels: list[int], epochs: int = 8, rate: float = 4.0) -> np.ndarray:
     """The margin (log-odds share) of every vector, the last entry being the constant.
 
     Without examples of both labels every score is 0.5.
@@ -55,8 +55,8 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 8, rate: flo
     layer, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     docs = []
     for text in texts:
-        ids, counts = np.unique(subwords(text), return_counts=True)
-        docs.append((ids, counts / max(1, counts.sum())))
+        ids, counts = np.unique(subwords(text.as_py() if isinstance(text, pa.Scalar) else text), return_counts=True)
+        docs.append((ids, (counts / max(1, counts.sum())).astype(np.float32)))
     steps, done = epochs * len(docs), 0
     for _ in range(epochs):
         for i in rng.permutation(len(docs)):
@@ -90,8 +90,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     texts count as empty, which score what the labels say on average.
     """
     sample = labelled_sample(docs, labels, "quality", remainder(FOLDS) != 0, training_rows)
-    rows = sample.select("text", "label").toPandas()
-    margins = docs.sparkSession.sparkContext.broadcast(train(rows.text.tolist(), rows.label.tolist()))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        yield pa.record_batch([pa.array([train(rows["text"], rows["label"].to_pylist()).tobytes()])], ["margins"])
+
+    # One task learns from the bounded sample; the driver only passes the margins on.
+    learned = sample.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.col("text").cast("string"), "label").coalesce(1).mapInArrow(learn, "margins binary")
+    found = learned.first()
+    margins = docs.sparkSession.sparkContext.broadcast(np.frombuffer(found[0]) if found else train([], []))
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

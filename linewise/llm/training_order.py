@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.llm.byte_pairs import coder, encode_texts, read_config
+from linewise.llm.piece_pairs import coder, encode_texts
 from linewise.llm.shingles import mix
 from linewise.llm.storage import RunFolder
 from linewise.sources.tables import load_table
 
 LENGTH = 512
 SHARD_RECORDS = 4096
-#: Fills the last sequence of a text; the end-of-text token of the vocabulary.
-PADDING = 50256
+#: Fills the last sequence of a text; the id that ends a text.
+PADDING = 2
 
 
 def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -76,16 +76,16 @@ class Shards:
 
 def write_training_order(
     tokens: DataFrame, folder: RunFolder, key: int = 1, length: int = LENGTH, shard_records: int = SHARD_RECORDS,
-    padding: int = PADDING, width: int = 2,
+    padding: int = PADDING, vocabulary: int = 1 << 16,
 ) -> tuple[DataFrame, Shards]:
     """Write the ids of ``tokens(doc_id, token_ids)`` and return where each sequence went.
 
     Each row's ids are cut into sequences of ``length``, the last one filled with
     ``padding``; rows without tokens have none.  The result has one row per
     sequence: ``doc_id``, ``part`` (from 0), ``n_tokens`` without padding, ``slot``,
-    ``shard`` and ``offset`` in bytes.  Repeated rows are written as often as they occur.
+    ``shard`` and ``offset`` in bytes.  Ids take two bytes each if all of ``vocabulary`` fit, else four.  Repeated rows are written as often as they occur.
     """
-    spark = tokens.sparkSession
+    spark, width = tokens.sparkSession, 2 if vocabulary <= 1 << 16 else 4
     parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("token_ids") - 1) / length).cast("int")), lambda i: F.struct(
         i.alias("part"), F.slice("token_ids", i * length + 1, F.lit(length)).alias("ids")))
     cut = tokens.where("size(token_ids) > 0").select("doc_id", F.explode(parts).alias("s")).select(
@@ -105,9 +105,13 @@ def write_training_order(
     def records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             out = np.full((len(lists), length), padding, f"<u{width}")
-            for i, ids in enumerate(lists):
-                out[i, : len(ids.values)] = ids.values.to_numpy()
-            yield pa.array([row.tobytes() for row in out], pa.binary())
+            sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+            ids = lists.flatten().to_numpy()
+            if ids.max(initial=0) >= vocabulary:
+                raise ValueError(f"token id {ids.max()} is not below the vocabulary's size {vocabulary}")
+            out[np.arange(length) < sizes[:, None]] = ids
+            ends = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * (length * width))
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, ends.buffers()[1], pa.py_buffer(out)])
 
     if total:
         ranged = placed.select("shard", "slot", F.arrow_udf(records, "binary")("ids").alias("record")).repartitionByRange(
@@ -120,7 +124,6 @@ def write_training_order(
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token sequences in training order; one row per sequence with its place."""
-    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    config = read_config(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = encode_texts(docs, coder(docs, config, lexicon_words=0)).select("doc_id", "token_ids")
-    return write_training_order(tokens, RunFolder(spark, "training-order"))[0]
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text").where("text <> ''")
+    pieces = coder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return write_training_order(encode_texts(docs, pieces).select("doc_id", "token_ids"), RunFolder(spark, "training-order"))[0]

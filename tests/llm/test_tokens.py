@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from functools import cache
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from linewise.llm.byte_pairs import BytePairs, coder, decode_tokens, encode_texts, read_config
+from linewise.llm.byte_pairs import BytePairs, coder, decode_tokens, encode_texts, frequent_words, read_config, token_digests
 from linewise.llm.lexicon import Lexicon, compile_lexicon
 from linewise.llm.storage import RunFolder
 from linewise.llm.training_order import slots, write_training_order
@@ -54,9 +55,10 @@ def test_documents_round_trip_with_a_lexicon(spark):
     assert encode_texts(docs.limit(0), coder(docs.limit(0), read_config(VOCABULARY))).count() == 0
 
 
-def test_lexicon_finds_its_words_only():
+def test_lexicon_finds_its_words_only(tmp_path):
     words = {b"rating": [1], b"rate": [2, 3], b"dating": [4], b"date": [], b"": [5]}
-    lexicon = Lexicon(compile_lexicon(words.items()))
+    (tmp_path / "words").write_bytes(compile_lexicon(words.items()))
+    lexicon = Lexicon(str(tmp_path / "words"))
     assert {w: lexicon.find(w) for w in words} == words
     assert lexicon.find(b"rat") is None and lexicon.find(b"ratings") is None
 
@@ -77,3 +79,30 @@ def test_records_are_read_back_by_slot(spark):
         ids = [10, 10] if p.doc_id is None else list(range(25))[8 * p.part : 8 * p.part + 8]
         assert records[p.slot] == ids + [0] * (8 - len(ids)) and p.n_tokens == len(ids)
     assert [r.slot for r in shards.read(spark, 4, 6).orderBy("slot").collect()] == [4, 5]
+
+
+def test_wide_ids_keep_their_value(spark):
+    tokens = spark.createDataFrame([(1, [70_000, 3])], "doc_id long, token_ids array<int>")
+    _, shards = write_training_order(tokens, RunFolder(spark, "test"), length=4, padding=0, vocabulary=100_000)
+    assert np.frombuffer(bytes(shards.read(spark, 0, 1).first().record), "<u4").tolist() == [70_000, 3, 0, 0]
+    with pytest.raises(Exception, match="70000"):
+        write_training_order(tokens, RunFolder(spark, "test"), length=4, padding=0)
+
+
+def test_no_texts_have_no_sequences(spark):
+    index, shards = write_training_order(spark.createDataFrame([], "doc_id long, token_ids array<int>"), RunFolder(spark, "test"))
+    assert index.count() == shards.total == 0
+
+
+def test_digests(spark):
+    rows = [(1, "a b<|endoftext|>"), (1, None), (None, "漢 x"), (2, ""), (3, "the word " * 20_000)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, coded string, n_tokens int")
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    want = [(i, len(ids := library_ids(t or "")), digest(",".join(map(str, ids))), digest(t or "")) for i, t in rows]
+    assert sorted(map(tuple, token_digests(docs, VOCABULARY).collect()), key=str) == sorted(want, key=str)
+
+
+def test_frequent_words_are_the_commonest(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(10) for _ in range(2**i)),), (None,)], "text string")
+    assert sorted(frequent_words(docs, 4)) == [" w6", " w7", " w8", " w9"]
+    assert frequent_words(docs.limit(0), 4) == []
