@@ -5,11 +5,15 @@
     python -m linewise max-value    --input numbers/ --output out/max
     python -m linewise student-clean --input students/ --output out/clean
     python -m linewise pair-sort    --input pairs/   --output out/pairs
-    python -m linewise logins-by-country --input login.csv --output out/by_place
+    python -m linewise logins-by-country --input logins/ --output out/by_place
+    python -m linewise top-item-per-order --input items/ --output out/top
+    python -m linewise import-order-lines --input lines/ --output tables/order_lines
     python -m linewise query logins_per_place --data dataset/ --output out/places
 
 Jobs read every data file below ``--input`` (names starting with ``_`` or
-``.`` are skipped) and write text; ``query`` writes the result as Parquet.
+``.`` are skipped) and write text; ``import-`` commands and ``query`` write Parquet.
+Jobs on logins and orders import their text first; lines that do not fit are
+kept below ``<output>-import/quarantine``.
 The master and all other settings come from ``spark-submit`` or the
 defaults of the environment.
 """
@@ -23,15 +27,15 @@ from pyspark.sql import SparkSession
 
 from linewise.plans import jobs, tables, text
 from linewise.session import apply_scale_defaults
-from linewise.sources.files import read_logins, read_text_dir, read_text_lines
+from linewise.sources import records
+from linewise.sources.files import read_numbered_lines, read_text_lines
 from linewise.sources.writers import guard_output
 
-# Jobs that report line numbers read whole files; the others read lines
-# with Spark's splittable line reader.
-FILE_JOBS = {
-    "score-average": jobs.run_score_average,
-    "max-value": jobs.run_max_value,
-    "pair-sort": jobs.run_pair_sort,
+# Jobs that report line numbers, jobs that need none, and jobs on records.
+NUMBERED_JOBS = {
+    "score-average": jobs.run_score_average_on_lines,
+    "max-value": jobs.run_max_value_on_lines,
+    "pair-sort": jobs.run_pair_sort_on_lines,
 }
 LINE_JOBS = {
     "word-count": jobs.run_word_count_on_lines,
@@ -39,6 +43,19 @@ LINE_JOBS = {
 }
 
 
+RECORD_JOBS = {
+    "logins-by-country": (records.LOGINS, jobs.run_logins_by_country),
+    "top-item-per-order": (records.ORDER_ITEMS, jobs.run_top_item_per_order),
+    "top3-lines-per-order": (records.ORDER_LINES, jobs.run_top3_lines_per_order),
+}
+IMPORTS = {
+    "import-logins": records.LOGINS,
+    "import-order-lines": records.ORDER_LINES,
+    "import-order-items": records.ORDER_ITEMS,
+    "import-phone-flows": records.PHONE_FLOWS,
+}
+
+
 def query_functions() -> dict:
     """Every ``(spark, data_dir)`` query of the plans modules, by name."""
     out = {}
@@ -55,7 +72,7 @@ def query_functions() -> dict:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="linewise")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in [*FILE_JOBS, *LINE_JOBS, "logins-by-country"]:
+    for name in [*NUMBERED_JOBS, *LINE_JOBS, *RECORD_JOBS, *IMPORTS]:
         p = sub.add_parser(name)
         p.add_argument("--input", required=True)
         p.add_argument("--output", required=True)
@@ -66,12 +83,16 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = apply_scale_defaults(SparkSession.builder.appName(f"linewise-{args.command}").getOrCreate())
-    if args.command in FILE_JOBS:
-        FILE_JOBS[args.command](read_text_dir(spark, args.input), args.output, [args.input]).count()
+    if args.command in NUMBERED_JOBS:
+        NUMBERED_JOBS[args.command](read_numbered_lines(spark, args.input), args.output, [args.input]).count()
     elif args.command in LINE_JOBS:
         LINE_JOBS[args.command](read_text_lines(spark, args.input), args.output, [args.input]).count()
-    elif args.command == "logins-by-country":
-        jobs.run_logins_by_country(read_logins(spark, args.input), args.output, [args.input])
+    elif args.command in IMPORTS:
+        jobs.run_import(spark, args.input, args.output, IMPORTS[args.command])
+    elif args.command in RECORD_JOBS:
+        form, job = RECORD_JOBS[args.command]
+        guard_output(args.output, inputs=[args.input])
+        job(jobs.run_import(spark, args.input, f"{args.output.rstrip('/')}-import", form), args.output, inputs=[args.input])
     else:
         df = query_functions()[args.name](spark, args.data)
         guard_output(args.output, df, [args.data])

@@ -20,7 +20,8 @@ from linewise.operators import logins, numbers, orders, pairs, scores, students
 from linewise.operators.core import sort_by_key
 from linewise.operators.corpus import word_count
 from linewise.operators.phones import with_phone_region
-from linewise.sources.files import file_lines, line_tokens
+from linewise.sources.files import file_lines, line_tokens, read_numbered_lines
+from linewise.sources.records import LineFormat, split_records
 from linewise.sources.scratch import new_run_dir
 from linewise.sources.tables import load_table, table_path
 from linewise.sources.writers import (
@@ -93,17 +94,22 @@ def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def run_score_average(files: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
+    """Average the scores of whole files; see :func:`run_score_average_on_lines`."""
+    return run_score_average_on_lines(file_lines(files), output, inputs)
+
+
+def run_score_average_on_lines(lines: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Truncated average per name; write ``name<TAB>average`` lines ordered by name.
 
     Invalid lines go to ``_invalid_lines`` with path and line number and
     their number to ``_report``.
     """
-    spark = files.sparkSession
-    guard_output(output, files, inputs or [])
-    parsed = scores.parse_score_lines(file_lines(files))
+    spark = lines.sparkSession
+    guard_output(output, lines, inputs or [])
+    parsed = scores.parse_score_lines(lines)
     avg = _keep_rows(scores.score_average(parsed, truncate=True), "score_averages")
     write_key_value(sort_by_key(avg, "name"), output, "name", "average", inputs=inputs or [])
-    bad = scores.score_invalid_lines(file_lines(files))
+    bad = scores.score_invalid_lines(lines)
     _report(spark, output, "invalid_lines", _quarantine(spark, output, bad))
     return avg.select("name", F.col("average").cast("float").alias("average"))
 
@@ -118,9 +124,14 @@ def score_average_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def run_max_value(files: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
+    """Largest integer of whole files; see :func:`run_max_value_on_lines`."""
+    return run_max_value_on_lines(file_lines(files), output, inputs)
+
+
+def run_max_value_on_lines(lines: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """Largest 64-bit integer over non-empty lines, written as one text line."""
-    spark = files.sparkSession
-    classified = numbers.classify_number_lines(file_lines(files))
+    spark = lines.sparkSession
+    classified = numbers.classify_number_lines(lines)
     write_single_value(numbers.max_value(classified).coalesce(1), output, "max_value", inputs or [])
     _quarantine(spark, output, numbers.invalid_number_lines(classified))
     v = F.col("value")
@@ -167,13 +178,18 @@ def student_clean_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def run_pair_sort(files: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
+    """Sort the pairs of whole files; see :func:`run_pair_sort_on_lines`."""
+    return run_pair_sort_on_lines(file_lines(files), output, inputs)
+
+
+def run_pair_sort_on_lines(lines: DataFrame, output: str, inputs: list[str] | None = None) -> DataFrame:
     """All valid pairs written as ``first,second`` by first asc, second desc.
 
     The sort is a range-partitioned parallel sort; part files read in name
     order give the global order.  The returned DataFrame is ordered too.
     """
-    spark = files.sparkSession
-    parsed = pairs.parse_pairs(file_lines(files))
+    spark = lines.sparkSession
+    parsed = pairs.parse_pairs(lines)
     write_records(pairs.sorted_pairs(pairs.valid_pairs(parsed)), output, sep=",", inputs=inputs or [])
     _quarantine(spark, output, pairs.invalid_pair_lines(parsed))
     parts = F.split("value", ",", -1)
@@ -251,6 +267,23 @@ def logins_by_country_job(spark: SparkSession, data_dir: str, output: str | None
     return run_logins_by_country(feed, out, [table_path(data_dir, "logins")])
 
 
+# --- text files to typed tables ------------------------------------------------
+
+
+def run_import(spark: SparkSession, source: str | list[str], output: str, form: LineFormat) -> DataFrame:
+    """Load delimited text files into the table ``output/rows``; lines that do not fit go to ``output/quarantine``.
+
+    Records with a phone number also get its region.
+    """
+    guard_output(output, inputs=[source] if isinstance(source, str) else source)
+    rows, misfits = split_records(read_numbered_lines(spark, source), form)
+    misfits.write.mode("overwrite").parquet(f"{output}/quarantine")
+    if "phone" in form.columns:
+        rows = with_phone_region(rows)
+    rows.write.mode("overwrite").parquet(f"{output}/rows")
+    return spark.read.parquet(f"{output}/rows")
+
+
 # --- top items and lines per order -------------------------------------------
 
 

@@ -2,19 +2,20 @@
 
 A text dataset arrives either as a directory of files or as a table with one
 row per file (``path``, ``content``).  Both become the same shape, one row per
-line with its file and 1-based line number, through built-in expressions:
-the file's text is split into an array of lines and ``posexplode`` numbers
-them.  Line numbers are exact because a file is never split across tasks.
+line with its file and 1-based line number, through built-in expressions.
+Directories are read in splits, so that several tasks share a large file; a
+table's files are whole already, and ``posexplode`` numbers their lines.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import LINE_END_PATTERN, is_marker_path, regex_literal, strip_bom
+from linewise.sources.scratch import new_run_dir
 
 
 def read_text_dir(spark: SparkSession, root: str) -> DataFrame:
@@ -66,13 +67,35 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's line reader splits large files across tasks, drops a leading
     byte-order mark, ends lines at LF, CRLF or a lone CR and skips names
-    starting with ``_`` or ``.``.  It gives no line numbers; use
-    :func:`read_text_dir` with :func:`file_lines` where they are needed.
+    starting with ``_`` or ``.``.  It gives no line numbers; see
+    :func:`read_numbered_lines`.
     """
     df = spark.read.option("recursiveFileLookup", True).text(root.rstrip("/"))
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of every data file under ``paths``: ``path`` (below its root), ``line_no`` from 1, ``value``.
+
+    Large files are read by several tasks, each taking one split.  The lines are kept
+    once, as Parquet in a run folder, with their split and their place in it; the number of
+    lines in the splits before its own then completes a line's number.  Where
+    splits begin is thus decided once, even if the cluster grows or a task is repeated.
+    """
+    kept = new_run_dir(spark, "numbered-lines")
+    for i, root in enumerate([paths] if isinstance(paths, str) else paths):
+        found = spark.read.option("recursiveFileLookup", True).text(root.rstrip("/")).select(
+            relative_path(F.col("_metadata.file_path"), root).alias("path"), F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), "value")
+        found.where(~is_marker_path("path")).write.parquet(f"{kept}/root={i}")
+    lines = spark.read.parquet(kept)
+    split = ["root", "file", "split"]
+    sizes = lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("root", "file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*split, (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(sizes, split).select("path", (F.col("place") + F.col("shift") + 1).alias("line_no"), "value")
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """Keep data files; drop markers, temporary and hidden files."""
     return files.where(~is_marker_path("path"))
@@ -110,34 +133,3 @@ def line_tokens(lines: DataFrame, sep: str = " ", keep_cols: tuple[str, ...] = (
     return trimmed.select(*keep_cols, F.posexplode(tokens).alias("pos", "word")).select(
         *keep_cols, (F.col("pos") + 1).cast("int").alias("position"), "word"
     )
-
-
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """All lines of all data files under ``paths`` as one bag: ``path``, ``line_no``, ``value``.
-
-    Several roots are read as one input (a union of their lines).
-    """
-    roots = [paths] if isinstance(paths, str) else list(paths)
-    files = read_text_dir(spark, roots[0])
-    for root in roots[1:]:
-        files = files.unionByName(read_text_dir(spark, root))
-    return file_lines(files)
-
-
-LOGIN_RECORD_SCHEMA = "user_id string, login_time string, login_place string"
-
-
-def read_logins(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Comma-separated ``user_id,login_time,login_place`` files, all columns kept as text.
-
-    The header line, if any, is skipped; a leading byte-order mark is
-    removed from the first field.  Quotes carry no meaning in these files.
-    """
-    df = (
-        spark.read.schema(LOGIN_RECORD_SCHEMA)
-        .option("header", header)
-        .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return df.withColumn("user_id", F.regexp_replace("user_id", "^\ufeff", ""))

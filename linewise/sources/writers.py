@@ -9,24 +9,20 @@ overwrite deletes the target before the input is read.
 
 from __future__ import annotations
 
-import os
-import posixpath
 from urllib.parse import unquote
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def _qualify(path: str) -> str:
-    """A comparable form of a path: scheme, authority and normalised absolute path."""
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        authority, _, local = rest.partition("/")
-        return f"{scheme}://{authority}{posixpath.normpath('/' + local)}"
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-    return "file://" + posixpath.normpath(os.path.abspath(path))
+    """``path`` with the scheme and host that its file system, or the default one, gives it."""
+    spark = SparkSession.active()
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    jpath = fs.Path(path)
+    folder = fs.Path("/") if jpath.isAbsolute() else jpath.getFileSystem(conf).getWorkingDirectory()
+    return jpath.makeQualified(fs.FileSystem.getDefaultUri(conf), folder).toString()
 
 
 def _inside(child: str, parent: str) -> bool:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
+from itertools import zip_longest
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from linewise.operators import core
-from linewise.sources.files import read_lines, read_logins
+from linewise.sources import records
+from linewise.sources.files import read_numbered_lines
 from linewise.sources.writers import write_key_value, write_records
 
 
@@ -83,23 +86,87 @@ def test_writers_keep_values_unquoted(spark, workdir):
     assert read(f"{workdir}/kv") == ["a\t", 'q"\t pad ']
 
 
-def test_read_lines_and_logins(spark, workdir):
+def test_several_folders_are_one_input(spark, workdir):
     os.makedirs(f"{workdir}/x")
     os.makedirs(f"{workdir}/y")
     with open(f"{workdir}/x/a.txt", "w", newline="") as fh:
         fh.write("1\r\n2")
     with open(f"{workdir}/y/b.txt", "w", newline="") as fh:
         fh.write("3\n")
-    got = sorted(r.value for r in read_lines(spark, [f"{workdir}/x", f"{workdir}/y"]).collect())
-    assert got == ["1", "2", "3"]
-    # Made-up login records with a byte-order mark and a header.
-    with open(f"{workdir}/login.csv", "w", encoding="utf-8", newline="") as fh:
-        fh.write("\ufeffuser_id,login_time,login_place\r\nu1,2024/1/2 3:04,中国\r\nu2,,\r\n")
-    rows = [tuple(r) for r in read_logins(spark, f"{workdir}/login.csv").collect()]
-    assert rows == [("u1", "2024/1/2 3:04", "中国"), ("u2", None, None)]
+    got = sorted(tuple(r) for r in read_numbered_lines(spark, [f"{workdir}/x", f"{workdir}/y"]).collect())
+    assert got == [("a.txt", 1, "1"), ("a.txt", 2, "2"), ("b.txt", 1, "3")]
+
+
+def test_large_files_are_numbered_over_splits(spark, workdir):
+    os.makedirs(f"{workdir}/in/_temporary")
+    ends = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+    want = []
+    for name, end in ends.items():
+        lines = ["é" * (i % 37) + str(i) for i in range(3000)] + [""]
+        want += [(f"{name}.txt", i, v) for i, v in enumerate(lines, 1)]
+        with open(f"{workdir}/in/{name}.txt", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\ufeff" + end.join(lines) + end)
+    for name in ("empty.txt", "_temporary/x.txt"):
+        open(f"{workdir}/in/{name}", "w").close()
+    sizes = {"spark.sql.files.maxPartitionBytes": "4099", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        splits = spark.read.text(f"{workdir}/in").select("_metadata.file_block_start").distinct().count()
+        got = read_numbered_lines(spark, f"{workdir}/in").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert splits > 10
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+FIELDS = {
+    records.LOGINS: [["u1", "2024/1/2 3:04", "中国"], ["u2", "", ""], ["u2", "", ""], [" ", '"a', 'b"'], ["user_id", "login_time", "login_place"]],
+    records.ORDER_LINES: [["o1", "u1", " tea ", "12.5", "3"], ["o1", "", "", "", ""], ["", "", "", "-0.05", "-2147483648"], ["a", "b", "c", "9999999999999999.99", "+07"]],
+    records.ORDER_ITEMS: [["O1", "007", "3"], ["O1", "8", ""], ["", "", ""]],
+    records.PHONE_FLOWS: [["13612345678", "9223372036854775807"], ["", ""], ["13", "-5"]],
+}
+MISFITS = {
+    records.LOGINS: ["", "u1", "u1,t", "u1,t,p,", "u1,t,p,extra"],
+    records.ORDER_LINES: ["", "a,b,c,1,1,", "a,b,c,1", "a,b,c,1.234,1", "a,b,c,x,1", "a,b,c, 1,1", "a,b,c,10000000000000000,1", "a,b,c,1,2147483648", "a,b,c,1,1.0", "a,b,c,1.,1"],
+    records.ORDER_ITEMS: ["", "O1 7", "O1 7 1 ", "O1  7 1", "O1 7 1e3"],
+    records.PHONE_FLOWS: ["", "1", "1,2,", "x,1", "1,9223372036854775808", " 1,1", "1.0,2"],
+}
+
+
+@pytest.mark.parametrize("form", FIELDS, ids=["logins", "order lines", "order items", "phone flows"])
+def test_records_that_fit_and_lines_that_do_not(spark, workdir, form):
+    # Made-up records; the first line names the columns where the format has a header.
+    kinds = {"string": str, "int": int, "bigint": int, "decimal(18,2)": Decimal}
+    good = [form.sep.join(f) for f in FIELDS[form]]
+    lines = [form.sep.join(form.columns)] * form.header + [x for pair in zip_longest(good, MISFITS[form]) for x in pair if x is not None]
+    os.makedirs(f"{workdir}/in")
+    with open(f"{workdir}/in/a.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeff" + "\r\n".join(lines) + "\r\n")
+    rows, misfits = records.split_records(read_numbered_lines(spark, f"{workdir}/in"), form)
+    want = [tuple(v if k == "string" else kinds[k](v) if v else None for k, v in zip(form.columns.values(), f)) for f in FIELDS[form]]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(want, key=str)
+    assert rows.dtypes == list(form.columns.items())
+    assert sorted(map(tuple, misfits.collect())) == sorted(("a.txt", i, v) for i, v in enumerate(lines, 1) if v in MISFITS[form])
+
+
+def test_guard_qualifies_paths_by_the_default_store(spark):
+    from linewise.sources.writers import _inside
+
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.defaultFS", "hdfs://nn:8020")
+        assert _inside("hdfs://nn:8020/data/in/part-0", "/data/in")
+        assert _inside("/data/in/part-0", "hdfs://nn:8020/data")
+        assert not _inside("file:/data/in/part-0", "/data/in")
+    finally:
+        conf.set("fs.defaultFS", before)
 
 
-def test_output_guard_compares_qualified_paths():
+def test_output_guard_compares_qualified_paths(spark):
     from linewise.sources.writers import _inside
 
     assert _inside("file:/data/in/part-0.parquet", "/data")
