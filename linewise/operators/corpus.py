@@ -65,6 +65,26 @@ def word_count_normalized(lines: DataFrame) -> DataFrame:
     return words.where(F.col("word") != "").groupBy("word").agg(F.sum("n").alias("count"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``path, word, count`` of every word, as in :func:`word_count_normalized`, in every file that holds it."""
+    pieces = lines.select("path", F.explode(F.split("value", r"\p{IsWhite_Space}+")).alias("piece")).where("piece <> ''")
+    counted = pieces.groupBy("path", "piece").agg(F.count(F.lit(1)).alias("n"))
+    words = counted.select("path", normalised_word("piece").alias("word"), "n").where(F.col("word") != "")
+    return words.groupBy("path", "word").agg(F.sum("n").alias("count"))
+
+
+def weigh_words(index: DataFrame) -> DataFrame:
+    """:func:`word_index` with ``files``, how many hold the word, and ``weight``.
+
+    The weight is the word's count in the file times the logarithm of all files over
+    those with the word: 0 for a word in every file, more for a word that marks few.
+    """
+    per_word = index.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = index.agg(F.countDistinct("path")).scalar()
+    weight = F.col("count") * F.log(total / F.col("files"))
+    return index.join(per_word, "word").select("word", "path", "count", "files", weight.alias("weight"))
+
+
 def top_words_per_file(tokens: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent non-empty tokens of each file: ``path, rank, word, count``."""
     counts = tokens.where(F.col("word") != "").groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))

@@ -21,7 +21,7 @@ from linewise.functions.times import (
     whole_minutes_between,
 )
 from linewise.operators.core import cluster_by_key, top_n_per_group, top_per_group
-from linewise.operators.sequences import time_bucket, with_previous
+from linewise.operators.sequences import BUCKET, time_bucket, with_previous
 
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
 
@@ -265,6 +265,55 @@ def logins_per_place_normalized(dedup: DataFrame) -> DataFrame:
     )
 
 
+def user_place_history(events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+    """Unbroken runs of a user's events from one place: ``user_id, stay_no, place, valid_from, valid_to, logins``.
+
+    Places compare trimmed and lower-cased; events without one are left out.  Events are
+    numbered per user and day, and a summary with one row per day says how many
+    events and stays came before and where the next stay begins.  A very active
+    account is thus spread over tasks.
+    """
+    named = events.select("user_id", "login_ts", "login_id", place_key().alias("place")).where("place IS NOT NULL")
+    order = ["login_ts", "login_id"]
+    moved = with_previous(named, "user_id", order, ["place"], time_bucket("login_ts", bucket_seconds))
+    day = Window.partitionBy("user_id", BUCKET).orderBy(*order)
+    numbered = moved.withColumn("event", F.row_number().over(day)).withColumn("starts", ~F.col("place").eqNullSafe(F.col("prev_place")))
+    days = numbered.groupBy("user_id", BUCKET).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("starts").alias("stays"),
+        F.min(F.when(F.col("starts"), F.struct("event", "login_ts"))).alias("first"))
+
+    by_day = Window.partitionBy("user_id").orderBy(BUCKET)
+    earlier, later = by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(1, Window.unboundedFollowing)
+    days = days.select("*", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("events", "stays")),
+                       F.sum("events").over(Window.partitionBy("user_id")).alias("all_events"))
+    following = F.when(F.col("first").isNotNull(), F.struct((F.col("events_before") + F.col("first.event")).alias("event"), F.col("first.login_ts").alias("ts")))
+    days = days.withColumn("own", following).withColumn("next_day", F.first("own", ignorenulls=True).over(later)).select(
+        "user_id", BUCKET, "events_before", "stays_before", "all_events", "next_day")
+
+    stays = numbered.where("starts").select(
+        "user_id", BUCKET, "place", "login_ts", "event", F.row_number().over(day).alias("stay"),
+        F.lead("event").over(day).alias("next_event"), F.lead("login_ts").over(day).alias("next_ts"))
+    event = F.col("events_before") + F.col("event")
+    until = F.coalesce(F.col("events_before") + F.col("next_event"), F.col("next_day.event"), F.col("all_events") + 1)
+    return stays.join(days, ["user_id", BUCKET]).select(
+        "user_id", (F.col("stays_before") + F.col("stay")).alias("stay_no"), "place", F.col("login_ts").alias("valid_from"),
+        F.coalesce("next_ts", "next_day.ts").alias("valid_to"), (until - event).alias("logins"))
+
+
+def login_cohort_retention(events: DataFrame) -> DataFrame:
+    """Users who first logged in during a month and came back: ``cohort_month, month, cohort_users, users, retention``.
+
+    Events shrink to one row per user and month first, whatever a user's activity.
+    """
+    active = events.select("user_id", utc_month("login_ts").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    counts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("users"))
+    # At most one row per pair of months is left here.
+    started = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("users"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_users", started).select(
+        "cohort_month", "month", "cohort_users", "users", (F.col("users") / F.col("cohort_users")).alias("retention"))
+
+
 def user_home_place(dedup: DataFrame) -> DataFrame:
     """Each user's most frequent normalised place: ``user_id, home_place, logins, share``.
 

@@ -108,6 +108,32 @@ def top_products_by_revenue(revenue: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def products_bought_together(lines: DataFrame, part_size: int = 200) -> DataFrame:
+    """Pairs of products found in the same orders: ``product_a, product_b, orders, orders_a, orders_b, lift``.
+
+    ``lift`` tells how much more often the two meet than their own orders would make
+    them by chance.  The products of a large order are dealt to parts of about
+    ``part_size``, and every two parts are paired for themselves, so no task builds
+    all pairs of such an order.
+    """
+    items = lines.select("order_id", "product").where("product IS NOT NULL").distinct()
+    parts = F.ceil(F.count(F.lit(1)) / part_size).cast("int")
+    large = items.groupBy("order_id").agg(parts.alias("parts")).where("parts > 1")
+    dealt = items.join(large, "order_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("product"), F.col("parts")).cast("int"))
+    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = other.groupBy("order_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(
+        F.collect_list(F.struct("product", "part")).alias("found"))
+    pairs = met.select("low", "high", "found", F.explode("found").alias("a")).select("low", "high", "a", F.explode("found").alias("b")).where(
+        (F.col("a.product") < F.col("b.product")) & ((F.col("low") == F.col("high")) | (F.col("a.part") != F.col("b.part"))))
+    counts = pairs.groupBy(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")).agg(F.count(F.lit(1)).alias("orders"))
+    single = items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    total = lines.agg(F.countDistinct("order_id")).scalar()
+    lift = F.col("orders") * total.cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (counts.join(single.toDF("product_a", "orders_a"), "product_a").join(single.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift")))
+
+
 def order_line_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be priced, with the first reason that applies."""
     reason = (

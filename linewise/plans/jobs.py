@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.phone import register_phone_region
-from linewise.operators import logins, numbers, orders, pairs, scores, students
+from linewise.operators import corpus, logins, numbers, orders, pairs, scores, students
 from linewise.operators.core import sort_by_key
 from linewise.operators.corpus import word_count
 from linewise.operators.phones import with_phone_region
@@ -90,6 +90,39 @@ def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None
     return run_word_count(files, out, [table_path(data_dir, "corpus_files")])
 
 
+# --- search index -------------------------------------------------------------
+
+
+INDEX_SCHEMA = "word string, path string, count long, files long, weight double"
+
+
+def _word_shard(word: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(shards)).cast("int")
+
+
+def run_search_index(lines: DataFrame, output: str, shards: int = 64, inputs: list[str] | None = None) -> DataFrame:
+    """Write which files hold each word, with weights, so that :func:`look_up_word` reads little of it.
+
+    Words are dealt to ``shards`` folders and sorted there; a word in very many files spans several files.
+    """
+    guard_output(output, lines, inputs or [])
+    index = corpus.weigh_words(_keep_rows(corpus.word_index(lines), "word_index"))
+    order = ["shard", "word", "path"]
+    index.withColumn("shard", _word_shard(F.col("word"), shards)).repartitionByRange(*order).sortWithinPartitions(*order).write.mode(
+        "overwrite").partitionBy("shard").parquet(output)
+    return lines.sparkSession.read.schema(INDEX_SCHEMA).parquet(output).drop("shard")
+
+
+def look_up_word(spark: SparkSession, index: str, word: str, shards: int = 64) -> DataFrame:
+    """The files that hold ``word``, from an index that was written with as many ``shards``."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(index).where((F.col("shard") == _word_shard(F.lit(word), shards)) & (F.col("word") == word)).drop("shard")
+
+
+def corpus_search_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    lines = file_lines(load_table(spark, data_dir, "corpus_files"))
+    return run_search_index(lines, output or new_run_dir(spark, "corpus_search_index"), inputs=[table_path(data_dir, "corpus_files")])
+
+
 # --- score average ----------------------------------------------------------
 
 

@@ -49,6 +49,21 @@ def user_home_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.user_home_place(login_dedup(spark, data_dir))
 
 
+def user_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's stays: runs of logins from one place, with their periods."""
+    return lg.user_place_history(login_events(spark, data_dir))
+
+
+def login_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first-login month logged in again in later months."""
+    return lg.login_cohort_retention(login_events(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products of the same orders, with how much more often than by chance."""
+    return orders.products_bought_together(load_table(spark, data_dir, "order_lines"))
+
+
 def away_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable logins from a place other than the user's home place."""
     dedup = login_dedup(spark, data_dir)

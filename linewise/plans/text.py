@@ -37,6 +37,12 @@ def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.word_count_normalized(read_corpus_lines(spark, data_dir))
 
 
+def major_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores per major and subject, of clean student records and valid score lines with the same name."""
+    clean = students.clean_students(_lines(spark, data_dir, "student_files"))
+    return scores.major_score_report(clean, scores.parse_score_lines(_lines(spark, data_dir, "score_files")))
+
+
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent non-empty tokens of each corpus file."""
     return corpus.top_words_per_file(tokenize_corpus(spark, data_dir))

@@ -77,17 +77,20 @@ def word_count(data_dir: str) -> dict[str, int]:
     return dict(Counter(t[3] for t in tokens(data_dir)))
 
 
+def normalized_word(piece: str) -> str:
+    w = unicodedata.normalize("NFC", piece)
+    while w and unicodedata.category(w[0]).startswith("P"):
+        w = w[1:]
+    while w and unicodedata.category(w[-1]).startswith("P"):
+        w = w[:-1]
+    return w.lower()
+
+
 def normalized_words(data_dir: str) -> dict[str, int]:
     c: Counter = Counter()
     for _, _, v in lines(data_dir, "corpus_files"):
         for piece in unicodedata.normalize("NFC", v).split():
-            w = piece
-            while w and unicodedata.category(w[0]).startswith("P"):
-                w = w[1:]
-            while w and unicodedata.category(w[-1]).startswith("P"):
-                w = w[:-1]
-            w = w.lower()
-            if w:
+            if w := normalized_word(piece):
                 c[w] += 1
     return dict(c)
 
