@@ -3,7 +3,8 @@
 Paragraphs pass points for their length and commas to the elements around them,
 fewer the further out; links take points away.  The container with most points
 holds the article.  Its siblings are kept too, short or long, unless they are
-mostly links.  Navigation, notices, adverts, forms and comments never count.
+mostly links; within an ``article`` or ``main`` element so are those of the
+containers around it.  Navigation, notices, adverts, forms and comments never count.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ NOISE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promotion recommended "
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Words that say nothing beside those: a name made of both kinds alone marks furniture even inside the article.
+PLAIN_WORDS = frozenset(
+    "area bar block body box button buttons container content form group inner item items link links list main module outer panel post posts "
+    "primary row section site thread top bottom left right title widget wrap wrapper".split())
 # An opening tag of the first set ends an open paragraph; list items and cells end their own kind.
 ENDS_PARAGRAPH = BLOCKS - frozenset("caption tbody td tfoot th thead tr html body".split())
 ENDS_SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -47,7 +52,11 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.marked = ["html"], [0], [False]
+        self.tags, self.parents = ["html"], [0]
+        # Whether a name holds a furniture word, and whether one is made of nothing else.
+        self.hinted, self.marked = [False], [False]
+        # Inside elements such as scripts, which stand amid the text of a block.
+        self.silent = [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._text: list[str] = []
@@ -80,10 +89,13 @@ class PageTree(HTMLParser):
             self._close(ENDS_SAME[tag], _SCOPES)
         if tag in VOID:
             return
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        names = [re.findall("[a-z]+", name) for k, v in attrs if k in ("class", "id", "role") for name in (v or "").lower().split()]
+        noisy = [words for words in names if not NOISE_WORDS.isdisjoint(words)]
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.marked.append(any(k == "hidden" for k, _ in attrs) or not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower())))
+        self.silent.append(self.silent[self.open[-1]] or tag in NOISE_TAGS - BLOCKS)
+        self.hinted.append(bool(noisy))
+        self.marked.append(any(k == "hidden" for k, _ in attrs) or any((NOISE_WORDS | PLAIN_WORDS).issuperset(words) for words in noisy))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,6 +104,8 @@ class PageTree(HTMLParser):
         self._close((tag,), frozenset() if tag in _SCOPES else frozenset(("article", "main", "body")))
 
     def handle_data(self, data: str) -> None:
+        if self.silent[self.open[-1]]:
+            return
         self._text.append(data)
         if any(self.tags[e] == "a" for e in self.open[-4:]):
             self._linked += len(data)
@@ -109,19 +123,35 @@ def _inside(parents: list[int], roots: set[int]) -> list[bool]:
     return inside
 
 
+def _furniture(page: PageTree) -> list[bool]:
+    """For every element, whether it belongs to page furniture.
+
+    A hint in a name is enough outside articles.  Inside one, and around one, the whole name
+    or the tag has to say so; an article's own header is part of it.  Articles within
+    furniture, such as comments and teasers, are no articles, unless the page has no others.
+    """
+    tags, parents = page.tags, page.parents
+    stories = {e for e, tag in enumerate(tags) if tag in ("article", "main")}
+    within = _inside(parents, stories)
+    sure = {e for e, tag in enumerate(tags) if page.marked[e] or tag in NOISE_TAGS and not (tag == "header" and within[e])}
+    lost = _inside(parents, sure - {0})
+    real = {e for e in stories if not lost[e]} or stories
+    around = set()
+    for e in real:
+        while e and e not in around:
+            around.add(e)
+            e = parents[e]
+    hinted = {e for e in range(1, len(tags)) if page.hinted[e] and not within[e]}
+    return _inside(parents, (sure | hinted) - around - {0})
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per text block; empty if there is none."""
     page = PageTree()
     page.feed(_CUT_TAG.sub("", html or ""))
     page.finish()
     tags, parents = page.tags, page.parents
-    holds_article = set()
-    for e, tag in enumerate(tags):
-        if tag in ("article", "main"):
-            while e and e not in holds_article:
-                holds_article.add(e)
-                e = parents[e]
-    noise = _inside(parents, {e for e, tag in enumerate(tags) if e and e not in holds_article and (tag in NOISE_TAGS or page.marked[e])})
+    noise = _furniture(page)
     blocks = [b for b in page.blocks if not noise[b[0]]]
 
     points: dict[int, float] = defaultdict(float)
@@ -142,24 +172,23 @@ def main_text(html: str | None) -> str:
     score = {e: p * (1 - linked[e] / max(1, length[e])) for e, p in points.items()}
     best = max(score, key=lambda e: (score[e], -e))
 
-    around, e = None, best
-    while e:
-        around = e if tags[e] in ("article", "main") else around if around else None
-        e = parents[e]
-    if around:
-        keep = {around}
-    else:
-        size, links = [0] * len(tags), [0] * len(tags)
-        for element, text, n in blocks:
-            size[element] += len(text)
-            links[element] += n
-        for e in range(len(tags) - 1, 0, -1):
-            size[parents[e]] += size[e]
-            links[parents[e]] += links[e]
-        keep = {best} | {e for e in range(1, len(tags)) if best and parents[e] == parents[best] and (
-            2 * links[e] < size[e] or tags[e] in HEADINGS or tags[e] == "p")}
+    size, links = [0] * len(tags), [0] * len(tags)
+    for element, text, n in blocks:
+        size[element] += len(text)
+        links[element] += n
+    for e in range(len(tags) - 1, 0, -1):
+        size[parents[e]] += size[e]
+        links[parents[e]] += links[e]
+    # From the best container outwards, up to the outermost article around it, or one step where there is none.
+    path = [best]
+    while path[-1]:
+        path.append(parents[path[-1]])
+    last = max((i for i, e in enumerate(path) if tags[e] in ("article", "main")), default=1)
+    keep, outer = {best}, set(path[1 : last + 1])
+    keep |= {e for e in range(1, len(tags)) if parents[e] in outer and e not in path and (
+        2 * links[e] < size[e] or tags[e] in HEADINGS or tags[e] == "p")}
     inside = _inside(parents, keep)
-    return "\n".join(text for element, text, _ in blocks if inside[element])
+    return "\n".join(text for element, text, _ in blocks if inside[element] or element in outer)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
