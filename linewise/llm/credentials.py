@@ -17,6 +17,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,55 +31,56 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 BASE_KINDS = ("assign", "access", "hex")
 
-# Published shapes of service credentials: kind, fixed start, characters after it, how many.
 LETTERS = string.ascii_letters + string.digits
+MORE = LETTERS + "_-"
+# Published shapes of service credentials: kind, possible starts, what stands between the parts, and for each
+# part its own start, further characters, and how many of them at least and at most.
 FORMATS = (
-    ("code_host", "ghp_", LETTERS, 36),
-    ("chat_bot", "xoxb-", string.digits, 24),
-    ("payment", "sk_live_", LETTERS, 24),
-    ("maps", "AIza", LETTERS + "_-", 35),
-    ("package", "npm_", LETTERS, 36),
+    ("code_host", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), "", (("", LETTERS, 36, 36),)),
+    ("code_host", ("github_pat_",), "_", (("", LETTERS, 22, 22), ("", LETTERS, 59, 59))),
+    ("code_host", ("glpat-",), "", (("", MORE, 20, 20),)),
+    ("chat_bot", ("xoxb-", "xoxp-", "xoxa-", "xoxs-"), "-", (("", string.digits, 10, 13), ("", string.digits, 10, 13), ("", LETTERS, 24, 32))),
+    ("chat_bot", ("xoxb-",), "", (("", string.digits, 24, 24),)),
+    ("payment", ("sk_live_", "sk_test_", "rk_live_", "rk_test_"), "", (("", LETTERS, 24, 24),)),
+    ("payment", ("sk_live_", "sk_test_"), "", (("", LETTERS, 99, 99),)),
+    ("maps", ("AIza",), "", (("", MORE, 35, 35),)),
+    ("package", ("npm_",), "", (("", LETTERS, 36, 36),)),
+    ("signed", ("",), ".", (("eyJ", MORE, 17, 60), ("eyJ", MORE, 17, 90), ("", MORE, 43, 86))),
+    ("signed", ("",), ".", (("eyJ", MORE, 17, 60),)),
 )
-#: Signed tokens: start and range of further characters of each part; dots stand between the parts.
-SIGNED = (("eyJ", 17, 60), ("eyJ", 17, 90), ("", 43, 86))
-_CHARACTERS = frozenset(LETTERS + "_-.")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z][A-Za-z0-9_-]{15,}(?![A-Za-z0-9_-])")
-#: Characters up to here are told apart; later ones count as letter, capital, digit or sign.
-_EXACT = 4
 _END = ""
 
 
-def labelled_credentials(examples: int = 600, seed: int = 11) -> dict[str, list[str]]:
-    """Made-up credentials of each published format, to learn from."""
+def labelled_credentials(examples: int = 400, seed: int = 11) -> dict[str, list[str]]:
+    """Made-up credentials, ``examples`` of each published format, to learn from."""
     rng = random.Random(seed)
-    made = {kind: [start + "".join(rng.choices(chars, k=n)) for _ in range(examples)] for kind, start, chars, n in FORMATS}
-    made["signed"] = [".".join(start + "".join(rng.choices(LETTERS + "_-", k=rng.randint(least, most))) for start, least, most in parts)
-                      for parts in rng.choices((SIGNED, SIGNED[:1]), (3, 1), k=examples)]
-    return made
-
-
-def _symbol(place: int, c: str) -> str:
-    if place < _EXACT:
-        return f"{place}{c}"
-    return "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "." if c == "." else "_"
+    made = defaultdict(list)
+    for kind, starts, between, parts in FORMATS:
+        made[kind] += [rng.choice(starts) + between.join(
+            start + "".join(rng.choices(chars, k=rng.randint(least, most))) for start, chars, least, most in parts) for _ in range(examples)]
+    return dict(made)
 
 
 class FormatAutomaton:
     """A probabilistic automaton inferred by merging compatible prefix-tree states.
 
     States of different depths merge too, so parts that repeat become loops and
-    tokens may be longer or shorter than all examples.  A format whose examples
-    all have one length keeps it.
+    tokens may be longer than all examples.  A format whose examples have
+    few lengths keeps them.  Characters at the start are told apart as long as the examples
+    have few different starts; later ones count as letter, capital, digit or sign.
     """
 
     def __init__(self, examples: list[str], tolerance: float = 0.001):
         next_: list[dict[str, int]] = [{}]
         count: list[dict[str, int]] = [defaultdict(int)]
         self.next, self.count = next_, count
+        starts = (len({t[:n] for t in examples}) for n in range(1, 13))
+        self.exact = sum(1 for _ in takewhile(lambda n: 30 * n <= len(examples), starts))
+        self.characters = frozenset(LETTERS).union(*examples)
         self.bound = math.sqrt(0.5 * math.log(2 / tolerance))
         for token in examples:
             at = 0
-            for s in [*map(_symbol, range(len(token)), token), _END]:
+            for s in [*map(self._symbol, range(len(token)), token), _END]:
                 count[at][s] += 1
                 if s != _END:
                     if s not in next_[at]:
@@ -93,10 +95,16 @@ class FormatAutomaton:
                        for s, n in count[state].items()} for state in states]
         del self.next, self.count
         lengths = {len(t) for t in examples}
-        self.length = lengths.pop() if len(lengths) == 1 else None
+        self.least = min(lengths, default=1)
+        self.lengths = lengths if 30 * len(lengths) <= len(examples) else None
         self.threshold = -math.inf
         self.threshold = min((self.find(t, 0)[0] for t in examples), default=0.0) - 0.2
 
+    def _symbol(self, place: int, c: str) -> str:
+        if place < self.exact:
+            return f"{place}{c}"
+        return "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "_" if c in "_-" else c
+
     def _compatible(self, a: int, b: int) -> bool:
         """Whether both states continue alike, by the Hoeffding bound, and so do the states behind them."""
         todo = [(a, b)]
@@ -132,7 +140,7 @@ class FormatAutomaton:
         States within the exact start of a token stay as they are.
         """
         level, states = [0], [0]
-        for _ in range(_EXACT - 1):
+        for _ in range(self.exact - 1):
             level = [t for state in level for t in self.next[state].values()]
             states += level
         fixed, known = len(states), set(states)
@@ -158,37 +166,50 @@ class FormatAutomaton:
         at, total, found = 0, 0.0, (-math.inf, start)
         for i in range(start, len(text) + 1):
             c = text[i : i + 1]
-            inside = c != "" and c in _CHARACTERS
-            if (not inside or c == ".") and i > start and text[i - 1] != "." and _END in self.steps[at] and self.length in (None, i - start):
+            inside = c != "" and c in self.characters
+            if (not inside or c == ".") and i > start and text[i - 1] != "." and _END in self.steps[at] and i - start >= self.least and (
+                    self.lengths is None or i - start in self.lengths):
                 score = (total + self.steps[at][_END][0]) / (i - start + 1)
                 if score >= self.threshold:
                     found = (score - self.threshold if self.threshold > -math.inf else score), i
-            step = self.steps[at].get(_symbol(i - start, c)) if inside else None
+            step = self.steps[at].get(self._symbol(i - start, c)) if inside else None
             if step is None:
                 break
             total, at = total + step[0], step[1]
         return found
 
 
-def learn_formats(examples: dict[str, list[str]] | None = None) -> dict[str, FormatAutomaton]:
-    labelled = labelled_credentials() if examples is None else examples
-    return {kind: FormatAutomaton(tokens) for kind, tokens in labelled.items()}
+class Formats:
+    """An automaton for each kind of credential, and a pattern for the places where one may start."""
+
+    def __init__(self, examples: dict[str, list[str]]):
+        self.automata = {kind: FormatAutomaton(tokens) for kind, tokens in examples.items() if any(tokens)}
+        tokens = [t for own in examples.values() for t in own if t]
+        first, inside = ("".join(map(re.escape, sorted(chars))) for chars in ({t[0] for t in tokens}, {*LETTERS}.union(*tokens)))
+        # Starts with a random character may be any of the kind.
+        if len({t[0] for t in tokens}) > 20:
+            first = inside
+        self.start = re.compile(f"(?<![A-Za-z0-9_-])[{first}](?=[{inside}]{{{min(map(len, tokens)) - 1}}})") if tokens else re.compile(r"(?!)")
+
+
+def learn_formats(examples: dict[str, list[str]] | None = None) -> Formats:
+    return Formats(labelled_credentials() if examples is None else examples)
 
 
-def find_secrets(text: str | None, formats: dict[str, FormatAutomaton]) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, formats: Formats) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind; offsets are code points."""
     text = text or ""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     done = 0
-    for m in _CANDIDATE.finditer(text):
+    for m in formats.start.finditer(text):
         if m.start() >= done:
-            score, end, kind = max(((*a.find(text, m.start()), kind) for kind, a in formats.items()), default=(-1, 0, ""))
+            score, end, kind = max(((*a.find(text, m.start()), kind) for kind, a in formats.automata.items()), default=(-1, 0, ""))
             if score >= 0:
                 spans.append((kind, m.start(), end))
                 done = end
-    order = {kind: i for i, kind in enumerate([*BASE_KINDS, *formats])}
+    order = {kind: i for i, kind in enumerate([*BASE_KINDS, *formats.automata])}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
 

@@ -6,7 +6,8 @@ without names stands for copies in other case.  Runs of ``WINDOW`` words of both
 are hashed and joined with those of the benchmark; runs of mostly placeholders
 count by their own words.  For each document and item that meet, the words behind
 the placeholders are compared: a question whose values were changed throughout
-still counts, chance runs whose values contradict each other do not.
+still counts, chance runs whose values contradict each other do not.  Runs that
+many different items share, such as a common instruction, tell nothing about any of them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.shingles import window_hashes
@@ -26,8 +27,10 @@ from linewise.llm.storage import RunFolder
 from linewise.sources.tables import load_table
 
 WINDOW = 8
-#: Items of fewer words are too general to tell anything.
+#: Items of fewer words are too general to tell anything amid a text; they count where they fill a line.
 SHORTEST = 4
+#: A run that more than this many different items have is left out, unless an item has no other.
+SHARED = 10
 #: Matching runs that settle an item: this many, or half of a short item's.
 ENOUGH = 6
 
@@ -95,23 +98,34 @@ def window_size(tokens: list[str]) -> int:
     return min(WINDOW, len(tokens))
 
 
+def short_line_keys(lines: list[str]) -> np.ndarray:
+    """One hash for each line of fewer than ``SHORTEST`` words, whatever their case."""
+    found = (_TOKEN.findall(line.lower()) for line in lines if len(line) < 200)
+    return np.array([xxhash.xxh3_64_intdigest("\n".join(tokens)) for tokens in found if 0 < len(tokens) < SHORTEST], np.uint64)
+
+
 def _enough(found: int, total: int) -> bool:
     return found > 0 and 2 * min(found, ENOUGH) >= min(total, 2 * ENOUGH)
 
 
-def shared_windows(text: str, item: str) -> tuple[int, int, bool, bool]:
+def shared_windows(text: str, item: str, shared: list[int] | None = None) -> tuple[int, int, bool, bool]:
     """Runs of ``item`` found in ``text`` with consistent values, runs of ``item``, whether values were changed, and whether the item is held.
 
     Values are consistent if each value behind a placeholder of the item stands
     for one value of the text throughout; runs that contradict those before
     them are not counted.  Enough runs of either kind, or of those with names
-    replaced alone, settle that the text holds the item.
+    replaced alone, settle that the text holds the item.  Runs whose hash is in
+    ``shared`` are left out.
     """
     own, other = _TOKEN.findall(item), _TOKEN.findall(text)
+    if len(own) < SHORTEST:
+        return 1, 1, False, bool(np.isin(short_line_keys([item]), short_line_keys(text.splitlines())).any())
     size = window_size(own)
     # Copies of the item in the text start at different distances; each is judged by itself.
     copies: dict[int, dict[int, bool]] = {}  # distance, place in the item, whether the template with names matches
     wanted = template_runs(own, size)
+    if shared:
+        wanted = tuple(np.where(np.isin(runs, np.array(shared).view(np.uint64)), np.uint64(0), runs) for runs in wanted)
     for named, runs, there in zip((False, True), wanted[::-1], template_runs(other, size)[::-1], strict=True):
         found: dict[int, list[int]] = {}
         for i in np.flatnonzero(np.isin(there, runs[runs != 0])).tolist():
@@ -119,7 +133,7 @@ def shared_windows(text: str, item: str) -> tuple[int, int, bool, bool]:
         for p, h in enumerate(runs.tolist()):
             for i in found.get(h, ()):
                 copies.setdefault(i - p, {})[p] = named
-    total, templates = len(wanted[0]), int(np.count_nonzero(wanted[0]))
+    total, templates = int(np.count_nonzero(wanted[0] | wanted[1])), int(np.count_nonzero(wanted[0]))
     best = (False, 0, False)
     for distance, runs in copies.items():
         values: dict[str, str] = {}
@@ -140,26 +154,33 @@ def shared_windows(text: str, item: str) -> tuple[int, int, bool, bool]:
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, windows, share, changed)`` for each document that holds a benchmark item.
 
-    ``windows`` runs of the item are in the document, ``share`` of all its runs;
-    ``changed`` tells that its numbers, names or units differ.  Documents and items
-    without id or text, and items of fewer than ``SHORTEST`` words, never match.
-    Rows that repeat an id count as one document.
+    ``windows`` runs of the item are in the document, ``share`` of all its runs that few
+    other items have; ``changed`` tells that its numbers, names or units differ.  An item of
+    fewer than ``SHORTEST`` words is held by documents in which it fills a line.  Documents and
+    items without id or words never match.  Rows that repeat an id count as one document.
     """
     folder = RunFolder(docs.sparkSession, "decontamination")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.col("text").cast("string").alias("item"))
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
+        "item_id", F.col("text").cast("string").alias("item"), F.xxhash64(F.col("text").cast("string")).alias("version")).distinct()
 
     def item_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             out = []
             for item in batch:
                 tokens = _TOKEN.findall(item.as_py())
-                hashes = run_keys(tokens, window_size(tokens)) if len(tokens) >= SHORTEST else np.empty(0, np.uint64)
-                out.append({"size": window_size(tokens), "h": np.unique(hashes).view(np.int64).tolist()})
+                short = len(tokens) < SHORTEST
+                hashes = short_line_keys([item.as_py()]) if short else run_keys(tokens, window_size(tokens))
+                out.append({"size": 0 if short else window_size(tokens), "h": np.unique(hashes).view(np.int64).tolist()})
             yield pa.array(out, pa.struct([("size", pa.int32()), ("h", pa.list_(pa.int64()))]))
 
-    known = folder.keep("items", items.select("item_id", F.arrow_udf(item_windows, "struct<size:int,h:array<long>>")("item").alias("w"))
-                        .select("item_id", "w.size", F.explode("w.h").alias("h")))
+    known = folder.keep("items", items.select("item_id", "version", F.arrow_udf(item_windows, "struct<size:int,h:array<long>>")("item").alias("w"))
+                        .select("item_id", "version", "w.size", F.explode("w.h").alias("h")))
+    frequent = known.groupBy("h").agg(F.countDistinct("version").alias("n")).where(F.col("n") > SHARED).select("h", F.lit(True).alias("shared"))
+    marked = known.join(frequent, "h", "left").withColumn("shared", F.coalesce("shared", F.lit(False)))
+    telling = F.min("shared").over(Window.partitionBy("item_id", "version"))  # false if some run is the item's own
+    marked = folder.keep("marked", marked.withColumn("shared", F.col("shared") & ~telling))
+    left_out = marked.where("shared").groupBy("item_id", "version").agg(F.collect_list("h").alias("shared"))  # runs of one item
     sizes = sorted(r[0] for r in known.select("size").distinct().collect())  # at most WINDOW numbers
 
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -167,21 +188,22 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             own = []
             for text in batch:
                 tokens = _TOKEN.findall(text.as_py())
-                own.append(np.concatenate([np.empty(0, np.uint64), *(run_keys(tokens, s) for s in sizes)]).view(np.int64))
+                own.append(np.concatenate([np.empty(0, np.uint64), *(run_keys(tokens, s) if s else short_line_keys(text.as_py().splitlines()) for s in sizes)]).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *own])))
 
     runs = texts.select("doc_id", F.explode(F.arrow_udf(windows, "array<long>")("text")).alias("h"))
-    met = folder.keep("met", runs.join(known.select("h", "item_id"), "h").select("doc_id", "item_id").distinct())
+    met = folder.keep("met", runs.join(marked.where("NOT shared").select("h", "item_id", "version"), "h").select("doc_id", "item_id", "version").distinct())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared_windows(t, i) for t, i in zip(batch["text"].to_pylist(), batch["item"].to_pylist(), strict=True)]
+            found = [shared_windows(*pair) for pair in zip(*(batch[c].to_pylist() for c in ("text", "item", "shared")), strict=True)]
             n, total, changed, held = (pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.bool_())))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["item_id"], n, total, changed], names=["doc_id", "item_id", "windows", "total", "changed"]).filter(held)
 
-    pairs = texts.join(met, "doc_id").join(items, "item_id").select("doc_id", "item_id", "text", "item")
+    compared = items.join(left_out, ["item_id", "version"], "left")
+    pairs = texts.join(met, "doc_id").join(compared, ["item_id", "version"]).select("doc_id", "item_id", "text", "item", "shared")
     judged = pairs.mapInArrow(judge, "doc_id long, item_id long, windows long, total long, changed boolean")
     return judged.groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"), F.max(F.col("windows") / F.col("total")).alias("share"), F.min("changed").alias("changed"))
