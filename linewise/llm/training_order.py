@@ -86,10 +86,12 @@ def write_training_order(
     ``shard`` and ``offset`` in bytes.  Ids take two bytes each if all of ``vocabulary`` fit, else four.  Repeated rows are written as often as they occur.
     """
     spark, width = tokens.sparkSession, 2 if vocabulary <= 1 << 16 else 4
-    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("token_ids") - 1) / length).cast("int")), lambda i: F.struct(
-        i.alias("part"), F.slice("token_ids", i * length + 1, F.lit(length)).alias("ids")))
-    cut = tokens.where("size(token_ids) > 0").select("doc_id", F.explode(parts).alias("s")).select(
-        "doc_id", "s.part", F.size("s.ids").alias("n_tokens"), "s.ids")
+    # A filter on the ids themselves, or one that a plain explode implies, would have Spark encode the texts twice.
+    last = F.floor((F.size("token_ids") - 1) / length).cast("int")
+    parts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    cut = tokens.select("doc_id", "token_ids", F.explode_outer(parts).alias("part")).where("part IS NOT NULL").select(
+        "doc_id", "part", F.slice("token_ids", F.col("part") * length + 1, F.lit(length)).alias("ids")).select(
+        "doc_id", "part", F.size("ids").alias("n_tokens"), "ids")
     kept = folder.keep("sequences", cut).withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
 
     # A sequence's number: the rows of all files before its own, and its row in the file.
