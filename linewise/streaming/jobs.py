@@ -210,13 +210,18 @@ def _add_clock(batch: DataFrame, out_dir: str, number: int, stream: str) -> None
     _maximum(batch.sparkSession, f"{out_dir}/clock", "received_at").add(number, batch.select("received_at"), stream)
 
 
-def _closed(spark: SparkSession, rows: DataFrame | None, out_dir: str, end: str, delay_minutes: int, inclusive: bool) -> DataFrame | None:
-    """Rows whose ``end`` lies ``delay_minutes`` or more (not ``inclusive``: more) before the latest arrival."""
+def _clock(spark: SparkSession, out_dir: str) -> int | None:
+    """The latest arrival time noted so far, in microseconds."""
+    times = _maximum(spark, f"{out_dir}/clock", "received_at").read()
+    return None if times is None else times.select(F.unix_micros("received_at")).first()[0]
+
+
+def _closed(spark: SparkSession, rows: DataFrame | None, out_dir: str, end: str, delay_minutes: int) -> DataFrame | None:
+    """Rows whose ``end`` lies more than ``delay_minutes`` before the latest arrival."""
     if rows is None:
         return None
-    clock = _maximum(spark, f"{out_dir}/clock", "received_at").read().select(F.unix_micros("received_at")).first()[0]
-    waited, limit = F.lit(clock).cast("long") - F.unix_micros(end), delay_minutes * MICROS_PER_MINUTE
-    return rows.where(waited >= limit if inclusive else waited > limit)
+    waited, limit = F.lit(_clock(spark, out_dir)).cast("long") - F.unix_micros(end), delay_minutes * MICROS_PER_MINUTE
+    return rows.where(waited > limit)
 
 
 def _hours(spark: SparkSession, out_dir: str) -> MergedTable:
@@ -226,24 +231,34 @@ def _hours(spark: SparkSession, out_dir: str) -> MergedTable:
 def stream_hourly_logins(
     logins: DataFrame, out_dir: str, seen_dir: str, checkpoint: str, delay_minutes: int = 120, available_now: bool = False
 ) -> StreamingQuery:
-    """Count logins per place and UTC hour; an hour closes ``delay_minutes`` after its end.
+    """Count logins per place and UTC hour; an hour closes ``delay_minutes`` after its end and is then emitted once.
 
     Logins that first arrive once their hour is closed are dropped.  Whether
-    one is late depends on its own ``received_at`` only, not on its batch.
+    one is late depends on its own ``received_at`` only, not on its batch.  The feed
+    has to arrive in order of ``received_at``.  Each batch appends the hours that
+    its arrivals close to the table that :func:`read_hourly_logins` reads.
     """
+    wait = MICROS_PER_HOUR + delay_minutes * MICROS_PER_MINUTE
+
     def publish(new: DataFrame, batch: DataFrame, number: int, stream: str) -> None:
         events = lg.login_events(new).withColumn("hour_start", utc_hour_start("login_ts"))
-        in_time = events.where(micros_between("hour_start", "received_at") < MICROS_PER_HOUR + delay_minutes * MICROS_PER_MINUTE)
+        in_time = events.where(micros_between("hour_start", "received_at") < wait)
         counts = in_time.groupBy("login_place", "hour_start").agg(F.count(F.lit(1)).alias("logins"))
-        _hours(batch.sparkSession, out_dir).add(number, counts, stream)
+        spark, hours = batch.sparkSession, _hours(batch.sparkSession, out_dir)
+        hours.add(number, counts, stream)
+        # The clock moves on last: a batch that is repeated after a crash finds the same hours to emit.
+        before, latest = _clock(spark, out_dir), batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        closes = F.unix_micros("hour_start") + wait
+        closed = (closes <= F.lit(latest).cast("long")) & ((closes > before) if before is not None else F.lit(True))
+        _appended(spark, f"{out_dir}/emitted").add(number, hours.read().where(F.coalesce(closed, F.lit(False))), stream)
         _add_clock(batch, out_dir, number, stream)
 
     return _each_new_login(logins, seen_dir, checkpoint, available_now, publish)
 
 
-def read_hourly_logins(spark: SparkSession, out_dir: str, delay_minutes: int = 120) -> DataFrame | None:
-    """``login_place, hour_start, logins`` of the hours closed by the latest arrival."""
-    return _closed(spark, _hours(spark, out_dir).read(), out_dir, "hour_start", 60 + delay_minutes, inclusive=True)
+def read_hourly_logins(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """``login_place, hour_start, logins`` of the hours emitted so far."""
+    return read_appended(spark, f"{out_dir}/emitted")
 
 
 def _sessions(spark: SparkSession, out_dir: str, gap_minutes: int) -> MergedTable:
@@ -264,5 +279,5 @@ def stream_login_sessions(
 
 def read_login_sessions(spark: SparkSession, out_dir: str, gap_minutes: int = 30, delay_minutes: int = 72 * 60) -> DataFrame | None:
     """Sessions that ended more than the gap and the feed's longest delay before the latest arrival."""
-    sessions = _closed(spark, _sessions(spark, out_dir, gap_minutes).read(), out_dir, "session_end", gap_minutes + delay_minutes, inclusive=False)
+    sessions = _closed(spark, _sessions(spark, out_dir, gap_minutes).read(), out_dir, "session_end", gap_minutes + delay_minutes)
     return None if sessions is None else sessions.withColumn("places", F.size("places").cast("long"))

@@ -131,3 +131,20 @@ def test_hours_and_sessions_do_not_depend_on_batches(spark, odd_dir, workdir, fi
     ).collect() if e.at < (e.hour + 3) * 3_600_000_000 and (e.hour + 3) * 3_600_000_000 <= latest)
     got = jobs.read_hourly_logins(spark, f"{workdir}/h").select("login_place", F.floor(F.unix_seconds("hour_start") / 3600), "logins")
     assert {(p, h): n for p, h, n in got.collect()} == hours and hours
+
+
+def test_each_hour_is_emitted_once_as_it_closes(spark, odd_dir, workdir):
+    logins = load_table(spark, odd_dir, "logins").select(*LOGIN_COLUMNS)
+    numbered = logins.withColumn("s", F.ntile(4).over(Window.orderBy("received_at", "login_id"))).persist()
+    events = login_events(login_dedup(logins)).select(
+        "login_place", F.floor(F.unix_micros("login_ts") / 3_600_000_000).alias("hour"), F.unix_micros("received_at").alias("at")).collect()
+    for i in range(1, 5):
+        arrived = numbered.where(F.col("s") == i).drop("s")
+        arrived.coalesce(1).write.parquet(f"{workdir}/in/s{i}")
+        latest = arrived.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        stream = jobs.table_stream(spark, f"{workdir}/in", logins.schema)
+        jobs.stream_hourly_logins(stream, f"{workdir}/h", f"{workdir}/seen", f"{workdir}/c", available_now=True).awaitTermination()
+        want = Counter((e.login_place, e.hour) for e in events if e.at < (e.hour + 3) * 3_600_000_000 <= latest)
+        got = jobs.read_hourly_logins(spark, f"{workdir}/h").select("login_place", F.floor(F.unix_seconds("hour_start") / 3600), "logins").collect()
+        assert len(got) == len(want) and {(p, h): n for p, h, n in got} == want
+    numbered.unpersist()
