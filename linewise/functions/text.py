@@ -71,3 +71,12 @@ def split_lines(content: Column | str) -> Column:
 def is_marker_path(path: Column | str) -> Column:
     """True for paths with a segment starting with ``_`` or ``.``."""
     return _col(path).rlike(MARKER_SEGMENT_PATTERN)
+
+
+# Java regular expression for leading or trailing Unicode white space.
+EDGE_BLANKS = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+
+
+def trim_white(c: str) -> Column:
+    """A text column without white space at its ends."""
+    return F.regexp_replace(F.col(c), EDGE_BLANKS, "")

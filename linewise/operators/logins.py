@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewise.functions.text import trim_white
 from linewise.functions.times import (
     MICROS_PER_MINUTE,
     micros_between,
@@ -25,14 +26,6 @@ from linewise.operators.sequences import BUCKET, time_bucket, with_previous
 
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
 
-# Java regular expression for leading or trailing Unicode white space.
-EDGE_BLANKS = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
-
-
-def trim_white(c: str) -> F.Column:
-    return F.regexp_replace(F.col(c), EDGE_BLANKS, "")
-
-
 def login_dedup(logins: DataFrame) -> DataFrame:
     """One row per ``login_id`` with the values of its earliest arrival.
 
@@ -207,6 +200,28 @@ def login_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions.withColumn("places", F.size("places").cast("long"))
 
 
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per UTC day the most sessions open at one moment, and when first: ``day, sessions, peak, peak_at``.
+
+    A session is open from its start to its end, both included, and on every day it
+    touches.  Sessions shrink to one row per moment at which any opens or closes;
+    login times are whole minutes, so a day has at most 1,440 of these.
+    """
+    first, last = utc_day("session_start"), utc_day("session_end")
+    daily = sessions.select("session_start", "session_end", last.alias("last"), F.explode(F.sequence(first, last)).alias("day"))
+    midnight = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400)
+    closes = F.when(F.col("day") == F.col("last"), F.struct(F.col("session_end").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    opens = F.struct(F.greatest("session_start", midnight).alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    moments = daily.select("day", F.inline(F.array_compact(F.array(opens, closes)))).groupBy("day", "at").agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    until = Window.partitionBy("day").orderBy("at")
+    # What closes at a moment is still open then.
+    still = F.sum("opened").over(until) - F.sum("closed").over(until) + F.col("closed")
+    return moments.withColumn("open", still).groupBy("day").agg(
+        F.sum("opened").alias("sessions"), F.max("open").alias("peak"),
+        F.max_by("at", F.struct("open", -F.unix_micros("at"))).alias("peak_at"))
+
+
 def late_logins(events: DataFrame, max_delay_minutes: int = 60) -> DataFrame:
     """Events delivered more than ``max_delay_minutes`` after they happened."""
     late = micros_between("login_ts", "received_at") > max_delay_minutes * 60_000_000

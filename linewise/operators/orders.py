@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.functions.text import trim_white
 from linewise.operators.core import top_n_per_group, top_per_group
 
 
@@ -134,6 +135,38 @@ def products_bought_together(lines: DataFrame, part_size: int = 200) -> DataFram
             .select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift")))
 
 
+def product_neighbours(bought: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` products most like each product: ``product, neighbour, likeness``.
+
+    ``bought`` has one row per ``user_id`` and ``product``.  The likeness of two products
+    is the share of users with both among those with at least one; ties go to the
+    product that sorts first.
+    """
+    met = products_bought_together(bought.withColumnRenamed("user_id", "order_id"))
+    likeness = F.col("orders") / (F.col("orders_a") + F.col("orders_b") - F.col("orders"))
+    sides = [F.struct(F.col(a).alias("product"), F.col(b).alias("neighbour")) for a, b in (("product_a", "product_b"), ("product_b", "product_a"))]
+    both = met.select(likeness.alias("likeness"), F.inline(F.array(*sides)))
+    return top_n_per_group(both, "product", [F.col("likeness").desc(), F.col("neighbour").asc()], n).select("product", "neighbour", "likeness")
+
+
+def product_recommendations(lines: DataFrame, n: int = 10, neighbours: int = 20) -> DataFrame:
+    """Up to ``n`` products for each buyer that they have not bought: ``user_id, rank, product, score``.
+
+    A product scores the sum of its likeness to those of the buyer's products that
+    have it among their ``neighbours``.  Names compare trimmed and lower-cased.  Each
+    purchase meets one row with all neighbours of its product, so the join
+    does not multiply rows before its shuffle.
+    """
+    bought = lines.select("user_id", F.lower(trim_white("product")).alias("product")).where("product <> ''").distinct()
+    like = product_neighbours(bought, neighbours).groupBy("product").agg(
+        F.collect_list(F.struct(F.col("neighbour").alias("product"), F.col("likeness").alias("score"), F.lit(False).alias("owned"))).alias("like"))
+    own = F.struct("product", F.lit(0.0).alias("score"), F.lit(True).alias("owned"))
+    offers = bought.join(like, "product", "left").select("user_id", F.inline(F.concat(F.array(own), F.coalesce("like", F.array()))))
+    scores = offers.groupBy("user_id", "product").agg(F.sum("score").alias("score"), F.max("owned").alias("owned")).where("NOT owned")
+    ranked = top_n_per_group(scores, "user_id", [F.round("score", 9).desc(), F.col("product").asc()], n)
+    return ranked.select("user_id", F.col("rank").cast("int"), "product", "score")
+
+
 def order_line_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be priced, with the first reason that applies."""
     reason = (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.phone import phone_digits, phone_region
-from linewise.functions.times import utc_day, utc_hour_start
+from linewise.functions.times import utc_day, utc_hour_start, utc_month
 from linewise.operators.core import top_n_per_group
 
 FLOW_COLUMNS = ("flow_id", "phone", "flow", "ts")
@@ -65,6 +65,36 @@ def dedup_flows(flows: DataFrame) -> DataFrame:
     return flows.select(*FLOW_COLUMNS).dropDuplicates(["flow_id"])
 
 
+def allowance_crossings(flows: DataFrame, allowance: int = 1_000_000) -> DataFrame:
+    """The record with which each number exceeds its allowance of a UTC month, if it does.
+
+    Columns: ``phone, month, flow_id, crossed_at, used, month_flow``; ``used`` is the
+    running total with that record.  ``flows`` holds each record once; those without
+    number or traffic do not count.  Totals per hour first tell in which hours the
+    allowance can run out, and only the records of these are put in order, hour by
+    hour.  So a very busy number is spread over tasks.
+    """
+    used = flows.where("phone IS NOT NULL AND flow IS NOT NULL").select(
+        "phone", utc_hour_start("ts").alias("hour"), "ts", "flow_id", F.col("flow").cast("decimal(20,0)").alias("flow"))
+    hours = used.groupBy("phone", "hour").agg(F.sum("flow").alias("total"), F.sum(F.greatest("flow", F.lit(0))).alias("rise"))
+    month = Window.partitionBy("phone", "month")
+    earlier = month.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("month", utc_month("hour")).select(
+        "phone", "month", "hour", "total", "rise", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"),
+        F.sum("total").over(month).alias("month_flow"))
+    # Negative traffic can hide a crossing within an hour, so hours count up to the first that ends above the allowance.
+    above = F.min(F.when(F.col("before") + F.col("total") > allowance, F.col("hour"))).over(month)
+    possible = hours.withColumn("above", above).where(
+        (F.col("before") + F.col("rise") > allowance) & (F.col("above").isNull() | (F.col("hour") <= F.col("above"))))
+
+    running = F.sum("flow").over(Window.partitionBy("phone", "hour").orderBy("ts", "flow_id").rowsBetween(Window.unboundedPreceding, 0))
+    over = used.join(possible.select("phone", "hour", "month", "before", "month_flow"), ["phone", "hour"]).select(
+        "phone", "month", "flow_id", F.col("ts").alias("crossed_at"), (F.col("before") + running).cast("decimal(38,0)").alias("used"),
+        F.col("month_flow").cast("decimal(38,0)").alias("month_flow")).where(F.col("used") > allowance)
+    return over.groupBy("phone", "month").agg(F.min_by(
+        F.struct("flow_id", "crossed_at", "used", "month_flow"), F.struct("crossed_at", "flow_id")).alias("first")).select("phone", "month", "first.*")
+
+
 def flow_quarantine(flows: DataFrame, min_digits: int = 11) -> DataFrame:
     """Records unfit for billing, with the first reason that applies."""
     reason = (

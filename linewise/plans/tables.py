@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators import logins as lg
 from linewise.operators import orders, phones
+from linewise.operators.profile import profile_columns
 from linewise.operators.upsert import latest_table
 from linewise.sources.scratch import new_run_dir
 from linewise.sources.tables import load_table
@@ -64,6 +65,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.products_bought_together(load_table(spark, data_dir, "order_lines"))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each buyer, by what buyers of their products also bought."""
+    return orders.product_recommendations(load_table(spark, data_dir, "order_lines"))
+
+
 def away_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable logins from a place other than the user's home place."""
     dedup = login_dedup(spark, data_dir)
@@ -110,6 +116,11 @@ def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.login_sessions(login_events(spark, data_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day the most login sessions open at one moment, and when that was first so."""
+    return lg.peak_concurrent_sessions(login_sessions(spark, data_dir))
+
+
 def late_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login events delivered more than an hour after they happened."""
     return lg.late_logins(login_events(spark, data_dir))
@@ -235,6 +246,11 @@ def phone_flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return phones.flow_quarantine(load_table(spark, data_dir, "phone_flows"))
 
 
+def phone_allowance_crossings(spark: SparkSession, data_dir: str, allowance: int = 1_000_000) -> DataFrame:
+    """When each number used up its monthly data allowance (in bytes)."""
+    return phones.allowance_crossings(phone_flow_dedup(spark, data_dir), allowance)
+
+
 def approx_flow_quantiles_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of traffic per region."""
     return phones.flow_quantiles_per_region(_labelled(spark, data_dir))
@@ -245,6 +261,12 @@ def approx_daily_distinct_phones(spark: SparkSession, data_dir: str) -> DataFram
     return phones.daily_distinct_phones(load_table(spark, data_dir, "phone_flows"))
 
 
+def record_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and value range of every column of the record tables, to judge a delivery."""
+    names = ("logins", "order_items", "order_lines", "phone_flows")
+    return profile_columns({name: load_table(spark, data_dir, name) for name in names})
+
+
 def login_upsert_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the table ``target``, keyed by ``login_id``, the latest arrival winning.
 
