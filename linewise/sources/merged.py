@@ -66,10 +66,15 @@ class MergedTable:
                 live.append(part)
         return live
 
+    def stored(self) -> DataFrame | None:
+        """What the batches added, not brought together; None before the first batch."""
+        live = [p.path for writer in _folders(self.spark, self.path) for p in self.parts(writer)]
+        return self.spark.read.parquet(*live) if live else None
+
     def read(self) -> DataFrame | None:
         """The table's current rows; None before the first batch."""
-        live = [p.path for writer in _folders(self.spark, self.path) for p in self.parts(writer)]
-        return self.merge(self.spark.read.parquet(*live)) if live else None
+        rows = self.stored()
+        return None if rows is None else self.merge(rows)
 
     def add(self, batch: int, rows: DataFrame, writer: str = "rows") -> bool:
         """Add ``rows`` as batch number ``batch`` of ``writer``; False if that is done already.

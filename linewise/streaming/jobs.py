@@ -216,14 +216,6 @@ def _clock(spark: SparkSession, out_dir: str) -> int | None:
     return None if times is None else times.select(F.unix_micros("received_at")).first()[0]
 
 
-def _closed(spark: SparkSession, rows: DataFrame | None, out_dir: str, end: str, delay_minutes: int) -> DataFrame | None:
-    """Rows whose ``end`` lies more than ``delay_minutes`` before the latest arrival."""
-    if rows is None:
-        return None
-    waited, limit = F.lit(_clock(spark, out_dir)).cast("long") - F.unix_micros(end), delay_minutes * MICROS_PER_MINUTE
-    return rows.where(waited > limit)
-
-
 def _hours(spark: SparkSession, out_dir: str) -> MergedTable:
     return _summed(spark, f"{out_dir}/hours", ["login_place", "hour_start"], ["logins"])
 
@@ -265,19 +257,50 @@ def _sessions(spark: SparkSession, out_dir: str, gap_minutes: int) -> MergedTabl
     return MergedTable(spark, f"{out_dir}/sessions", lambda pieces: lg.join_pieces(pieces, gap_minutes))
 
 
+SESSION = ("user_id", "session_start", "session_end", "logins", "places")
+
+
+def _emitted_sessions(spark: SparkSession, out_dir: str) -> MergedTable:
+    """Sessions with ``change``: 1 where a batch emits one, -1 where it takes one back."""
+    return MergedTable(spark, f"{out_dir}/emitted", lambda rows: rows.groupBy(*SESSION).agg(F.sum("change").alias("change")).where("change <> 0"))
+
+
 def stream_login_sessions(
-    logins: DataFrame, out_dir: str, seen_dir: str, checkpoint: str, gap_minutes: int = 30, available_now: bool = False
+    logins: DataFrame, out_dir: str, seen_dir: str, checkpoint: str, gap_minutes: int = 30, delay_minutes: int = 72 * 60,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep each user's sessions current; a login that comes late extends or joins the sessions it touches."""
+    """Emit each user's sessions once they are closed, and correct them where a login comes later still.
+
+    A session closes when a login arrives more than the gap and ``delay_minutes``, the
+    feed's longest delay, after its end.  Each batch appends the sessions that its
+    arrivals close to the table that :func:`read_login_sessions` reads.  A late
+    login that changes emitted sessions takes these back and emits what they have
+    become.  Only users with new logins or a session about to close are looked at.
+    """
+    wait = (gap_minutes + delay_minutes) * MICROS_PER_MINUTE
+
     def publish(new: DataFrame, batch: DataFrame, number: int, stream: str) -> None:
-        pieces = lg.session_pieces(lg.login_events(new), gap_minutes)
-        _sessions(batch.sparkSession, out_dir, gap_minutes).add(number, pieces, stream)
+        spark, events = batch.sparkSession, lg.login_events(new)
+        sessions, emitted = _sessions(batch.sparkSession, out_dir, gap_minutes), _emitted_sessions(batch.sparkSession, out_dir)
+        sessions.add(number, lg.session_pieces(events, gap_minutes), stream)
+        # The clock moves on last: a batch that is repeated after a crash finds the same sessions to emit.
+        before, latest = _clock(spark, out_dir), batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        if latest is None:
+            return
+        closed = F.col("session_end") < F.timestamp_micros(F.lit(latest - wait))
+        closes = closed if before is None else closed & (F.col("session_end") >= F.timestamp_micros(F.lit(before - wait)))
+        users = events.select("user_id").union(sessions.stored().where(closes).select("user_id")).distinct()
+        changes = sessions.read().where(closed).withColumn("places", F.size("places").cast("long")).select(*SESSION, F.lit(1).alias("change"))
+        known = emitted.read()
+        if known is not None:
+            changes = changes.union(known.select(*SESSION, F.lit(-1).alias("change")))
+        emitted.add(number, changes.join(users, "user_id", "left_semi"), stream)
         _add_clock(batch, out_dir, number, stream)
 
     return _each_new_login(logins, seen_dir, checkpoint, available_now, publish)
 
 
-def read_login_sessions(spark: SparkSession, out_dir: str, gap_minutes: int = 30, delay_minutes: int = 72 * 60) -> DataFrame | None:
-    """Sessions that ended more than the gap and the feed's longest delay before the latest arrival."""
-    sessions = _closed(spark, _sessions(spark, out_dir, gap_minutes).read(), out_dir, "session_end", gap_minutes + delay_minutes)
-    return None if sessions is None else sessions.withColumn("places", F.size("places").cast("long"))
+def read_login_sessions(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """``user_id, session_start, session_end, logins, places`` of the sessions emitted so far, as corrected."""
+    emitted = _emitted_sessions(spark, out_dir).read()
+    return None if emitted is None else emitted.select(*SESSION)

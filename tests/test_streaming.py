@@ -148,3 +148,37 @@ def test_each_hour_is_emitted_once_as_it_closes(spark, odd_dir, workdir):
         got = jobs.read_hourly_logins(spark, f"{workdir}/h").select("login_place", F.floor(F.unix_seconds("hour_start") / 3600), "logins").collect()
         assert len(got) == len(want) and {(p, h): n for p, h, n in got} == want
     numbered.unpersist()
+
+
+def test_sessions_are_emitted_as_they_close_and_corrected(spark, workdir):
+    start = dt.datetime(2024, 5, 1, 8, 0)
+
+    def login(number, user, minute, hours_late):
+        at = start + dt.timedelta(minutes=minute)
+        return (number, user, f"{at:%Y/%m/%d %H:%M}", "FR", start + dt.timedelta(hours=hours_late))
+
+    # A made-up feed: login 5 joins two sessions that are out already, and login 1 comes twice.
+    arrivals = [
+        [login(1, "u1", 0, 1), login(2, "u1", 50, 1), login(3, "u2", 0, 1)],
+        [login(4, "u3", 5000, 84)],
+        [login(5, "u1", 25, 85), login(1, "u1", 0, 85)],
+        [login(6, "u3", 5010, 300)],
+    ]
+    schema, rows = spark.createDataFrame([], LOGIN_SCHEMA).schema, []
+    seen, written = [], []
+    for i, arrived in enumerate(arrivals):
+        _feed(spark, f"{workdir}/in/s{i}", arrived)
+        rows += arrived
+        jobs.stream_login_sessions(jobs.table_stream(spark, f"{workdir}/in", schema), f"{workdir}/s", f"{workdir}/seen", f"{workdir}/c",
+                                   available_now=True).awaitTermination()
+        got = jobs.read_login_sessions(spark, f"{workdir}/s").collect()
+        latest = max(r[4] for r in rows)
+        sessions = login_sessions(login_events(login_dedup(spark.createDataFrame(rows, LOGIN_SCHEMA)))).collect()
+        want = {tuple(r) for r in sessions if latest - r.session_end > dt.timedelta(hours=72, minutes=30)}
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+        seen.append(len(got))
+        changes = jobs._emitted_sessions(spark, f"{workdir}/s").stored().groupBy("change").count().collect()
+        written.append({r.change: r["count"] for r in changes})
+    assert seen == [0, 3, 2, 3]
+    # What stays the same is not written again.
+    assert written == [{}, {1: 3}, {1: 4, -1: 2}, {1: 5, -1: 2}]
