@@ -29,11 +29,12 @@ CELLS, GROWTH = 16, 8
 STEPS = 7
 #: Most ranges of ids that the search for neighbours makes, and rows it wants in each.
 RANGES, RANGE_ROWS = 1 << 18, 256
+#: Limits between ranges are quantiles of the ids, in LIMITS groups of as many.
+LIMITS = 32
 #: The fingerprint of a text without words.
 EMPTY = "0" * 32
 
 
-
 def digests(text: Column) -> Column:
     """The distinct digests of the word runs of each paragraph."""
     runs = F.regexp_extract_all(text, F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % RUN), F.lit(0))
@@ -125,6 +126,40 @@ def differences(rows: DataFrame, folder: RunFolder) -> DataFrame:
             return found
 
 
+def id_ranges(docs: DataFrame) -> Column | None:
+    """The number of the range that ``doc_id`` lies in, rising with it; None if no row has an id.
+
+    Quantiles of the ids are the limits of up to ``LIMITS * LIMITS`` ranges, so that each
+    holds about as many rows however the ids are spread.  In large tables each of
+    these is cut further, into ranges of equal width.
+    """
+    steps = [i / LIMITS**2 for i in range(LIMITS**2)] + [1.0]
+    found = docs.agg(F.count("doc_id").alias("n"), F.percentile_approx("doc_id", steps, 10 * LIMITS**2).alias("limits")).first()
+    if not found.n:
+        return None
+    wanted = -(-found.n // RANGE_ROWS)
+    limits = found.limits[:-1:max(1, LIMITS**2 // wanted)]
+    groups = [limits[i : i + LIMITS] for i in range(0, len(limits), LIMITS)]
+
+    def last_below(places: Column) -> Column:
+        """How many limits after the first are not above the id."""
+        return F.size(F.filter(places, lambda low: low <= F.col("doc_id"))) - 1
+
+    def longs(values: list[int]) -> Column:
+        return F.array(*(F.lit(v).cast("long") for v in values))
+
+    group = F.greatest(last_below(longs([g[0] for g in groups])), F.lit(0))
+    place = F.greatest(last_below(F.get(F.array(*(longs(g) for g in groups)), group)), F.lit(0))
+    number = F.when(F.col("doc_id").isNotNull(), (group * LIMITS + place).cast("long"))
+    cuts = min(RANGES // LIMITS**2, wanted // len(limits))
+    if cuts < 2:
+        return number
+    ends = longs([*limits[1:], found.limits[-1] + 1])
+    low, high = (F.get(x, number.cast("int")).cast("decimal(20,0)") for x in (longs(limits), ends))
+    inside = F.floor((F.col("doc_id") - low) * cuts / F.greatest(high - low, F.lit(1))).cast("long")
+    return F.when(number.isNotNull(), number * cuts + F.least(F.greatest(inside, F.lit(0)), F.lit(cuts - 1)))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add to each row of ``docs`` a struct ``next``: ``columns`` of the row with the next smaller ``doc_id``.
 
@@ -132,13 +167,10 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     ids are cut into ranges; the first row of each is also sent to the range
     before it, so one shuffle brings all neighbours together.
     """
-    span = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
-    if not span.n:
+    part = id_ranges(docs)
+    if part is None:
         kind = docs.select(F.struct(*columns)).schema[0].dataType
         return docs.withColumn("next", F.lit(None).cast(kind))
-    ids = span.high - span.low + 1
-    width = max(1, ids * RANGE_ROWS // span.n, -(-ids // RANGES))
-    part = F.floor((F.col("doc_id") - span.low) / F.lit(width).cast("decimal(20,0)")).cast("long")
     tops = docs.where("doc_id IS NOT NULL").groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id"))
     above = F.lead("part").over(Window.orderBy("part"))  # at most RANGES rows
     lowest = F.min("part").over(Window.orderBy("part"))
