@@ -160,15 +160,17 @@ def id_ranges(docs: DataFrame) -> Column | None:
     return F.when(number.isNotNull(), number * cuts + F.least(F.greatest(inside, F.lit(0)), F.lit(cuts - 1)))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], **added: Column) -> DataFrame:
     """Add to each row of ``docs`` a struct ``next``: ``columns`` of the row with the next smaller ``doc_id``.
 
     After the smallest id comes the largest.  Rows without id have no next row.  The
     ids are cut into ranges; the first row of each is also sent to the range
-    before it, so one shuffle brings all neighbours together.
+    before it, so one shuffle brings all neighbours together.  Columns ``added`` to
+    ``docs`` are worked out after it and so need not be shuffled.
     """
     part = id_ranges(docs)
     if part is None:
+        docs = docs.withColumns(added)
         kind = docs.select(F.struct(*columns)).schema[0].dataType
         return docs.withColumn("next", F.lit(None).cast(kind))
     tops = docs.where("doc_id IS NOT NULL").groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id"))
@@ -177,7 +179,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     tops = tops.select("doc_id", F.coalesce(above, lowest).alias("also"))
     places = F.array_compact(F.array(F.struct(F.coalesce(part, -1 - F.pmod(F.xxhash64("text"), F.lit(RANGES))).alias("part"), F.lit(False).alias("guest")),
                                      F.when(F.col("also").isNotNull(), F.struct(F.col("also").alias("part"), F.lit(True).alias("guest")))))
-    dealt = docs.join(F.broadcast(tops), "doc_id", "left").withColumn("place", F.explode(places))
+    dealt = docs.join(F.broadcast(tops), "doc_id", "left").withColumn("place", F.explode(places)).repartition("place.part").withColumns(added)
     order = Window.partitionBy("place.part").orderBy("place.guest", F.desc("doc_id"))
     following = F.lead(F.struct(*columns)).over(order)
     return dealt.withColumn("next", F.when(F.col("doc_id").isNotNull(), following)).where("NOT place.guest").drop("place", "also")
@@ -193,7 +195,7 @@ def edited_versions(docs: DataFrame) -> DataFrame:
     """
     folder = RunFolder(docs.sparkSession, "fingerprints")
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    own = with_next(own.withColumn("digests", digests(F.col("text"))), ["text", "digests"])
+    own = with_next(own, ["text", "digests"], digests=digests(F.col("text")))
     size = F.char_length("text")
     cut = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), cut))
