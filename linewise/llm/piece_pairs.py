@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import codecs
 import os
-from itertools import chain, islice
+import random
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,9 +26,10 @@ from linewise.sources.tables import load_table
 
 #: How the vocabulary writes a space.
 SPACE = "▁"
-#: Pairs of pieces that a worker remembers, and texts that are encoded together.
+#: Pairs of pieces that a worker remembers, texts that are encoded together, and characters that are split together.
 REMEMBERED = 1 << 20
 GROUP = 2000
+CHARACTERS = 1 << 19
 NEVER = 1 << 30
 
 # Kinds of pieces in a model file.
@@ -52,6 +52,58 @@ def read_pieces(path: str) -> list[tuple[str, float, int]]:
     return [(p.piece, p.score, p.type) for p in model.pieces]
 
 
+class Prefixes:
+    """Finds the longest of many words that starts at each character of a text, for all characters at once.
+
+    Each beginning of a word has a row of cells, one per character that can follow.  The
+    rows lie over each other in one table; ``owner`` tells whose a cell is.
+    """
+
+    def __init__(self, words: dict[str, int]):
+        code = {c: i for i, c in enumerate(sorted({c for word in words for c in word}), 1)}
+        self.codes = np.zeros(0x110000, np.int32)
+        self.codes[[ord(c) for c in code]] = list(code.values())
+        follow: dict[str, list[str]] = {"": []}
+        for begun in {word[:n] for word in words for n in range(1, len(word) + 1)}:
+            follow.setdefault(begun[:-1], []).append(begun)
+
+        size = 1 << (4 * sum(map(len, follow.values())) + len(code) + 1).bit_length()
+        used, starts, rng = bytearray(size + len(code) + 1), {}, random.Random(1)
+        taken: set[int] = set()
+        for begun, longer in sorted(follow.items(), key=lambda f: (-len(f[1]), f[0])):
+            own = [code[b[-1]] for b in longer]
+            start = rng.randrange(size)
+            while start in taken or any(used[start + c] for c in own):
+                start = rng.randrange(size)
+            taken.add(start)
+            starts[begun] = start
+            for c in own:
+                used[start + c] = 1
+        self.first = starts[""]
+        self.owner, self.next, self.word = (np.full(len(used), -1, np.int32) for _ in range(3))
+        for begun, longer in follow.items():
+            for b in longer:
+                cell = starts[begun] + code[b[-1]]
+                self.owner[cell], self.next[cell], self.word[cell] = starts[begun], starts.get(b, -1), words.get(b, -1)
+
+    def longest(self, letters: np.ndarray, none: int) -> np.ndarray:
+        """The number of the longest word at each of ``letters``, ``none`` where no word starts."""
+        codes, found = np.append(self.codes[letters], 0), np.full(len(letters), none)
+        for begin in range(0, len(letters), 1 << 15):
+            at = np.arange(begin, min(begin + (1 << 15), len(letters)))
+            row, last = np.full(len(at), self.first, np.int32), at
+            while len(at):
+                cell = row + codes[last]
+                on = np.flatnonzero(self.owner[cell] == row)
+                at, last, cell = at[on], last[on] + 1, cell[on]
+                word, row = self.word[cell], self.next[cell]
+                ends = np.flatnonzero(word >= 0)
+                found[at[ends]] = word[ends]
+                on = np.flatnonzero(row >= 0)
+                at, last, row = at[on], last[on], row[on]
+        return found
+
+
 class PiecePairs:
     """Encoder and decoder for one vocabulary.
 
@@ -66,14 +118,12 @@ class PiecePairs:
         self.n_pieces, self.alone = len(pieces), len(pieces) + len(extra)
         self.gap = next(c for c in map(chr, range(1 << 16)) if c not in symbols)
 
-        self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.finder = Prefixes(symbols)
         self.sizes, self.prefixes = np.zeros(self.alone + 1, np.int64), np.full(self.alone + 1, -1)
         self.sizes[self.alone] = 1
         for text, i in symbols.items():
-            self.finder.add_word(text, i)
             self.sizes[i] = len(text)
             self.prefixes[i] = next((symbols[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in symbols), -1)
-        self.finder.make_automaton()
         inside = {ord(a) << 21 | ord(b) for piece in normal for a, b in zip(piece, piece[1:])}
         self.neighbours = np.array(sorted(inside), np.int64)
         self.cuts_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in normal)
@@ -138,15 +188,6 @@ class PiecePairs:
             self.seen[place[new][at]], self.fitting[place[new][at]] = pairs[new][at], found
         return fitting | (right == self.alone)
 
-    def longest_matches(self, text: str) -> np.ndarray:
-        """The longest symbol that starts at each character."""
-        longest = np.full(len(text), self.alone)
-        found = chain.from_iterable(self.finder.iter(text))
-        while len(some := np.fromiter(islice(found, 1 << 20), np.int64)):
-            last, symbol = some.reshape(-1, 2).T
-            longest[last - self.sizes[symbol] + 1] = symbol  # matches come by their ends, so the longest is the last
-        return longest
-
     def split(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and how many each has.
 
@@ -155,7 +196,7 @@ class PiecePairs:
         """
         text = self.gap.join([*texts, ""])
         letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-        longest = np.append(self.longest_matches(text), -1)
+        longest = np.append(self.finder.longest(letters, self.alone), -1)
         pairs = letters[:-1] << 21 | letters[1:]
         inside = self.neighbours[np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)] == pairs
         at = np.append(0, np.flatnonzero(~inside) + 1)[: len(letters)]
@@ -198,6 +239,13 @@ class PiecePairs:
         until = np.append(0, np.cumsum(sizes))[np.searchsorted(at, np.append(0, ends))]
         return ids, np.diff(until)
 
+    def split_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`split`, but a part of the texts at a time, so that memory does not follow their number."""
+        group = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        ids, sizes = zip(*(self.split(texts[a:b]) for a, b in zip(cuts, cuts[1:])))
+        return np.concatenate([i.astype(np.int32) for i in ids]), np.concatenate(sizes)
+
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, between the ids that begin and end a text.
 
@@ -217,7 +265,7 @@ class PiecePairs:
                 spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
                 cut[spaces] = np.diff(spaces, prepend=-3) != 3
             cut[ends] = True
-            found = look_up(data, np.flatnonzero(cut), ends, self.split)
+            found = look_up(data, np.flatnonzero(cut), ends, self.split_all)
         ends = found.offsets.to_numpy()
         ids = np.insert(found.values.to_numpy(), np.repeat(ends, 2)[1:-1], np.tile([self.begin, self.end], len(texts)))
         return pa.ListArray.from_arrays(pa.array(ends + 2 * np.arange(len(ends), dtype=np.int32)), pa.array(ids.astype(np.int32)))

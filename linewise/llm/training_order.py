@@ -14,7 +14,6 @@ vocabulary fits, four otherwise, and a line end.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,13 +85,25 @@ def write_training_order(
     ``shard`` and ``offset`` in bytes.  Ids take two bytes each if all of ``vocabulary`` fit, else four.  Repeated rows are written as often as they occur.
     """
     spark, width = tokens.sparkSession, 2 if vocabulary <= 1 << 16 else 4
-    # A filter on the ids themselves, or one that a plain explode implies, would have Spark encode the texts twice.
-    last = F.floor((F.size("token_ids") - 1) / length).cast("int")
-    parts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    cut = tokens.select("doc_id", "token_ids", F.explode_outer(parts).alias("part")).where("part IS NOT NULL").select(
-        "doc_id", "part", F.slice("token_ids", F.col("part") * length + 1, F.lit(length)).alias("ids")).select(
-        "doc_id", "part", F.size("ids").alias("n_tokens"), "ids")
-    kept = folder.keep("sequences", cut).withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+
+    def sequences(lists: pa.Array) -> pa.Array:
+        """The sequences of each list, as bytes; the last one ends with the list."""
+        ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        if ids.max(initial=0) >= vocabulary:
+            raise ValueError(f"token id {ids.max()} is not below the vocabulary's size {vocabulary}")
+        parts = -(-sizes // length)
+        stops = np.append(0, np.cumsum(parts))
+        part = np.arange(stops[-1]) - np.repeat(stops[:-1], parts) + 1
+        ends = np.repeat(np.cumsum(sizes) - sizes, parts) + np.minimum(part * length, np.repeat(sizes, parts))
+        ends = pa.array(np.append(0, ends * width).astype(np.int32))
+        cut = pa.Array.from_buffers(pa.binary(), stops[-1], [None, ends.buffers()[1], pa.py_buffer(ids.astype(f"<u{width}"))])
+        return pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), cut)
+
+    # The ids are cut where they are made, so that they leave the worker only once and packed.  A plain explode
+    # implies a filter, for which Spark would encode the texts twice.
+    cut = tokens.select("doc_id", F.posexplode_outer(F.arrow_udf(sequences, "array<binary>")("token_ids")).alias("part", "ids")).where(
+        "part IS NOT NULL").select("doc_id", "part", F.floor(F.octet_length("ids") / width).cast("int").alias("n_tokens"), "ids")
+    kept = folder.keep("sequences", cut, compression="zstd").withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
 
     # A sequence's number: the rows of all files before its own, and its row in the file.
     files = kept.groupBy("file").agg(F.count("*").alias("rows"))
@@ -104,22 +115,12 @@ def write_training_order(
     placed = numbered.withColumn("slot", slot(F.col("before") + F.col("row"))).withColumn("shard", F.floor(F.col("slot") / shard_records))
     shards = Shards(f"{folder.path}/shards", total, length, shard_records, width)
 
-    def records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            out = np.full((len(lists), length), padding, f"<u{width}")
-            sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-            ids = lists.flatten().to_numpy()
-            if ids.max(initial=0) >= vocabulary:
-                raise ValueError(f"token id {ids.max()} is not below the vocabulary's size {vocabulary}")
-            out[np.arange(length) < sizes[:, None]] = ids
-            ends = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * (length * width))
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, ends.buffers()[1], pa.py_buffer(out)])
-
     if total:
-        ranged = placed.select("shard", "slot", F.arrow_udf(records, "binary")("ids").alias("record")).repartitionByRange(
-            -(-total // shard_records), "shard").sortWithinPartitions("shard", "slot")
+        dealt = placed.select("shard", "slot", "ids").repartitionById(-(-total // shard_records), F.col("shard").cast("int")).sortWithinPartitions(
+            "shard", "slot")
+        record = F.rpad("ids", F.lit(length * width), F.lit(padding.to_bytes(width, "little")))
         # The text writer puts out the bytes as they are, each record followed by a line end.
-        ranged.select("shard", F.col("record").cast("string")).write.partitionBy("shard").text(shards.path)
+        dealt.select("shard", record.cast("string")).write.partitionBy("shard").text(shards.path)
     index = placed.select("doc_id", "part", "n_tokens", "slot", "shard", ((F.col("slot") % shard_records) * shards.stride).alias("offset"))
     return index, shards
 

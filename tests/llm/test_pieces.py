@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,16 @@ def test_without_cuts_at_spaces_ids_are_the_same():
     assert whole.encode_all(texts) == PIECES.encode_all(texts)
 
 
+def test_texts_encoded_together_are_split_in_parts():
+    texts = pa.array([" ".join(f"w{i * 50 + j}x{i}" for j in range(50)) for i in range(5000)])
+    tracemalloc.start()
+    coded = PIECES.encode_all(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert coded[4321].as_py() == library_ids(texts[4321].as_py())
+    assert peak < 80 * texts.nbytes
+
+
 def test_documents(spark):
     rows = [(1, "the word and the word"), (2, None), (None, ""), (2, "tail  space "), (3, "the word " * 50_000), (4, "same"), (4, "same")]
     docs = spark.createDataFrame([(*r, 0, "x") for r in rows], "doc_id long, text string, n_tokens int, coded string")
