@@ -21,6 +21,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Rows that one task may keep in memory to sort or to group.
+TASK_ROWS = 1 << 18
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys``, so that a task's memory does not follow the size of the table.
+
+    ``rows`` is the number of rows to expect.  Where the session's own number of shuffle partitions
+    does for them, ``df`` stays as it is, and Spark may combine rows before it shuffles them.
+    """
+    parts = -(-rows // TASK_ROWS)
+    return df if parts <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df.repartition(parts, *keys)
+
+
 def tokenize(df: DataFrame, col: str = "value", sep: str = " ") -> DataFrame:
     """One row per token of ``col``: ``word``.  See :func:`split_fields`."""
     return df.select(F.explode(split_fields(F.col(col), sep)).alias("word"))

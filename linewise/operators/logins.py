@@ -21,21 +21,22 @@ from linewise.functions.times import (
     utc_month,
     whole_minutes_between,
 )
-from linewise.operators.core import cluster_by_key, top_n_per_group, top_per_group
+from linewise.operators.core import cluster_by_key, spread, top_n_per_group, top_per_group
 from linewise.operators.sequences import BUCKET, time_bucket, with_previous
 
 LOGIN_COLUMNS = ("login_id", "user_id", "login_time", "login_place", "received_at")
 
-def login_dedup(logins: DataFrame) -> DataFrame:
+def login_dedup(logins: DataFrame, rows: int = 0) -> DataFrame:
     """One row per ``login_id`` with the values of its earliest arrival.
 
     Ranked with ``row_number`` and kept at rank 1, which Spark plans with a
     per-task limit before the shuffle on the id, so copies are dropped
     before they cross the network.  Rows of one id at the same instant are
-    copies; the remaining columns only make the choice deterministic.
+    copies; the remaining columns only make the choice deterministic.  With ``rows``,
+    the feed's length, a long feed is spread over more tasks (:func:`spread`).
     """
     order = [F.col("received_at").asc(), F.col("login_time").asc(), F.col("login_place").asc(), F.col("user_id").asc()]
-    return top_per_group(logins.select(*LOGIN_COLUMNS), "login_id", order)
+    return top_per_group(spread(logins.select(*LOGIN_COLUMNS), rows, "login_id"), "login_id", order)
 
 
 def login_events(dedup: DataFrame) -> DataFrame:
@@ -152,16 +153,17 @@ def impossible_travel(events: DataFrame, max_minutes: int = 60, bucket_seconds:
     )
 
 
-def session_pieces(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def session_pieces(events: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
     """Events gathered into pieces of sessions: ``user_id, session_start, session_end, logins, places``.
 
     The events of a user within one slot of ``gap_minutes`` are never further apart
     than the gap, so they belong to one session.  A very active account thus
-    shrinks before the shuffle to at most one row per slot; ``places`` is an array.
+    shrinks before its rows meet to at most one row per slot; ``places`` is an array.
+    ``rows`` is the most events there can be.
     """
     micros = F.unix_micros("login_ts")
     slot = micros - F.pmod(micros, F.lit(gap_minutes * MICROS_PER_MINUTE))
-    return events.groupBy("user_id", slot.alias("slot")).agg(
+    return spread(events.withColumn("slot", slot), rows, "user_id", "slot").groupBy("user_id", "slot").agg(
         F.min("login_ts").alias("session_start"),
         F.max("login_ts").alias("session_end"),
         F.count(F.lit(1)).alias("logins"),
@@ -169,17 +171,17 @@ def session_pieces(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("slot")
 
 
-def join_pieces(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def join_pieces(pieces: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
     """Pieces of sessions joined to whole sessions, in the same columns.
 
     A piece belongs to the session before it unless it starts more than
     ``gap_minutes`` after everything earlier has ended.  Pieces may overlap, as
-    those of logins that came at different times do.
+    those of logins that came at different times do.  ``rows`` is the most there can be.
     """
     order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(micros_between(ended, "session_start") > gap_minutes * MICROS_PER_MINUTE, F.lit(True))
-    numbered = pieces.withColumn("new", starts.cast("long")).withColumn("session", F.sum("new").over(
+    numbered = spread(pieces, rows, "user_id").withColumn("new", starts.cast("long")).withColumn("session", F.sum("new").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return numbered.groupBy("user_id", "session").agg(
         F.min("session_start").alias("session_start"),
@@ -189,14 +191,15 @@ def join_pieces(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("session")
 
 
-def login_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def login_sessions(events: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
     """Sessions per user: a new one starts after a gap of more than ``gap_minutes``.
 
     Columns: ``user_id, session_start, session_end, logins, places``, the last being
     the number of distinct places.  Only pieces of sessions are sorted
     per user; their number follows the time covered, not the user's events.
+    ``rows`` is the most events there can be.
     """
-    sessions = join_pieces(session_pieces(events, gap_minutes), gap_minutes)
+    sessions = join_pieces(session_pieces(events, gap_minutes, rows), gap_minutes, rows)
     return sessions.withColumn("places", F.size("places").cast("long"))
 
 

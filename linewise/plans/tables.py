@@ -17,7 +17,8 @@ from linewise.sources.tables import load_table
 
 def login_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per login event, with the values of its first arrival."""
-    return lg.login_dedup(load_table(spark, data_dir, "logins"))
+    logins = load_table(spark, data_dir, "logins")
+    return lg.login_dedup(logins, logins.count())
 
 
 def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions split at gaps of more than 30 minutes."""
-    return lg.login_sessions(login_events(spark, data_dir))
+    return lg.login_sessions(login_events(spark, data_dir), rows=load_table(spark, data_dir, "logins").count())
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

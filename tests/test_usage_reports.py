@@ -9,9 +9,10 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from linewise.operators import logins, orders, phones
+from linewise.operators import core, logins, orders, phones
 from linewise.operators.profile import profile_columns
 from linewise.plans import tables
+from linewise.sources.tables import load_table
 from tests import brute
 from tests.brute import naive
 
@@ -158,3 +159,14 @@ def test_profile_of_extreme_and_missing_values(spark):
                    "c": (2, 0, None, 2, "1969-12-31 23:59:59.000001", "2024-03-10 02:30:00.000000"), "d": (2, 1, 1, 1, "", "")}
     empty = profile_columns({"t": df.where(F.lit(False))}).collect()
     assert {tuple(r)[2:] for r in empty} == {(0, 0, None, 0, None, None), (0, 0, 0, 0, None, None)} and len(empty) == 4
+
+
+def spread_steps(df):
+    return df._jdf.queryExecution().toString().split("== Physical Plan ==")[1].count("REPARTITION_BY_NUM")
+
+
+def test_many_logins_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
+    want = sorted(tables.peak_concurrent_sessions(spark, small_dir).collect())
+    monkeypatch.setattr(core, "TASK_ROWS", load_table(spark, small_dir, "logins").count() // 30)
+    got = tables.peak_concurrent_sessions(spark, small_dir)
+    assert spread_steps(got) == 3 and sorted(got.collect()) == want
