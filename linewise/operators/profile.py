@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, T
 
 from linewise.functions.text import trim_white
 from linewise.functions.times import utc_day
+from linewise.operators.core import spread
 
 
 def _as_long(name: str, kind: DataType) -> Column:
@@ -40,24 +41,24 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
     Columns: ``table_name, column_name, rows, nulls, blanks, distinct_values, min_value,
     max_value``.  ``blanks`` counts texts without a visible character and is null for
-    other columns.  Each table is scanned once; equal values are counted together in
-    each task, so what is shuffled are different values, not rows.
+    other columns.  Each column is scanned for itself.  Equal values are counted together in
+    each task before they are shuffled, unless there are too many for the session's
+    shuffle partitions (:func:`spread`).
     """
     columns = [(t, f.name, f.dataType) for t, df in tables.items() for f in df.schema]
     numbers = {(t, name): i for i, (t, name, _) in enumerate(columns)}
 
-    def values(table: str, df: DataFrame) -> DataFrame:
-        cells = []
-        for field in df.schema:
-            text = isinstance(field.dataType, StringType)
-            cells.append(F.struct(
-                F.lit(numbers[table, field.name]).alias("column"),
-                (F.lit(None).cast("long") if text else _as_long(field.name, field.dataType)).alias("number"),
-                (F.col(field.name) if text else F.lit(None).cast("string")).alias("text")))
-        return df.select(F.inline(F.array(*cells)))
-
-    every = reduce(DataFrame.union, (values(t, df) for t, df in tables.items()))
-    counted = every.groupBy("column", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    def values(table: str, name: str, kind: DataType) -> DataFrame:
+        text = isinstance(kind, StringType)
+        return tables[table].select(
+            F.lit(numbers[table, name]).alias("column"),
+            (F.lit(None).cast("long") if text else _as_long(name, kind)).alias("number"),
+            (F.col(name) if text else F.lit(None).cast("string")).alias("text"))
+
+    # Column by column, so that a task meets the values of one column only.
+    every = reduce(DataFrame.union, (values(*column) for column in columns))
+    cells = sum(df.count() * len(df.columns) for df in tables.values())
+    counted = spread(every, cells, "column", "number", "text").groupBy("column", "number", "text").agg(F.count(F.lit(1)).alias("n"))
     missing = F.col("number").isNull() & F.col("text").isNull()
     found = counted.groupBy("column").agg(
         F.sum("n").alias("rows"), F.sum(F.when(missing, F.col("n"))).alias("nulls"),

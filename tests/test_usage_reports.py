@@ -170,3 +170,12 @@ def test_many_logins_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(core, "TASK_ROWS", load_table(spark, small_dir, "logins").count() // 30)
     got = tables.peak_concurrent_sessions(spark, small_dir)
     assert spread_steps(got) == 3 and sorted(got.collect()) == want
+
+
+def test_many_values_are_spread_over_more_tasks(spark, monkeypatch):
+    df = spark.range(300).selectExpr("id", "id % 7 AS few", "IF(id % 2 = 0, NULL, concat('t', id % 50)) AS text")
+    monkeypatch.setattr(core, "TASK_ROWS", 30)
+    got = profile_columns({"t": df})
+    assert spread_steps(got) == 1
+    assert {tuple(r)[1:] for r in got.collect()} == {
+        ("id", 300, 0, None, 300, "0", "299"), ("few", 300, 0, None, 7, "0", "6"), ("text", 300, 150, 0, 25, "t1", "t9")}
