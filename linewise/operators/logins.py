@@ -153,26 +153,34 @@ def impossible_travel(events: DataFrame, max_minutes: int = 60, bucket_seconds:
     )
 
 
-def session_pieces(events: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
-    """Events gathered into pieces of sessions: ``user_id, session_start, session_end, logins, places``.
+def login_pieces(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each event as a piece of a session: ``user_id, slot, login_place, session_start, session_end, logins``.
 
-    The events of a user within one slot of ``gap_minutes`` are never further apart
-    than the gap, so they belong to one session.  A very active account thus
-    shrinks before its rows meet to at most one row per slot; ``places`` is an array.
-    ``rows`` is the most events there can be.
+    ``slot`` is the stretch of ``gap_minutes`` in which the event lies, as microseconds.
     """
     micros = F.unix_micros("login_ts")
     slot = micros - F.pmod(micros, F.lit(gap_minutes * MICROS_PER_MINUTE))
-    return spread(events.withColumn("slot", slot), rows, "user_id", "slot").groupBy("user_id", "slot").agg(
-        F.min("login_ts").alias("session_start"),
-        F.max("login_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("logins"),
-        F.collect_set("login_place").alias("places"),
-    ).drop("slot")
+    return events.select("user_id", slot.alias("slot"), "login_place", F.col("login_ts").alias("session_start"),
+                         F.col("login_ts").alias("session_end"), F.lit(1).cast("long").alias("logins"))
+
+
+def merge_pieces(pieces: DataFrame, rows: int = 0) -> DataFrame:
+    """Pieces gathered into one per user, slot and place, in the same columns.
+
+    The events of a user within one slot are never further apart than the gap, so
+    they belong to one session.  A very active account thus shrinks before its
+    rows meet.  Places are keys, not arrays, so that Spark can combine rows in
+    hash tables.  ``rows`` is the most pieces there can be.
+    """
+    return spread(pieces, rows, "user_id", "slot").groupBy("user_id", "slot", "login_place").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("logins").alias("logins"),
+    )
 
 
 def join_pieces(pieces: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
-    """Pieces of sessions joined to whole sessions, in the same columns.
+    """Whole sessions from their pieces: ``user_id, session_start, session_end, logins, places``.
 
     A piece belongs to the session before it unless it starts more than
     ``gap_minutes`` after everything earlier has ended.  Pieces may overlap, as
@@ -183,12 +191,9 @@ def join_pieces(pieces: DataFrame, gap_minutes: int = 30, rows: int = 0) -> Data
     starts = F.coalesce(micros_between(ended, "session_start") > gap_minutes * MICROS_PER_MINUTE, F.lit(True))
     numbered = spread(pieces, rows, "user_id").withColumn("new", starts.cast("long")).withColumn("session", F.sum("new").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("logins").alias("logins"),
-        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-    ).drop("session")
+    span = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("logins").alias("logins")
+    return numbered.groupBy("user_id", "session", "login_place").agg(*span).groupBy("user_id", "session").agg(
+        *span, F.count("login_place").alias("places")).drop("session")
 
 
 def login_sessions(events: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
@@ -196,11 +201,10 @@ def login_sessions(events: DataFrame, gap_minutes: int = 30, rows: int = 0) -> D
 
     Columns: ``user_id, session_start, session_end, logins, places``, the last being
     the number of distinct places.  Only pieces of sessions are sorted
-    per user; their number follows the time covered, not the user's events.
+    per user; their number follows the time covered and the places, not the user's events.
     ``rows`` is the most events there can be.
     """
-    sessions = join_pieces(session_pieces(events, gap_minutes, rows), gap_minutes, rows)
-    return sessions.withColumn("places", F.size("places").cast("long"))
+    return join_pieces(merge_pieces(login_pieces(events, gap_minutes), rows), gap_minutes, rows)
 
 
 def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -253,11 +253,13 @@ def read_hourly_logins(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return read_appended(spark, f"{out_dir}/emitted")
 
 
-def _sessions(spark: SparkSession, out_dir: str, gap_minutes: int) -> MergedTable:
-    return MergedTable(spark, f"{out_dir}/sessions", lambda pieces: lg.join_pieces(pieces, gap_minutes))
+def _pieces(spark: SparkSession, out_dir: str) -> MergedTable:
+    return MergedTable(spark, f"{out_dir}/pieces", lg.merge_pieces)
 
 
 SESSION = ("user_id", "session_start", "session_end", "logins", "places")
+#: How far before the oldest open session's end pieces of sessions are read, in microseconds: few sessions last longer.
+LOOK_BACK = 24 * MICROS_PER_HOUR
 
 
 def _emitted_sessions(spark: SparkSession, out_dir: str) -> MergedTable:
@@ -273,28 +275,45 @@ def stream_login_sessions(
 
     A session closes when a login arrives more than the gap and ``delay_minutes``, the
     feed's longest delay, after its end.  Each batch appends the sessions that its
-    arrivals close to the table that :func:`read_login_sessions` reads.  A late
-    login that changes emitted sessions takes these back and emits what they have
-    become.  Only users with new logins or a session about to close are looked at.
+    arrivals close to the table that :func:`read_login_sessions` reads, and for that
+    looks only at pieces from ``LOOK_BACK`` before the oldest session still open.  The
+    whole history is read only for users with a session that reaches further back, or
+    with a login so late that it may change emitted sessions: these are taken back
+    and emitted as what they have become.
     """
-    wait = (gap_minutes + delay_minutes) * MICROS_PER_MINUTE
+    gap = gap_minutes * MICROS_PER_MINUTE
+    wait = gap + delay_minutes * MICROS_PER_MINUTE
+
+    def at(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros).cast("long"))
 
     def publish(new: DataFrame, batch: DataFrame, number: int, stream: str) -> None:
-        spark, events = batch.sparkSession, lg.login_events(new)
-        sessions, emitted = _sessions(batch.sparkSession, out_dir, gap_minutes), _emitted_sessions(batch.sparkSession, out_dir)
-        sessions.add(number, lg.session_pieces(events, gap_minutes), stream)
+        spark, events = batch.sparkSession, lg.login_events(new).where("user_id IS NOT NULL")
+        pieces, emitted = _pieces(spark, out_dir), _emitted_sessions(spark, out_dir)
+        pieces.add(number, lg.login_pieces(events, gap_minutes), stream)
         # The clock moves on last: a batch that is repeated after a crash finds the same sessions to emit.
         before, latest = _clock(spark, out_dir), batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         if latest is None:
             return
-        closed = F.col("session_end") < F.timestamp_micros(F.lit(latest - wait))
-        closes = closed if before is None else closed & (F.col("session_end") >= F.timestamp_micros(F.lit(before - wait)))
-        users = events.select("user_id").union(sessions.stored().where(closes).select("user_id")).distinct()
-        changes = sessions.read().where(closed).withColumn("places", F.size("places").cast("long")).select(*SESSION, F.lit(1).alias("change"))
-        known = emitted.read()
-        if known is not None:
-            changes = changes.union(known.select(*SESSION, F.lit(-1).alias("change")))
-        emitted.add(number, changes.join(users, "user_id", "left_semi"), stream)
+        closed = F.col("session_end") < at(max(latest, latest if before is None else before) - wait)
+        added = F.lit(1).alias("change")
+        if before is None:
+            emitted.add(number, lg.join_pieces(pieces.stored(), gap_minutes).where(closed).select(*SESSION, added), stream)
+        else:
+            out = before - wait  # what ended earlier is emitted
+            recent = pieces.stored().where(F.col("session_end") >= at(out - LOOK_BACK))
+            closes = lg.join_pieces(recent, gap_minutes).where(closed & (F.col("session_end") >= at(out))).persist()
+            longer = closes.where(F.col("session_start") <= at(out - LOOK_BACK + gap)).select("user_id")
+            users = events.where(F.col("login_ts") <= at(out + gap)).select("user_id").union(longer).distinct().persist()
+            changes = closes.select(*SESSION, added)
+            if users.count():
+                whole = lg.join_pieces(pieces.stored().join(users, "user_id", "left_semi"), gap_minutes).where(closed)
+                known = emitted.read().join(users, "user_id", "left_semi")
+                changes = changes.join(users, "user_id", "left_anti").union(whole.select(*SESSION, added)).union(
+                    known.select(*SESSION, F.lit(-1).alias("change")))
+            emitted.add(number, changes, stream)
+            users.unpersist()
+            closes.unpersist()
         _add_clock(batch, out_dir, number, stream)
 
     return _each_new_login(logins, seen_dir, checkpoint, available_now, publish)

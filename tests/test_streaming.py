@@ -182,3 +182,29 @@ def test_sessions_are_emitted_as_they_close_and_corrected(spark, workdir):
     assert seen == [0, 3, 2, 3]
     # What stays the same is not written again.
     assert written == [{}, {1: 3}, {1: 4, -1: 2}, {1: 5, -1: 2}]
+
+
+def test_sessions_that_are_out_are_not_worked_out_again(spark, workdir, monkeypatch):
+    start = dt.datetime(2024, 5, 1)
+
+    def logins(first, user, day, count, received):
+        times = [start + dt.timedelta(days=day, minutes=25 * i) for i in range(count)]
+        return [(first + i, user, f"{t:%Y/%m/%d %H:%M}", "FR", start + dt.timedelta(days=received)) for i, t in enumerate(times)]
+
+    # A made-up feed; the session of u2 lasts two days and closes with the last arrivals.
+    arrivals = [logins(0, "u1", 0, 20, 1), logins(100, "u2", 3, 116, 7.5), logins(300, "u1", 19, 3, 20)]
+    schema, oldest, join = spark.createDataFrame([], LOGIN_SCHEMA).schema, [], jobs.lg.join_pieces
+
+    def noted(pieces, *args):
+        oldest.append(pieces.agg(F.min("session_start")).first()[0])
+        return join(pieces, *args)
+
+    monkeypatch.setattr(jobs.lg, "join_pieces", noted)
+    for i, arrived in enumerate(arrivals):
+        _feed(spark, f"{workdir}/in/s{i}", arrived)
+        oldest.clear()
+        jobs.stream_login_sessions(jobs.table_stream(spark, f"{workdir}/in", schema), f"{workdir}/s", f"{workdir}/seen", f"{workdir}/c",
+                                   available_now=True).awaitTermination()
+    assert oldest and min(oldest) >= start + dt.timedelta(days=3)
+    got = sorted((r.user_id, r.logins, r.places) for r in jobs.read_login_sessions(spark, f"{workdir}/s").collect())
+    assert got == [("u1", 20, 1), ("u2", 116, 1)]
