@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ UNITS = frozenset(
     "pound pounds ounce ounces s sec min h hr second seconds minute minutes hour hours day days week weeks month months year years "
     "l ml liter liters litre litres gallon gallons dollar dollars cent cents euro euros usd eur percent degrees".split())
 _TOKEN = re.compile(r"[^\W_]+")
+#: Whether a word can hold each byte of UTF-8: ASCII letters and digits, and all beyond ASCII.
+_IN_WORDS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+#: Bytes of text that are hashed together.
+GROUP = 1 << 22
 
 
 def canonical(token: str) -> str:
@@ -75,16 +80,25 @@ def _literal_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.where(2 * (literal[size:] - literal[:-size]) >= size, window_hashes(hashes, size), np.uint64(0))
 
 
+def _token_hashes(tokens: list[str]) -> np.ndarray:
+    """A row of hashes for each of the three kinds in :class:`_Hashes`."""
+    return np.fromiter(chain.from_iterable(map(_known.__getitem__, tokens)), np.uint64, 3 * len(tokens)).reshape(-1, 3).T.copy()
+
+
+def _hashed_runs(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`template_runs`, from the hashes of the words."""
+    if hashes.shape[1] < size:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    caseless = _literal_runs(hashes[1], size)
+    return _literal_runs(hashes[0], size), np.where(caseless == 0, window_hashes(hashes[2], size), caseless)
+
+
 def template_runs(tokens: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes of each run of ``size`` words: of its template (0 if mostly placeholders), and of one that case does not change.
 
     The second is that of the words themselves where its template would be mostly placeholders.
     """
-    if len(tokens) < size:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = np.fromiter(chain.from_iterable(map(_known.__getitem__, tokens)), np.uint64, 3 * len(tokens)).reshape(-1, 3)
-    caseless = _literal_runs(hashes[:, 1], size)
-    return _literal_runs(hashes[:, 0], size), np.where(caseless == 0, window_hashes(hashes[:, 2], size), caseless)
+    return _hashed_runs(_token_hashes(tokens), size)
 
 
 def run_keys(tokens: list[str], size: int) -> np.ndarray:
@@ -93,6 +107,63 @@ def run_keys(tokens: list[str], size: int) -> np.ndarray:
     return np.concatenate([named[(named != caseless) & (named != 0)], caseless])
 
 
+def _text_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all ``texts`` in a row, and the number of the text that each word is from.
+
+    Texts are cut at the ASCII characters that no word holds, and each distinct stretch between them is looked up once.
+    """
+    texts = texts.cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if ends[-1] == ends[0]:
+        return np.empty((3, 0), np.uint64), np.empty(0, np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    inside = _IN_WORDS[data]
+    cut = np.append(inside[1:] != inside[:-1], True)  # whether a stretch ends with each byte
+    cut[ends[ends > 0] - 1] = True
+    stops = np.flatnonzero(cut) + 1
+    starts = np.append(0, stops[:-1])
+    words = inside[starts]
+    starts, stops = starts[words], stops[words]
+    bounds = np.append(0, np.cumsum(stops - starts))
+    coded = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])]).dictionary_encode()
+    found, which, text = coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(ends, starts, "right") - 1
+    # Beyond ASCII a stretch may hold several words or none.
+    sizes = np.ones(len(found), np.int64)
+    for i in np.flatnonzero(~pc.string_is_ascii(coded.dictionary).to_numpy(zero_copy_only=False)).tolist():
+        own = _TOKEN.findall(found[i])
+        if own != [found[i]]:
+            found[i], sizes[i] = "\n".join(own), len(own)
+    if (sizes != 1).any():
+        found = [word for words in found if words for word in words.split("\n")]
+        lengths = sizes[which]
+        text = np.repeat(text, lengths)
+        which = np.repeat((np.cumsum(sizes) - sizes)[which] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    return _token_hashes(found).take(which, axis=1), text
+
+
+def text_keys(texts: pa.Array, sizes: list[int]) -> pa.ListArray:
+    """For each text what :func:`run_keys` gives for all ``sizes`` of runs; size 0 stands for :func:`short_line_keys`."""
+    hashes, text = _text_hashes(texts)
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for size in sizes:
+        if size:
+            named, caseless = _hashed_runs(hashes, size)
+            whole = text[: len(named)] == text[size - 1 :][: len(named)]  # not across two texts
+            kept = np.stack([whole & (named != caseless) & (named != 0), whole], 1).ravel()
+            keys.append(np.stack([named, caseless], 1).ravel()[kept])
+            owners.append(np.repeat(text[: len(named)], 2)[kept])
+        else:
+            short = [short_line_keys(t.splitlines()) for t in texts.to_pylist()]
+            keys += short
+            owners.append(np.repeat(np.arange(len(short)), [len(k) for k in short]))
+    key, owner = np.concatenate(keys).view(np.int64), np.concatenate(owners)
+    if len(sizes) > 1:
+        key = key[np.argsort(owner, kind="stable")]
+    ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts)))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(key))
+
+
 def window_size(tokens: list[str]) -> int:
     """Run length for an item: shorter items are one run."""
     return min(WINDOW, len(tokens))
@@ -185,12 +256,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            own = []
-            for text in batch:
-                tokens = _TOKEN.findall(text.as_py())
-                own.append(np.concatenate([np.empty(0, np.uint64), *(run_keys(tokens, s) if s else short_line_keys(text.as_py().splitlines()) for s in sizes)]).view(np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *own])))
+            group = np.cumsum(pc.binary_length(batch).to_numpy().astype(np.int64)) // GROUP
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+            yield pa.concat_arrays([text_keys(batch[a:b], sizes) for a, b in zip(cuts, cuts[1:])])
 
     runs = texts.select("doc_id", F.explode(F.arrow_udf(windows, "array<long>")("text")).alias("h"))
     met = folder.keep("met", runs.join(marked.where("NOT shared").select("h", "item_id", "version"), "h").select("doc_id", "item_id", "version").distinct())
