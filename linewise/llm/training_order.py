@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from linewise.llm.piece_pairs import coder, encode_texts
 from linewise.llm.shingles import mix
-from linewise.llm.storage import RunFolder
+from linewise.llm.storage import RunFolder, shuffles_cleaned
 from linewise.sources.tables import load_table
 
 LENGTH = 512
 SHARD_RECORDS = 4096
+#: Parts in which the shards are written.
+PARTS = 4
 #: Fills the last sequence of a text; the id that ends a text.
 PADDING = 2
 
@@ -115,12 +117,16 @@ def write_training_order(
     placed = numbered.withColumn("slot", slot(F.col("before") + F.col("row"))).withColumn("shard", F.floor(F.col("slot") / shard_records))
     shards = Shards(f"{folder.path}/shards", total, length, shard_records, width)
 
-    if total:
-        dealt = placed.select("shard", "slot", "ids").repartitionById(-(-total // shard_records), F.col("shard").cast("int")).sortWithinPartitions(
-            "shard", "slot")
-        record = F.rpad("ids", F.lit(length * width), F.lit(padding.to_bytes(width, "little")))
-        # The text writer puts out the bytes as they are, each record followed by a line end.
-        dealt.select("shard", record.cast("string")).write.partitionBy("shard").text(shards.path)
+    # The shards are written a part at a time, so that only a part of the sequences is on disk a third time, in a shuffle.
+    count = -(-total // shard_records)
+    cuts = sorted({count * i // PARTS for i in range(PARTS + 1)})
+    record = F.rpad("ids", F.lit(length * width), F.lit(padding.to_bytes(width, "little")))
+    with shuffles_cleaned(spark):
+        for first, last in zip(cuts, cuts[1:]):
+            part = placed.select("shard", "slot", "ids").where((F.col("shard") >= first) & (F.col("shard") < last))
+            dealt = part.repartitionById(last - first, (F.col("shard") - first).cast("int")).sortWithinPartitions("shard", "slot")
+            # The text writer puts out the bytes as they are, each record followed by a line end.
+            dealt.select("shard", record.cast("string")).write.partitionBy("shard").mode("append").text(shards.path)
     index = placed.select("doc_id", "part", "n_tokens", "slot", "shard", ((F.col("slot") % shard_records) * shards.stride).alias("offset"))
     return index, shards
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from functools import cache
 
 import numpy as np
@@ -81,6 +82,22 @@ def test_records_are_read_back_by_slot(spark):
     assert [r.slot for r in shards.read(spark, 4, 6).orderBy("slot").collect()] == [4, 5]
 
 
+def test_written_shards_leave_no_shuffle_files(spark):
+    def shuffled() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_"))
+
+    rng = np.random.default_rng(1)
+    tokens = spark.createDataFrame([(i, rng.integers(0, 1 << 16, 5000).tolist()) for i in range(100)], "doc_id long, token_ids array<int>")
+    before = shuffled()
+    _, shards = write_training_order(tokens, RunFolder(spark, "test"), shard_records=100)
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) > 100_000 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert shards.total == 1000 and left <= 100_000
+    assert shards.read(spark, 0, 1000).select("slot").distinct().count() == 1000
+
+
 def test_wide_ids_keep_their_value(spark):
     tokens = spark.createDataFrame([(1, [70_000, 3])], "doc_id long, token_ids array<int>")
     _, shards = write_training_order(tokens, RunFolder(spark, "test"), length=4, padding=0, vocabulary=100_000)
